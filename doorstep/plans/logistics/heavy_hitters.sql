@@ -1,0 +1,7 @@
+SELECT *, (SELECT count(*) FROM loaded_items) AS total_rows
+FROM (
+    SELECT 'seller' AS kind, seller_id AS member, count(*) AS item_rows
+    FROM loaded_items GROUP BY seller_id
+    UNION ALL SELECT 'product', product_id, count(*) FROM loaded_items GROUP BY product_id
+)
+WHERE 100 * item_rows >= (SELECT count(*) FROM loaded_items)
