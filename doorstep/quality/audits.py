@@ -29,20 +29,17 @@ def cleaned_null_profile(sales: Sales) -> DataFrame:
         for name in ("comment_title", "comment_message")
     ]
     lines = clean(weighted_lines(orders, sales.items, sales.reviews, "review_score", *presence))
-    return null_profile(lines.select(*_without_review_id(), "lines"), weight="lines")
-
-
-def _without_review_id() -> list[str]:
-    return [name for name in CLEANED_COLUMNS if name != "review_id"]
+    columns = [name for name in CLEANED_COLUMNS if name != "review_id"]
+    return null_profile(lines.select(*columns, "lines"), weight="lines")
 
 
 def cleaning_audit(sales: Sales) -> DataFrame:
     """How many lines get an imputed score, and the category spellings before and after."""
-    unscored = F.col("review_score").isNull().alias("unscored")
+    scored = F.col("review_score").isNotNull().alias("scored")
     return (
-        weighted_lines(delivered_only(sales.orders), sales.items, sales.reviews, unscored)
+        weighted_lines(delivered_only(sales.orders), sales.items, sales.reviews, scored)
         .groupBy("category_name")
-        .agg(F.sum("lines").alias("lines"), F.expr("sum(if(unscored, lines, 0)) AS unscored"))
+        .agg(F.sum("lines").alias("lines"), F.expr("sum(if(scored, 0, lines)) AS unscored"))
         .groupBy(normalize_category(F.col("category_name")))
         .agg(
             F.sum("lines").alias("lines"),

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from doorstep.schema import ORDER_REVIEWS, ORDER_UPDATE_SCHEMA
+from doorstep.session import temporary_folder
 from doorstep.sources.tables import StoredTable
 
 FILES_PER_BATCH = 1_000
@@ -79,10 +80,10 @@ class StreamJob(ABC):
         return table
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Cached, so that using the batch twice does not run its stateful operators twice.
-        batch.persist()
-        try:
-            if row_count := batch.count():
-                self.apply(batch, row_count, batch_id)
-        finally:
-            batch.unpersist()
+        # Once written out, the batch can be read repeatedly without touching the state store, and
+        # by the job's own session, whose adaptive execution a stateful stream would switch off.
+        with temporary_folder(self.spark) as folder:
+            batch.write.parquet(folder)
+            changes = self.spark.read.schema(batch.schema).parquet(folder)
+            if row_count := changes.count():
+                self.apply(changes, row_count, batch_id)
