@@ -37,7 +37,8 @@ class MonthlyHistory:
 
     def read(self, first: str = "", last: str = UNKNOWN_MONTH) -> DataFrame:
         """The documents of the finished months from `first` to `last`; no other month is opened."""
-        folders = [path for month, path in self._folders().items() if first <= month <= last]
+        finished = self._finished_months().where(F.col("purchase_month").between(first, last))
+        folders = [month.folder for month in finished.collect()]
         if not folders:
             return literal_rows(self.spark, [], DOCUMENT_SCHEMA)
         return self.spark.read.schema(DOCUMENT_SCHEMA).parquet(*folders)
@@ -45,7 +46,6 @@ class MonthlyHistory:
     def backfill(
         self,
         documents: DataFrame,
-        attempt: int,
         first: str = "",
         last: str = UNKNOWN_MONTH,
         replace: bool = False,
@@ -54,9 +54,12 @@ class MonthlyHistory:
         """Write the months from `first` to `last` as the caller iterates, yielding each batch.
 
         Finished months are skipped unless `replace` is set, so a stopped backfill resumes when it
-        is started again. `attempt` is recorded with each month. Every batch scans `documents`.
+        is started again. Attempts are numbered from 1, and each month records the one that wrote
+        it. Every batch scans `documents`, so they should be stored.
         """
-        occurring, stored = set(months_of(documents)), set(self._folders())
+        finished = self._finished_months().collect()
+        attempt = max((month.written_by for month in finished), default=0) + 1
+        occurring, stored = set(months_of(documents)), {month.purchase_month for month in finished}
         due = occurring | stored if replace else occurring - stored
         dated = documents.withColumn("purchase_month", purchase_month())
         for months in batched(sorted(m for m in due if first <= m <= last), months_per_write):
@@ -87,6 +90,3 @@ class MonthlyHistory:
         if self.finished.exists():
             return self.finished.read()
         return literal_rows(self.spark, [], _FINISHED_SCHEMA)
-
-    def _folders(self) -> dict[str, str]:
-        return dict(self._finished_months().select("purchase_month", "folder").collect())

@@ -1,5 +1,7 @@
 """Applying the change feed to stored orders and documents, at a cost that follows the feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from doorstep.etl.conform import judge
 from doorstep.etl.documents import order_documents
 from doorstep.etl.sales import RawSales
 from doorstep.etl.updates import latest_orders, usable_updates
-from doorstep.operators.joins import broadcast_if_small, restrict
-from doorstep.schema import CUSTOMERS, ORDERS
-from doorstep.session import materialize
+from doorstep.operators.joins import broadcast_if_small, fk_filter, restrict
+from doorstep.schema import CUSTOMERS, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, TableSource, TableSpec
+from doorstep.session import concurrently, materialize
 from doorstep.sources.tables import StoredTable
 from doorstep.sources.warehouse import Warehouse
 
@@ -53,8 +55,34 @@ def refresh_documents(collection: StoredTable, sales: RawSales, updates: DataFra
     An order that no longer qualifies loses its document. Inserts, replacements and deletions are
     published as one merge, so a refresh that was stopped can just be repeated.
     """
+    _merge_documents(collection, _sales_of_feed(sales, updates))
+    return collection.read()
+
+
+def apply_feed(warehouse: Warehouse, exports: TableSource, updates: DataFrame) -> None:
+    """Bring the orders, their items and reviews, and the documents up to date with the feed.
+
+    A full rebuild from the tables gives the same documents afterwards. It is safe to repeat.
+    """
+    upsert_orders(warehouse, updates)
+    changed = _sales_of_feed(RawSales(exports, warehouse.read), updates)
+
+    def merge_children(spec: TableSpec, rows: DataFrame) -> None:
+        warehouse.table(spec).merge(fk_filter(rows, changed.orders, "order_id"))
+
+    merges = (
+        partial(merge_children, ORDER_ITEMS, changed.items),
+        partial(merge_children, ORDER_REVIEWS, changed.reviews),
+        partial(_merge_documents, warehouse.documents, changed),
+    )
+    concurrently(warehouse.spark, merges)
+
+
+def _sales_of_feed(sales: RawSales, updates: DataFrame) -> RawSales:
     changed = materialize(latest_orders(usable_updates(updates, sales.tables(CUSTOMERS))))
-    rebuilt = order_documents(sales.of_orders(changed, changed.count()))
-    changes = changed.select("order_id").join(rebuilt, "order_id", "left")
+    return sales.of_orders(changed, changed.count())
+
+
+def _merge_documents(collection: StoredTable, changed: RawSales) -> None:
+    changes = changed.orders.select("order_id").join(order_documents(changed), "order_id", "left")
     collection.merge(changes, delete_when="delivery IS NULL")
-    return collection.read()

@@ -23,7 +23,7 @@ from doorstep.schema import (
     TableSpec,
 )
 from doorstep.session import concurrently, materialize
-from doorstep.sources.csv import csv_exports
+from doorstep.sources.csv import DEFAULT_PATTERN, csv_exports
 from doorstep.sources.warehouse import Warehouse
 
 LOAD_STAGES = ((CUSTOMERS, SELLERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS, ORDER_REVIEWS))
@@ -93,7 +93,7 @@ def load_all(warehouse: Warehouse, exports: TableSource) -> DataFrame:
 
 
 def ingest_all(
-    spark: SparkSession, csv_folder: str, location: str, pattern: str = "{name}.csv"
+    spark: SparkSession, csv_folder: str, location: str, pattern: str = DEFAULT_PATTERN
 ) -> DataFrame:
     """Load a folder of CSV exports into the warehouse at `location`; returns the load report."""
     return load_all(Warehouse(spark, location), csv_exports(spark, csv_folder, pattern))

@@ -21,6 +21,16 @@ def route_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.route_delivery_times(inputs.records(spark, data_dir))
 
 
+def route_promises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest promise that nine in ten orders on each route would have met."""
+    return logistics.route_promises(inputs.records(spark, data_dir))
+
+
+def late_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late orders by whether the seller handed the parcel to the carrier in time."""
+    return logistics.late_causes(inputs.records(spark, data_dir))
+
+
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated hours within which most orders reach each customer state."""
     return logistics.approx_delivery_quantiles(inputs.records(spark, data_dir))

@@ -15,13 +15,12 @@ from doorstep.ml.models import fit
 from doorstep.ml.state_models import SHARED
 from doorstep.operators.frames import literal_rows
 from doorstep.plans import inputs
+from doorstep.plans.catalogue import Query
 from doorstep.session import materialize, scratch_folder
 from doorstep.sources.parquet import read_zip_points
 
 logger = logging.getLogger(__name__)
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 _OUTCOME = "split string, late int, probability double, predicted int"
 _SCORES = f"order_id string, {_OUTCOME}"
 
@@ -120,7 +119,8 @@ def train_state_models(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def compare_imbalance_handling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare no correction, class weights and undersampling on the same test rows."""
-    return experiments.compare_imbalance_handling(prepare(_purchase_time_rows(spark, data_dir)))
+    examples = prepare(features.purchase_time_rows(inputs.documents(spark, data_dir)))
+    return experiments.compare_imbalance_handling(examples)
 
 
 def quarterly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,3 @@ def score_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds ratios of a logistic regression on the five numeric purchase-time features."""
     return logistic.logistic_baseline(flatten_features(spark, data_dir))
-
-
-def _purchase_time_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.purchase_time_rows(inputs.documents(spark, data_dir))

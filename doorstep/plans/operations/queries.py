@@ -15,10 +15,12 @@ from doorstep.jobs.documents import build_documents
 from doorstep.jobs.end_to_end import Progress, StageEnded, TablesStored, run_steps
 from doorstep.operators.frames import literal_rows
 from doorstep.plans import inputs
-from doorstep.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES
+from doorstep.quality.integrity import table_row_counts
+from doorstep.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, TableSource
 from doorstep.session import concurrently, scratch_folder
 from doorstep.sources.parquet import parquet_exports, read_order_updates
 from doorstep.sources.tables import publish
+from doorstep.sources.warehouse import Warehouse
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +54,12 @@ def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     targets["order_documents"] = warehouse.documents
     count_rows = partial(concurrently, spark, [target.count for target in targets.values()])
 
-    def fill() -> list[int]:
-        load.load_all(warehouse, exports)
-        build_documents(Sales(warehouse.read, exports), warehouse.documents)
-        return count_rows()
-
-    before = fill()
+    _fill(warehouse, exports)
+    before = count_rows()
     load.reset(warehouse)
     after_reset, exists = count_rows(), [target.exists() for target in targets.values()]
-    counts = zip(targets, before, after_reset, exists, fill(), strict=True)
+    _fill(warehouse, exports)
+    counts = zip(targets, before, after_reset, exists, count_rows(), strict=True)
     schema = """
         target string, rows_before bigint, rows_after_reset bigint, exists_after_reset boolean,
         rows_after_reload bigint
@@ -81,13 +80,27 @@ def refresh_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.refresh_documents(collection, sales, read_order_updates(spark, data_dir))
 
 
+def apply_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a warehouse, apply the change feed to its tables and documents, and count their rows."""
+    warehouse, exports = inputs.empty_warehouse(spark), parquet_exports(spark, data_dir)
+    _fill(warehouse, exports)
+    incremental.apply_feed(warehouse, exports, read_order_updates(spark, data_dir))
+    documents = warehouse.documents.read().selectExpr("'order_documents'", "count(*)")
+    return table_row_counts(warehouse.read).union(documents)
+
+
 def backfill_documents_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill half of the months and stop, resume for the rest, then rewrite the first month."""
     documents = inputs.stored_documents(spark, data_dir).read()
     history, months = MonthlyHistory(spark, scratch_folder(spark)), months_of(documents)
     if half := len(months) // 2:
-        next(history.backfill(documents, attempt=1, months_per_write=half))
-    list(history.backfill(documents, attempt=2))
+        next(history.backfill(documents, months_per_write=half))
+    list(history.backfill(documents))
     if months:
-        list(history.backfill(documents, attempt=3, first=months[0], last=months[0], replace=True))
+        list(history.backfill(documents, first=months[0], last=months[0], replace=True))
     return history.summary()
+
+
+def _fill(warehouse: Warehouse, exports: TableSource) -> None:
+    load.load_all(warehouse, exports)
+    build_documents(Sales(warehouse.read, exports), warehouse.documents)

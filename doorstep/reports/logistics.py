@@ -3,12 +3,13 @@
 `records` are the flat order records of `doorstep.etl.documents.order_records`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.etl.lines import is_delivered, is_late, star_join
 from doorstep.etl.sales import Sales
-from doorstep.functions.times import elapsed_hours, iso_weekday
+from doorstep.functions.numbers import clip_fill
+from doorstep.functions.times import elapsed_days, elapsed_hours, iso_weekday
 from doorstep.operators.ordering import running_totals
 from doorstep.reports.orders import with_review_totals
 from doorstep.schema import ABANDONED_STATUSES, SELLERS
@@ -59,6 +60,44 @@ def route_delivery_times(records: DataFrame) -> DataFrame:
     )
 
 
+def route_promises(records: DataFrame, percent: int = 90) -> DataFrame:
+    """Per route, what is promised and kept today, and the shortest promise that would do.
+
+    `safe_days` is the fewest whole days within which at least `percent` of the orders arrived.
+    """
+    purchased, delivered = F.col("purchase_timestamp"), F.col("customer_delivery_timestamp")
+    days_begun = clip_fill(-elapsed_days(delivered, purchased), 1)
+    safe_days = F.expr(f"percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY days_begun)")
+    return (
+        records.where("purchase_timestamp IS NOT NULL AND estimated_delivery_date IS NOT NULL")
+        .withColumn("days_begun", days_begun)
+        .groupBy("seller_state", "customer_state")
+        .agg(
+            F.count("*").alias("orders"),
+            F.avg("promised_days").alias("mean_promised_days"),
+            F.avg(1 - F.col("late")).alias("kept_rate"),
+            safe_days.cast("int").alias("safe_days"),
+        )
+    )
+
+
+def late_causes(records: DataFrame) -> DataFrame:
+    """Whether delays start with the seller or the carrier, by how the `handover` went.
+
+    It is `missed` if the carrier got the parcel after the item's shipping limit, `met` if by then,
+    and `unknown` without both times. `share_of_late` is the group's part of all late orders.
+    """
+    missed = F.col("carrier_delivery_timestamp") > F.col("shipping_limit")
+    handover = F.when(missed, "missed").when(~missed, "met").otherwise("unknown")
+    all_three = Window.partitionBy()
+    return (
+        records.groupBy(handover.alias("handover"))
+        .agg(F.count("*").alias("orders"), F.sum("late").alias("late_orders"))
+        .withColumn("late_rate", F.col("late_orders") / F.col("orders"))
+        .withColumn("share_of_late", F.try_divide("late_orders", F.sum("late_orders").over(all_three)))
+    )
+
+
 def approx_delivery_quantiles(records: DataFrame) -> DataFrame:
     """Per customer state, the hours within which 50%, 90% and 95% of orders arrive."""
     hours = elapsed_hours(F.col("purchase_timestamp"), F.col("customer_delivery_timestamp"))

@@ -12,6 +12,8 @@ from doorstep.operators.ordering import running_totals
 from doorstep.schema import LINE_NO, UNPARSED, TableSource, TableSpec
 from doorstep.session import materialize
 
+DEFAULT_PATTERN = "{name}.csv"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -21,7 +23,7 @@ _DIALECT = {
 
 
 def csv_exports(
-    spark: SparkSession, folder: str, pattern: str = "{name}.csv", multiline: bool = True
+    spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN, multiline: bool = True
 ) -> TableSource:
     """The exports in `folder`, opened on request.
 

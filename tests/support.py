@@ -8,9 +8,12 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from doorstep.ml.models import Forest
 from doorstep.plans.sql import standalone
 from tests.datasets import SCHEMAS
 
+QUICK_FOREST = Forest(trees=21, depth=6, parts=2)
+
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 """Keeps small data spread over many partitions, as large data would be."""
 
@@ -35,7 +38,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         expected = database.sql(sql).to_arrow_table()
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString()
-    assert_same_rows(result.toArrow().to_pylist(), expected.to_pylist())
+    assert_same_rows(result, expected.to_pylist())
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
@@ -65,7 +68,7 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def _in_order(rows: DataFrame | Iterable) -> list:
-    listed = rows.collect() if isinstance(rows, DataFrame) else rows
+    listed = rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else rows
     return sorted(map(_plain, listed), key=_sort_key)
 
 

@@ -1,22 +1,21 @@
 """Every ready-made query that has SQL beside it returns what that SQL returns."""
 
-from importlib import import_module
 from pathlib import Path
 
 import pytest
 
 from doorstep import plans
+from doorstep.plans.catalogue import all_queries
 from doorstep.plans.sql import statement
 from tests.support import NO_COALESCING, assert_matches_sql, physical_plan, settings
 
 NAMES = sorted(f"{f.parent.name}/{f.stem}" for f in Path(plans.__file__).parent.glob("*/*.sql"))
-AFTER_FEED = {"operations/refresh_documents"}
+AFTER_FEED = {"operations/refresh_documents", "operations/apply_order_feed"}
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
 def check(spark, data_dir, name):
-    area, function = name.split("/")
-    result = getattr(import_module(f"doorstep.plans.{area}.queries"), function)(spark, data_dir)
+    result = all_queries()[Path(name).name](spark, data_dir)
     assert_matches_sql(result, data_dir, statement(name, after_feed=name in AFTER_FEED))
     return result
 
