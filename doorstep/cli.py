@@ -157,8 +157,7 @@ def backfill(inputs: Inputs) -> None:
     """Write the unfinished months of the document history."""
     options, history = inputs.options, MonthlyHistory(inputs.spark, inputs.path("history"))
     stored = inputs.warehouse.documents.read()
-    for months in history.backfill(stored, options.first, options.last, options.replace):
-        print("Finished", *months)
+    print("Finished", *history.backfill(stored, options.first, options.last, options.replace))
     _show(history.summary().orderBy("purchase_month"))
 
 

@@ -28,8 +28,8 @@ BROKEN_RULE = "broken_rule"
 
 def rename_select(spec: TableSpec, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give raw rows the names and types of the loaded table, followed by the `keep` columns."""
-    columns = [f"try_cast({f.raw_name} AS {f.type.simpleString()}) AS {f.name}" for f in spec.fields]
-    return raw.selectExpr(*columns, *keep)
+    typed = [f"try_cast({f.raw_name} AS {f.type.simpleString()}) AS {f.name}" for f in spec.fields]
+    return raw.selectExpr(*typed, *keep)
 
 
 def first_valid_rows(spec: TableSpec, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorstep.etl.lines import attach_payments, clean, delivered_only
 from doorstep.etl.sales import Sales
 from doorstep.functions.times import format_timestamp
-from doorstep.operators.dedup import dedup_keep_first
+from doorstep.operators.dedup import dedup_keep_first, group_first
 
 
 def first_items(items: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def first_line_per_order(orders: DataFrame, items: DataFrame, reviews: DataFrame
 
     Both are chosen before the join, so every side has one row per order and nothing fans out.
     """
-    first_reviews = dedup_keep_first(reviews, ["order_id"], ["review_id"])
+    first_reviews = group_first(reviews, ["order_id"], ["review_id"])
     return orders.join(first_items(items), "order_id").join(first_reviews, "order_id", "left")
 
 

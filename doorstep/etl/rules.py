@@ -35,9 +35,11 @@ def out_of_range(field: Field) -> str | None:
 
 
 def breaks_rule(spec: TableSpec, raw: DataFrame) -> Column:
-    """Whether a raw row violates any rule of its table; never null."""
+    """Whether a raw row violates a rule; never null. Foreign keys need only have a parent."""
     rules = (missing, too_long, too_large, out_of_range)
-    violations = [violation for f in spec.fields for rule in rules if (violation := rule(f))]
+    foreign_keys = [parent.key[0] for parent in spec.parents]
+    fields = [field for field in spec.fields if field.name not in foreign_keys]
+    violations = [violation for field in fields for rule in rules if (violation := rule(field))]
     if UNPARSED in raw.columns:
         violations.append(f"{UNPARSED} IS NOT NULL")
     return F.expr(f"({' OR '.join(violations)}) IS TRUE")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from doorstep.etl.conform import conformed, first_valid_rows
 from doorstep.functions.numbers import package_volume
-from doorstep.operators.joins import fk_filter, lookup, restrict
+from doorstep.operators.frames import literal_rows
+from doorstep.operators.joins import lookup, restrict
 from doorstep.schema import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -19,6 +20,7 @@ from doorstep.schema import (
     TableSource,
     TableSpec,
 )
+from doorstep.session import materialize
 
 
 class Sales:
@@ -68,34 +70,53 @@ class RawSales(Sales):
 
     @cached_property
     def items(self) -> DataFrame:
-        raw = self.exports(ORDER_ITEMS)
-        joined = with_catalogue(raw, self.tables(PRODUCTS), self.tables(SELLERS))
-        added = [name for name in joined.columns if name not in raw.columns]
-        return first_valid_rows(ORDER_ITEMS, joined, keep=added)
+        return _valid_items(self.exports(ORDER_ITEMS), self.tables(PRODUCTS), self.tables(SELLERS))
 
     @cached_property
     def reviews(self) -> DataFrame:
         return first_valid_rows(ORDER_REVIEWS, self.exports(ORDER_REVIEWS))
 
-    def of_orders(self, orders: DataFrame, order_count: int) -> "RawSales":
-        """The sales of other `orders`, such as those of a change feed, in loaded form.
 
-        The exports are cut down to these orders as they are scanned, so only their rows are
-        shuffled. `orders` are read several times and should be materialized.
-        """
+class FeedSales(RawSales):
+    """The sales of the orders in a change feed, given in loaded form and at most `count` in number.
 
-        def exports(spec: TableSpec) -> DataFrame:
-            raw = self.exports(spec)
-            named = restrict(raw, orders, "order_id", order_count)
-            # A review's first record decides, and that one may name a different order.
-            if spec is ORDER_REVIEWS:
-                return fk_filter(raw, named.select("review_id").distinct(), "review_id")
-            return named
+    Every other input is cut down to these orders as it is scanned, so only their rows are shuffled.
+    `orders` are read several times and should be stored or materialized.
+    """
+
+    def __init__(self, sales: RawSales, orders: DataFrame, count: int, with_reviews: bool = True):
+        super().__init__(sales.exports, sales.tables)
+        self._changed = orders
+        self._count = count
+        self._with_reviews = with_reviews
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        customers = restrict(self.tables(CUSTOMERS), self._changed, "customer_id", self._count)
+        return with_customer(self._changed, customers)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        raw = materialize(self._named(ORDER_ITEMS))
+        count = raw.count()
+        products = restrict(self.tables(PRODUCTS), raw, "product_id", count)
+        return _valid_items(raw, products, restrict(self.tables(SELLERS), raw, "seller_id", count))
 
-        narrowed = RawSales(exports, self.tables)
-        customers = restrict(self.tables(CUSTOMERS), orders, "customer_id", order_count)
-        narrowed.orders = with_customer(orders, customers)
-        return narrowed
+    @cached_property
+    def reviews(self) -> DataFrame:
+        if not self._with_reviews:
+            return literal_rows(self._changed.sparkSession, [], ORDER_REVIEWS.schema)
+        # A review's first record decides, and that one may name a different order.
+        ids = materialize(self._named(ORDER_REVIEWS).select("review_id"))
+        records = restrict(self.exports(ORDER_REVIEWS), ids, "review_id", ids.count())
+        return first_valid_rows(ORDER_REVIEWS, records)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return self._named(PAYMENTS)
+
+    def _named(self, spec: TableSpec) -> DataFrame:
+        return restrict(self.exports(spec), self._changed, "order_id", self._count)
 
 
 def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -118,3 +139,9 @@ def with_catalogue(items: DataFrame, products: DataFrame, sellers: DataFrame) ->
         "seller_id", "zip_code AS seller_zip", "city AS seller_city", "state AS seller_state"
     )
     return lookup(lookup(items, goods, "product_id"), origins, "seller_id")
+
+
+def _valid_items(raw: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    joined = with_catalogue(raw, products, sellers)
+    added = [name for name in joined.columns if name not in raw.columns]
+    return first_valid_rows(ORDER_ITEMS, joined, keep=added)

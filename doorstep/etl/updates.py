@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.etl.conform import rename_select
 from doorstep.etl.rules import breaks_rule
-from doorstep.operators.dedup import dedup_keep_last
+from doorstep.operators.dedup import group_last
 from doorstep.operators.joins import fk_filter
 from doorstep.schema import ORDERS
 
@@ -21,4 +21,4 @@ def as_orders(updates: DataFrame) -> DataFrame:
 
 def latest_orders(updates: DataFrame) -> DataFrame:
     """Each order as its latest update left it; of simultaneous updates, the highest id wins."""
-    return dedup_keep_last(as_orders(updates), ["order_id"], ["changed_at", "update_id"])
+    return group_last(as_orders(updates), ["order_id"], ["changed_at", "update_id"])

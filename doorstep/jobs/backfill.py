@@ -1,6 +1,5 @@
-"""The document history, stored by purchase month so that it can be written a few months at a time."""
+"""The document history, stored by purchase month and written a few months at a time."""
 
-from collections.abc import Iterator
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +13,9 @@ from doorstep.sources.versions import VersionedFolder
 UNKNOWN_MONTH = "unknown"
 """The month of documents without a purchase time. It sorts after every real month."""
 
+MONTHS_PER_WRITE = 12
+"""The most months that a stop can cost."""
+
 _FINISHED_SCHEMA = "purchase_month string, folder string, written_by int"
 
 
@@ -34,6 +36,7 @@ class MonthlyHistory:
         self.spark = spark
         self.finished = StoredTable(spark, f"{path}/finished", _FINISHED_SCHEMA, ["purchase_month"])
         self._writes = VersionedFolder(spark, f"{path}/documents")
+        self._attempts = VersionedFolder(spark, f"{path}/attempts")
 
     def read(self, first: str = "", last: str = UNKNOWN_MONTH) -> DataFrame:
         """The documents of the finished months from `first` to `last`; no other month is opened."""
@@ -49,33 +52,28 @@ class MonthlyHistory:
         first: str = "",
         last: str = UNKNOWN_MONTH,
         replace: bool = False,
-        months_per_write: int = 12,
-    ) -> Iterator[tuple[str, ...]]:
-        """Write the months from `first` to `last` as the caller iterates, yielding each batch.
+        max_months: int | None = None,
+    ) -> list[str]:
+        """Write the months from `first` to `last`, and return those that were written.
 
-        Finished months are skipped unless `replace` is set, so a stopped backfill resumes when it
-        is started again. Attempts are numbered from 1, and each month records the one that wrote
-        it. Every batch scans `documents`, so they should be stored.
+        Finished months are skipped unless `replace` is set, so a backfill that was stopped, or that
+        stopped itself after `max_months`, resumes when it is started again. Each month records the
+        number of the attempt that wrote it. `documents` are scanned repeatedly, so store them.
         """
-        finished = self._finished_months().collect()
-        attempt = max((month.written_by for month in finished), default=0) + 1
-        occurring, stored = set(months_of(documents)), {month.purchase_month for month in finished}
-        due = occurring | stored if replace else occurring - stored
-        dated = documents.withColumn("purchase_month", purchase_month())
-        for months in batched(sorted(m for m in due if first <= m <= last), months_per_write):
-            with self._writes.publishing("months") as version:
-                # Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
-                batch = dated.where(F.col("purchase_month").isin(*months))
-                batch.hint("rebalance", "purchase_month").write.parquet(
-                    version.path, partitionBy="purchase_month"
-                )
+        with self._attempts.publishing("attempt") as attempt:
+            occurring = set(months_of(documents))
+        stored = {month.purchase_month for month in self._finished_months().collect()}
+        candidates = occurring | stored if replace else occurring - stored
+        due = sorted(month for month in candidates if first <= month <= last)[:max_months]
+        for months in batched(due, MONTHS_PER_WRITE):
+            folder = self._write(documents, months)
             entries = [
-                (m, f"{version.path}/purchase_month={m}" if m in occurring else None, attempt)
+                (m, f"{folder}/purchase_month={m}" if m in occurring else None, attempt.number)
                 for m in months
             ]
-            finished = literal_rows(self.spark, entries, _FINISHED_SCHEMA).coalesce(1)
+            finished = literal_rows(self.spark, entries, _FINISHED_SCHEMA)
             self.finished.merge(finished, delete_when="folder IS NULL")
-            yield months
+        return due
 
     def summary(self) -> DataFrame:
         """Each stored month's documents and late documents, and the attempt that wrote it."""
@@ -86,6 +84,14 @@ class MonthlyHistory:
         )
         return counts.join(self._finished_months().drop("folder"), "purchase_month")
 
+    def _write(self, documents: DataFrame, months: tuple[str, ...]) -> str:
+        dated = documents.withColumn("purchase_month", purchase_month())
+        # Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
+        rows = dated.where(dated.purchase_month.isin(*months)).hint("rebalance", "purchase_month")
+        with self._writes.publishing("months") as version:
+            rows.write.parquet(version.path, partitionBy="purchase_month")
+        return version.path
+
     def _finished_months(self) -> DataFrame:
         if self.finished.exists():
             return self.finished.read()

@@ -1,4 +1,4 @@
-"""Applying the change feed to stored orders and documents, at a cost that follows the feed."""
+"""Applying the change feed to stored orders and documents, writing only what changes."""
 
 from functools import partial
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.etl.conform import judge
 from doorstep.etl.documents import order_documents
-from doorstep.etl.sales import RawSales
+from doorstep.etl.sales import FeedSales, RawSales
 from doorstep.etl.updates import latest_orders, usable_updates
 from doorstep.operators.joins import broadcast_if_small, fk_filter, restrict
 from doorstep.schema import CUSTOMERS, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, TableSource, TableSpec
@@ -78,11 +78,12 @@ def apply_feed(warehouse: Warehouse, exports: TableSource, updates: DataFrame) -
     concurrently(warehouse.spark, merges)
 
 
-def _sales_of_feed(sales: RawSales, updates: DataFrame) -> RawSales:
-    changed = materialize(latest_orders(usable_updates(updates, sales.tables(CUSTOMERS))))
-    return sales.of_orders(changed, changed.count())
+def _sales_of_feed(sales: RawSales, updates: DataFrame) -> FeedSales:
+    customers = restrict(sales.tables(CUSTOMERS), updates, "customer_id", updates.count())
+    changed = materialize(latest_orders(usable_updates(updates, customers)))
+    return FeedSales(sales, changed, changed.count())
 
 
-def _merge_documents(collection: StoredTable, changed: RawSales) -> None:
+def _merge_documents(collection: StoredTable, changed: FeedSales) -> None:
     changes = changed.orders.select("order_id").join(order_documents(changed), "order_id", "left")
     collection.merge(changes, delete_when="delivery IS NULL")

@@ -119,8 +119,8 @@ def _count_stored_rows(warehouse: Warehouse) -> DataFrame:
     def counts(spec: TableSpec) -> DataFrame:
         lengths = " + ".join(f"ifnull(length({f.name}), 0L)" for f in spec.fields if f.type == TEXT)
         kept = warehouse.read(spec).selectExpr("true AS loaded", f"{lengths} AS chars")
-        dropped = warehouse.quarantine(spec.name).read().selectExpr("false AS loaded", "0L AS chars")
-        return kept.unionByName(dropped).selectExpr(
+        rest = warehouse.quarantine(spec.name).read().selectExpr("false AS loaded", "0L AS chars")
+        return kept.unionByName(rest).selectExpr(
             f"'{spec.name}' AS table_name",
             "count(*) AS rows_read",
             "count_if(loaded) AS rows_loaded",

@@ -111,9 +111,8 @@ def score_open_orders(sales: Sales, model_path: str, output: str) -> DataFrame:
     documents = order_documents(sales, sales.orders.where(is_open()))
     flat = purchase_time_rows(documents, keep=["status AS order_status"])
     scored = Scorer.load(flat.sparkSession, model_path).score(flat)
-    return publish(
-        scored.select("order_id", "order_status", "promised_days", "probability", "predicted"), output
-    )
+    columns = ("order_id", "order_status", "promised_days", "probability", "predicted")
+    return publish(scored.select(*columns), output)
 
 
 def _purchase_time_scorer(examples: Examples, learner: Learner) -> Scorer:

@@ -26,8 +26,9 @@ MAX_STEPS = 1_000
 def seller_state_delay_effects(documents: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """For each seller and customer state, its `orders` and the `adjusted_days` due to it alone."""
     # In a struct, a null state joins like any other.
+    destination = F.struct("customer.state").alias("to")
     cells = materialize(
-        documents.groupBy(F.col("seller.id").alias("seller"), F.struct("customer.state").alias("to"))
+        documents.groupBy(F.col("seller.id").alias("seller"), destination)
         .agg(F.count("*").alias("orders"), F.sum("delivery.actual_days").alias("days"))
         .withColumns(
             {
@@ -66,7 +67,10 @@ def _solve_states(cells: DataFrame, state_count: int, penalty: float) -> DataFra
     """Conjugate gradients, preconditioned by each state's `weight`: its orders plus the penalty."""
     states = materialize(
         cells.groupBy("to")
-        .agg(F.sum("orders").alias("orders"), F.expr("sum(excess - pull * seller_excess) AS residual"))
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.expr("sum(excess - pull * seller_excess) AS residual"),
+        )
         .withColumns({"weight": F.col("orders") + penalty, "effect": F.lit(0.0)})
         .withColumn("direction", F.col("residual") / F.col("weight"))
     )

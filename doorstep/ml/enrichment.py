@@ -23,7 +23,7 @@ UNKNOWN = -1
 
 
 def zip_locations(zip_points: DataFrame) -> DataFrame:
-    """Each `zip` at the median `lat` and `lng` of its valid points, which stray ones cannot move."""
+    """Each `zip` at the median `lat` and `lng` of its valid points, which strays cannot move."""
     coordinates = (
         zip_points.where("lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180")
         .withColumnRenamed("zip_code_prefix", "zip")
@@ -84,7 +84,7 @@ def seller_history_features(records: DataFrame, recent_days: int = 90) -> DataFr
             "seller_id",
             "prior_orders - own_prior AS prior_orders",
             "prior_late - own_prior * late AS prior_late",
-            "try_divide(prior_late - own_prior * late, prior_orders - own_prior) AS prior_late_rate",
+            "try_divide(prior_late - own_prior * late, prior_orders - own_prior) prior_late_rate",
             "recent_orders - own_recent AS recent_orders",
             "recent_late - own_recent * late AS recent_late",
         )
@@ -97,7 +97,8 @@ def enriched_features(records: DataFrame, zip_points: DataFrame) -> DataFrame:
     ingredients = ("seller_id", "seller_zip", "customer_zip", *times)
     flat = materialize(purchase_time_rows(nest_order(records, ingredients), ingredients))
     history, locations = concurrently(
-        flat.sparkSession, [lambda: seller_history_features(flat), lambda: zip_locations(zip_points)]
+        flat.sparkSession,
+        [lambda: seller_history_features(flat), lambda: zip_locations(zip_points)],
     )
     purchased = F.col("purchase_timestamp")
     return (

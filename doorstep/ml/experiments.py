@@ -85,7 +85,8 @@ def _quarter_sizes(flat: DataFrame) -> DataFrame:
     """Per quarter with a purchase: the orders settled before it, and those bought in it."""
     activity = (
         flat.selectExpr(
-            "late", "stack(2, bought_in, 1, 0, settled_in, 0, 1) AS (quarter_start, bought, settled)"
+            "late",
+            "stack(2, bought_in, 1, 0, settled_in, 0, 1) AS (quarter_start, bought, settled)",
         )
         .groupBy("quarter_start")
         .agg(

@@ -52,13 +52,14 @@ def classification_report(scored: DataFrame, threshold: float = THRESHOLD) -> Da
         return F.struct(F.lit(label).alias("label"), *named, support.alias("support"))
 
     on_time, late = F.col("on_time"), F.col("late")
-    total = on_time["support"] + late["support"]
+    n_on_time, n_late = on_time["support"], late["support"]
+    total = n_on_time + n_late
     pairs = list(zip(measures(on_time), measures(late), strict=True))
     accuracy = ratio_or_zero(on_time["right"] + late["right"], total)
-    weighted = [ratio_or_zero(a * on_time["support"] + b * late["support"], total) for a, b in pairs]
+    weighted = [ratio_or_zero(a * n_on_time + b * n_late, total) for a, b in pairs]
     rows = F.array(
-        row(ON_TIME_LABEL, [a for a, _ in pairs], on_time["support"]),
-        row(LATE_LABEL, [b for _, b in pairs], late["support"]),
+        row(ON_TIME_LABEL, [a for a, _ in pairs], n_on_time),
+        row(LATE_LABEL, [b for _, b in pairs], n_late),
         row("accuracy", [accuracy] * 3, total),
         row("macro avg", [(a + b) / 2 for a, b in pairs], total),
         row("weighted avg", weighted, total),

@@ -27,9 +27,6 @@ from doorstep.operators.frames import literal_rows
 from doorstep.session import concurrently, materialize
 from doorstep.sources.versions import VersionedFolder
 
-ROWS_PER_PARTITION = 250_000
-"""Training rows per task. Each task sends a histogram per tree node, so small tasks are wasteful."""
-
 TreeEnsemble = RandomForestClassificationModel | GBTClassificationModel
 
 _COLUMNS = {"featuresCol": "features", "labelCol": "late", "weightCol": "weight"}
@@ -105,8 +102,8 @@ class LateModel:
         """Add each order's `probability` of being late and its `predicted` class."""
         rows, votes = assemble_features(coded, self.features), []
         for index, part in enumerate(self.parts):
-            outputs = {part.probabilityCol: f"_part_{index}"}
-            rows = part.transform(rows, outputs | {part.predictionCol: "", part.rawPredictionCol: ""})
+            unwanted = {part.predictionCol: "", part.rawPredictionCol: ""}
+            rows = part.transform(rows, {part.probabilityCol: f"_part_{index}", **unwanted})
             votes.append(vector_to_array(F.col(f"_part_{index}"))[1] * part.getNumTrees)
         probability = sum(votes) / sum(part.getNumTrees for part in self.parts)
         scored = rows.select(*coded.columns, probability.alias("probability"))
@@ -172,15 +169,19 @@ def fit(
     balanced: bool = True,
 ) -> LateModel:
     """Fit on `train`, whose classes have the given `sizes`, weighting them to balance."""
+    weight = balanced_weights(sizes) if balanced else F.lit(1.0)
     # MLlib draws its bootstrap by partition and position. Fixing both makes the model depend on
     # the rows alone, whatever the cluster and whichever tasks are retried.
-    partitions = math.ceil(sizes.total / ROWS_PER_PARTITION)
-    weight = balanced_weights(sizes) if balanced else F.lit(1.0)
     rows = materialize(
         assemble_features(train, features)
-        .repartition(partitions, "order_id")
+        .repartition(_training_partitions(sizes.total), "order_id")
         .sortWithinPartitions("order_id")
         .select("features", "late", weight.alias("weight"))
     )
     fits = (partial(estimator.fit, rows) for estimator in learner.estimators(len(features)))
     return LateModel(tuple(features), tuple(concurrently(train.sparkSession, fits)))
+
+
+def _training_partitions(rows: int) -> int:
+    """Each task sends a histogram per tree node however few rows it has, so tasks are large."""
+    return max(math.ceil(rows / 250_000), min(math.ceil(rows / 15_000), 8))

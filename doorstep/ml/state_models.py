@@ -60,8 +60,9 @@ def apply_scorecards(flat: DataFrame, models: DataFrame, scorecards: DataFrame)
     own = models.where(F.col("model") != SHARED).selectExpr("model AS customer_state", "model")
     assigned = lookup(flat, own, "customer_state", "left").fillna({"model": SHARED})
     log_odds = F.coalesce(F.sum("points").cast("double"), F.lit(0.0))
+    binned = _binned(assigned, *assigned.columns)
     return (
-        lookup(_binned(assigned, *assigned.columns), scorecards, ["model", "feature", "bin"], "left")
+        lookup(binned, scorecards, ["model", "feature", "bin"], "left")
         .groupBy(*flat.columns, "model")
         .agg((1 / (1 + F.exp(-log_odds))).alias("probability"))
         .withColumn("predicted", predicted_class())

@@ -1,8 +1,7 @@
 """One row per key, chosen by an ordering.
 
-These are aggregations rather than ranked windows. Each task reduces its own copies of a key
-before the shuffle, they work unchanged on streams, and Catalyst knows the result to be unique,
-so it drops a left join to it when none of its columns is used.
+`order_by` is never null, and rows that tie on it must be copies. In every function here each task
+reduces its own rows before the shuffle, so even the hottest key sends on one row per task.
 """
 
 from collections.abc import Sequence
@@ -12,19 +11,30 @@ from pyspark.sql import functions as F
 
 
 def dedup_keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Keep each key's lowest row. `order_by` is never null, and rows that tie on it are copies."""
+    """Keep each key's lowest row of a batch. For wide rows this is the faster form.
+
+    Spark plans the filter on the rank as a `WindowGroupLimit` on both sides of the shuffle.
+    """
+    rank = f"row_number() OVER (PARTITION BY {_listed(keys)} ORDER BY {_listed(order_by)})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+
+
+def group_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Each key's lowest row, as an aggregation.
+
+    This form also works on streams, and Catalyst knows its result to be unique, so it drops a left
+    join to it when none of its columns is used.
+    """
     return _pick("min_by", rows, keys, order_by)
 
 
-def dedup_keep_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Keep each key's highest row. `order_by` is never null, and rows that tie on it are copies."""
+def group_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Each key's highest row, as an aggregation."""
     return _pick("max_by", rows, keys, order_by)
 
 
 def _pick(picker: str, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    ordering = ", ".join(f"`{name}`" for name in order_by)
-    if len(order_by) > 1:
-        ordering = f"struct({ordering})"
+    ordering = f"struct({_listed(order_by)})" if len(order_by) > 1 else _listed(order_by)
     # One aggregate per column, rather than one over a struct, lets Catalyst prune unused columns.
     picks = [
         F.expr(f"{picker}(`{name}`, {ordering}) AS `{name}`")
@@ -32,3 +42,7 @@ def _pick(picker: str, rows: DataFrame, keys: Sequence[str], order_by: Sequence[
         if name not in keys
     ]
     return rows.groupBy(*keys).agg(*picks)
+
+
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)

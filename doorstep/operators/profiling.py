@@ -27,11 +27,11 @@ def bucket_counts(
     inside = [(value >= low) & (value < high) for low, high in pairwise(boundaries)]
     bucket = F.coalesce(*map(F.when, inside, names), F.lit(default))
     counts = [
-        F.struct(F.lit(name).alias("bucket"), F.count_if(F.col("bucket") == name).alias("row_count"))
+        F.struct(F.lit(name).alias("bucket"), F.count_if(F.col("name") == name).alias("row_count"))
         for name in names
     ]
     return (
-        rows.select(bucket.alias("bucket"))
+        rows.select(bucket.alias("name"))
         .agg(F.array(*counts).alias("buckets"))
         .select(F.posexplode(F.filter("buckets", lambda entry: entry["row_count"] > 0)))
         .select("col.*", (F.col("pos") + 1).alias("position"))

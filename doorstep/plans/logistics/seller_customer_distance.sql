@@ -1,7 +1,6 @@
 WITH places AS (
     SELECT zip_code_prefix AS zip, radians(median(lat)) AS lat, radians(median(lng)) AS lng
-    FROM zip_points p WHERE p.lat BETWEEN -90 AND 90 AND p.lng BETWEEN -180 AND 180
-        AND NOT isnan(p.lat + p.lng)
+    FROM zip_points p WHERE abs(p.lat) <= 90 AND abs(p.lng) <= 180
     GROUP BY zip_code_prefix
 )
 SELECT order_id, c.zip_code AS customer_zip, s.zip_code AS seller_zip,

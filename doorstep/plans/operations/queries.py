@@ -93,11 +93,10 @@ def backfill_documents_by_month(spark: SparkSession, data_dir: str) -> DataFrame
     """Backfill half of the months and stop, resume for the rest, then rewrite the first month."""
     documents = inputs.stored_documents(spark, data_dir).read()
     history, months = MonthlyHistory(spark, scratch_folder(spark)), months_of(documents)
-    if half := len(months) // 2:
-        next(history.backfill(documents, months_per_write=half))
-    list(history.backfill(documents))
+    history.backfill(documents, max_months=len(months) // 2)
+    history.backfill(documents)
     if months:
-        list(history.backfill(documents, first=months[0], last=months[0], replace=True))
+        history.backfill(documents, first=months[0], last=months[0], replace=True)
     return history.summary()
 
 

@@ -1,4 +1,6 @@
-WITH bills AS (SELECT order_id, sum(price + freight_value) AS amount FROM loaded_items GROUP BY ALL),
+WITH bills AS (
+    SELECT order_id, sum(price + freight_value) AS amount FROM loaded_items GROUP BY order_id
+),
 compared AS (
     SELECT order_id,
            CASE WHEN customer_id IS NULL THEN 'unknown_order'

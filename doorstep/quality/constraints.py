@@ -87,7 +87,8 @@ def check_value_ranges(exports: TableSource) -> DataFrame:
             if (violation := rules.out_of_range(field))
         ]
 
-    return union_all(_findings(spec, exports(spec), checks(spec)) for spec in TABLES if checks(spec))
+    bounded = [spec for spec in TABLES if checks(spec)]
+    return union_all(_findings(spec, exports(spec), checks(spec)) for spec in bounded)
 
 
 def check_declared_types(exports: TableSource) -> DataFrame:
@@ -112,7 +113,8 @@ def _findings(
     violations, findings = [], []
     for field, violation, detail in checks:
         violations.append(violation)
-        findings.append(f"if({violation}, struct('{field.raw_name}' AS column_name, {detail}), NULL)")
+        finding = f"struct('{field.raw_name}' AS column_name, {detail})"
+        findings.append(f"if({violation}, {finding}, NULL)")
     return raw.where(" OR ".join(violations)).selectExpr(
         f"'{spec.raw_name}' AS table_name",
         LINE_NO,

@@ -103,9 +103,8 @@ def late_sellers_by_count(
         "late_orders",
         round_metric(F.col("late_rate") * 100, 1).alias("late_pct"),
     )
-    return top_k(
-        sellers, [F.desc("late_orders"), "seller_id"], k, number_by=[F.desc("late_pct"), "seller_id"]
-    )
+    most_late_orders = [F.desc("late_orders"), "seller_id"]
+    return top_k(sellers, most_late_orders, k, number_by=[F.desc("late_pct"), "seller_id"])
 
 
 def late_sellers_by_rate(

@@ -14,7 +14,8 @@ from doorstep.reports.orders import with_review_totals
 def late_summary(sales: Sales) -> DataFrame:
     """The late rate per line and per document. Orders with many lines make the two differ."""
     baskets = sales.items.groupBy("order_id").agg(F.count("*").alias("items"))
-    orders = with_review_totals(delivered_only(sales.orders).join(baskets, "order_id"), sales.reviews)
+    delivered = delivered_only(sales.orders).join(baskets, "order_id")
+    orders = with_review_totals(delivered, sales.reviews)
     weights = {"lines": F.expr("items * greatest(reviews, 1)"), "documents": F.lit(1)}
     grains = [
         F.struct(

@@ -89,12 +89,12 @@ def late_causes(records: DataFrame) -> DataFrame:
     """
     missed = F.col("carrier_delivery_timestamp") > F.col("shipping_limit")
     handover = F.when(missed, "missed").when(~missed, "met").otherwise("unknown")
-    all_three = Window.partitionBy()
+    late_in_all_three = F.sum("late_orders").over(Window.partitionBy())
     return (
         records.groupBy(handover.alias("handover"))
         .agg(F.count("*").alias("orders"), F.sum("late").alias("late_orders"))
         .withColumn("late_rate", F.col("late_orders") / F.col("orders"))
-        .withColumn("share_of_late", F.try_divide("late_orders", F.sum("late_orders").over(all_three)))
+        .withColumn("share_of_late", F.try_divide("late_orders", late_in_all_three))
     )
 
 

@@ -1,4 +1,4 @@
-"""Parquet tables that can be replaced, merged into, emptied and dropped without a half-done state."""
+"""Parquet tables that are replaced, merged into, emptied and dropped in one visible step."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doorstep.operators.dedup import dedup_keep_last
+from doorstep.operators.dedup import group_last
 from doorstep.operators.frames import literal_rows
 from doorstep.session import concurrently
 from doorstep.sources.versions import Version, VersionedFolder
@@ -55,7 +55,7 @@ class StoredTable:
         changes = self.spark.read.schema(schema).parquet(*(merge.path for merge in merges))
         changed_keys = changes.select(F.struct(*self.key).alias("_key")).distinct()
         untouched = rows.join(changed_keys, F.struct(*self.key) == F.col("_key"), "left_anti")
-        newest = dedup_keep_last(changes, self.key, ["_version"]).where("NOT _deleted")
+        newest = group_last(changes, self.key, ["_version"]).where("NOT _deleted")
         return untouched.unionByName(newest.select(*rows.columns))
 
     def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:

@@ -39,7 +39,8 @@ class ProblemAlerts(StreamJob):
 
     def apply(self, changes: DataFrame, row_count: int, batch_id: int) -> None:
         self.signals.merge(changes)
-        self.alerts.merge(match_signals(restrict(self.signals.read(), changes, "order_id", row_count)))
+        touched = restrict(self.signals.read(), changes, "order_id", row_count)
+        self.alerts.merge(match_signals(touched))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

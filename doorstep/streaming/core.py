@@ -3,6 +3,9 @@
 No job sets a watermark, because changes may arrive weeks late and must still count. Spark's
 checkpoint replays a batch that was cut short, and every job's writes are safe to repeat, so a
 restart neither loses nor doubles anything.
+
+Static tables are joined per batch rather than in the stream. A stream-to-static join would shuffle
+the whole table for every batch and could not split a hot key.
 """
 
 from abc import ABC, abstractmethod

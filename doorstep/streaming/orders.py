@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from doorstep.etl.lines import is_delivered, is_late, is_open
 from doorstep.etl.updates import as_orders, latest_orders
 from doorstep.functions.times import elapsed_days
-from doorstep.operators.joins import broadcast_if_small
+from doorstep.operators.joins import broadcast_if_small, lookup, restrict
 from doorstep.streaming.core import StreamJob
+from doorstep.streaming.totals import StoredTotals
 
 
 class OrderStates(StreamJob):
@@ -46,34 +47,34 @@ class OrderStates(StreamJob):
 
 
 class DailyLateCounts(StreamJob):
-    """Counts updates, reported deliveries and late ones per day of the change and customer state."""
-
-    SCHEMA = """
-        day date, customer_state string, updates bigint, deliveries bigint, late_deliveries bigint
-    """
+    """Counts updates, reported deliveries and late ones by day of change and customer state."""
 
     def __init__(self, updates: DataFrame, customers: DataFrame, location: str):
         super().__init__(updates.sparkSession, location)
         self.updates = updates
-        self.customers = customers
-        self.counts = self._table("daily_late_counts", self.SCHEMA, ["day", "customer_state"])
+        self.states = customers.selectExpr("customer_id", "state AS customer_state")
+        self.counts = StoredTotals(
+            self.spark,
+            f"{self.location}/daily_late_counts",
+            "day date, customer_state string",
+            ["updates", "deliveries", "late_deliveries"],
+        )
+        self.counts.table.create_if_absent()
 
     def changes(self) -> DataFrame:
-        states = self.customers.selectExpr("customer_id", "state AS customer_state")
-        return (
-            as_orders(self.updates)
-            .dropDuplicates(["update_id"])
-            .join(states, "customer_id", "left")
-            .groupBy(F.col("changed_at").cast("date").alias("day"), "customer_state")
-            .agg(
-                F.count("*").alias("updates"),
-                F.count_if(is_delivered()).alias("deliveries"),
-                F.count_if(is_delivered() & is_late()).alias("late_deliveries"),
-            )
+        counted = as_orders(self.updates).select(
+            "update_id",
+            "customer_id",
+            F.col("changed_at").cast("date").alias("day"),
+            F.lit(1).alias("updates"),
+            is_delivered().cast("int").alias("deliveries"),
+            (is_delivered() & is_late()).cast("int").alias("late_deliveries"),
         )
+        return counted.dropDuplicates(["update_id"])
 
     def apply(self, changes: DataFrame, row_count: int, batch_id: int) -> None:
-        self.counts.merge(changes)
+        states = restrict(self.states, changes, "customer_id", row_count)
+        self.counts.add(lookup(changes, states, "customer_id", "left"), row_count, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -109,10 +110,11 @@ class OverdueOrders(StreamJob):
         seen = changes.select("changed_at").unionByName(self.clock.read())
         self.clock.replace(seen.agg(F.max("changed_at").alias("changed_at")))
         is_overdue = F.col("estimated_delivery_date") < self._now()
+        changed_ids = broadcast_if_small(changes.select("order_id"), row_count)
         newly_due = (
             self.awaited.read()
             .where(~F.col("overdue") & is_overdue)
-            .join(broadcast_if_small(changes.select("order_id"), row_count), "order_id", "left_anti")
+            .join(changed_ids, "order_id", "left_anti")
             .withColumn("awaited", F.lit(True))
         )
         flagged = changes.unionByName(newly_due, allowMissingColumns=True)

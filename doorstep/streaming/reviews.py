@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.etl.conform import judge, rename_select
 from doorstep.etl.rules import has_key
-from doorstep.operators.dedup import dedup_keep_first
+from doorstep.operators.dedup import group_first
 from doorstep.operators.joins import restrict
 from doorstep.schema import LINE_NO, ORDER_REVIEWS, ORDERS
 from doorstep.session import materialize
@@ -28,7 +28,7 @@ class ReviewLoader(StreamJob):
 
     def changes(self) -> DataFrame:
         keyed = self.raw_reviews.where(has_key(ORDER_REVIEWS))
-        return dedup_keep_first(keyed, ORDER_REVIEWS.raw_key, [LINE_NO])
+        return group_first(keyed, ORDER_REVIEWS.raw_key, [LINE_NO])
 
     def apply(self, changes: DataFrame, row_count: int, batch_id: int) -> None:
         parents = {ORDERS: restrict(self.orders, changes, "order_id", row_count)}

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.etl.documents import order_documents
-from doorstep.etl.sales import RawSales
+from doorstep.etl.sales import FeedSales, RawSales
 from doorstep.etl.updates import as_orders
 from doorstep.ml.features import purchase_time_rows
 from doorstep.ml.models import Scorer
 from doorstep.operators.dedup import dedup_keep_first
-from doorstep.operators.joins import fk_filter
-from doorstep.schema import CUSTOMERS
+from doorstep.operators.joins import restrict
 from doorstep.streaming.core import StreamJob
 
 
@@ -21,7 +20,9 @@ class OrderScores(StreamJob):
     equals the model's batch score for the same order.
     """
 
-    SCHEMA = "order_id string, update_id bigint, promised_days int, probability double, predicted int"
+    SCHEMA = """
+        order_id string, update_id bigint, promised_days int, probability double, predicted int
+    """
 
     def __init__(self, updates: DataFrame, sales: RawSales, model_path: str, location: str):
         super().__init__(updates.sparkSession, location)
@@ -31,13 +32,17 @@ class OrderScores(StreamJob):
         self.scores = self._table("order_scores", self.SCHEMA, ["order_id"])
 
     def changes(self) -> DataFrame:
-        created = as_orders(self.updates).where(F.col("order_status") == "created")
-        placed = fk_filter(created, self.sales.tables(CUSTOMERS), "customer_id")
-        return dedup_keep_first(placed, ["order_id"], ["update_id"])
+        return as_orders(self.updates).where(F.col("order_status") == "created")
 
     def apply(self, changes: DataFrame, row_count: int, batch_id: int) -> None:
-        sales = self.sales.of_orders(changes, row_count)
-        documents = order_documents(sales, sales.orders, keep=["update_id"])
+        placed = FeedSales(self.sales, changes, row_count, with_reviews=False)
+        scored = restrict(self.scores.read(), changes, "order_id", row_count)
+        unscored = (
+            dedup_keep_first(placed.orders, ["order_id"], ["update_id"])
+            .join(scored.selectExpr("order_id", "update_id AS scored_from"), "order_id", "left")
+            .where("scored_from IS NULL OR update_id < scored_from")
+        )
+        documents = order_documents(placed, unscored, keep=["update_id"])
         self.scores.merge(self.scorer.score(purchase_time_rows(documents, keep=["update_id"])))
 
     def result(self) -> DataFrame:

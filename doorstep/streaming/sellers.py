@@ -13,92 +13,81 @@ from doorstep.schema import CUSTOMERS
 from doorstep.session import materialize
 from doorstep.sources.tables import StoredTable
 from doorstep.streaming.core import StreamJob
+from doorstep.streaming.totals import StoredTotals
 
 
 class LateSellers(StreamJob):
     """Starts from the loaded orders and moves each seller's totals by what an update changes.
 
-    `contributions` holds the seller of every order that has items, and what the order adds to the
-    totals at present, so that a correction can take exactly that back. A row of `totals` names the
-    batch that last moved it, so that a replayed batch does not move it again.
+    `contributions` holds the seller of every order that has items, what the order adds to the
+    totals at present, and the update that this stems from. A newer update takes exactly that back.
+    """
+
+    CONTRIBUTIONS = """
+        order_id string, seller_id string, orders int, late_orders int,
+        version struct<changed_at: timestamp_ntz, update_id: bigint>
     """
 
     def __init__(
-        self, updates: DataFrame, sales: RawSales, location: str, min_orders: int = MIN_SELLER_ORDERS
+        self,
+        updates: DataFrame,
+        sales: RawSales,
+        location: str,
+        min_orders: int = MIN_SELLER_ORDERS,
     ):
         super().__init__(updates.sparkSession, location)
         self.updates = updates
         self.sales = sales
         self.min_orders = min_orders
         self.contributions = StoredTable(
-            self.spark,
-            f"{self.location}/contributions",
-            "order_id string, seller_id string, orders int, late_orders int",
-            ["order_id"],
+            self.spark, f"{self.location}/contributions", self.CONTRIBUTIONS, ["order_id"]
         )
-        self.totals = StoredTable(
-            self.spark,
-            f"{self.location}/seller_totals",
-            "seller_id string, orders bigint, late_orders bigint, batch_id bigint",
-            ["seller_id"],
+        self.totals = StoredTotals(
+            self.spark, f"{self.location}/sellers", "seller_id string", ["orders", "late_orders"]
         )
-        if not self.totals.exists():
+        if not self.totals.table.exists():
             self._start_from_loaded_orders()
 
     def changes(self) -> DataFrame:
-        usable = usable_updates(self.updates, self.sales.tables(CUSTOMERS))
-        return _counted(latest_orders(usable))
+        return self.updates
 
     def apply(self, changes: DataFrame, row_count: int, batch_id: int) -> None:
+        customers = restrict(self.sales.tables(CUSTOMERS), changes, "customer_id", row_count)
+        latest = _counted(latest_orders(usable_updates(changes, customers)))
         before = restrict(self.contributions.read(), changes, "order_id", row_count).selectExpr(
-            "order_id", "seller_id", "orders AS had_orders", "late_orders AS had_late"
-        )
-        moved = materialize(
-            changes.join(before, "order_id").where("orders != had_orders OR late_orders != had_late")
+            "order_id", "seller_id", "struct(orders, late_orders, version) AS before"
         )
-        steps = moved.groupBy("seller_id").agg(
-            F.expr("sum(orders - had_orders) AS more_orders"),
-            F.expr("sum(late_orders - had_late) AS more_late"),
+        newer = materialize(
+            latest.withColumn("version", F.struct("changed_at", "update_id"))
+            .select("order_id", "orders", "late_orders", "version")
+            .join(before, "order_id")
+            .where("before.version IS NULL OR before.version < version")
         )
-        totals = (
-            steps.join(restrict(self.totals.read(), moved, "seller_id", row_count), "seller_id")
-            .where(~F.col("batch_id").eqNullSafe(batch_id))
-            .selectExpr(
-                "seller_id",
-                "orders + more_orders AS orders",
-                "late_orders + more_late AS late_orders",
-                f"{batch_id:d} AS batch_id",
-            )
+        steps = newer.selectExpr(
+            "seller_id",
+            "orders - before.orders AS orders",
+            "late_orders - before.late_orders AS late_orders",
         )
         # The totals go first: once the contributions are merged, the steps can't be found again.
-        self.totals.merge(totals)
-        self.contributions.merge(moved)
+        self.totals.add(steps, row_count, batch_id)
+        self.contributions.merge(newer)
 
     def result(self) -> DataFrame:
-        return (
-            self.totals.read()
-            .where(F.col("orders") >= self.min_orders)
-            .withColumn("late_rate", F.try_divide("late_orders", "orders"))
-            .drop("batch_id")
-        )
+        sellers = self.totals.read().where(F.col("orders") >= self.min_orders)
+        return sellers.withColumn("late_rate", F.try_divide("late_orders", "orders"))
 
     def _start_from_loaded_orders(self) -> None:
-        sellers = first_items(self.sales.items).select("order_id", "seller_id")
+        loaded = _counted(self.sales.orders).select("order_id", "orders", "late_orders")
         self.contributions.replace(
-            sellers.join(_counted(self.sales.orders), "order_id", "left").fillna(0)
-        )
-        self.totals.replace(
-            self.contributions.read()
-            .groupBy("seller_id")
-            .agg(F.sum("orders").alias("orders"), F.sum("late_orders").alias("late_orders"))
-            .withColumn("batch_id", F.lit(None).cast("long"))
+            first_items(self.sales.items)
+            .join(loaded, "order_id", "left")
+            .fillna(0, ["orders", "late_orders"])
+            .withColumn("version", F.lit(None))
         )
+        self.totals.start_from(self.contributions.read())
 
 
 def _counted(orders: DataFrame) -> DataFrame:
-    """What each order adds to its seller's totals."""
-    return orders.select(
-        "order_id",
-        is_delivered().cast("int").alias("orders"),
-        (is_delivered() & is_late()).cast("int").alias("late_orders"),
-    )
+    """Add what each order contributes to its seller's totals."""
+    counts = {"orders": is_delivered(), "late_orders": is_delivered() & is_late()}
+    return orders.withColumns({name: counted.cast("int") for name, counted in counts.items()})

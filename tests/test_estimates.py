@@ -98,7 +98,8 @@ def odds_ratios_by_newton(rows, names):
     for _ in range(30):
         chance = 1 / (1 + np.exp(-design @ fitted))
         curvature = design.T * (weights * chance * (1 - chance)) @ design + ridge
-        fitted -= np.linalg.solve(curvature, design.T @ (weights * (chance - late)) + ridge @ fitted)
+        slope = design.T @ (weights * (chance - late)) + ridge @ fitted
+        fitted -= np.linalg.solve(curvature, slope)
     return pytest.approx(dict(zip([*names, "intercept"], np.exp(fitted), strict=True)), rel=1e-6)
 
 

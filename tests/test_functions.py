@@ -52,7 +52,8 @@ def test_only_real_times_in_the_three_layouts_parse(spark):
         "1582-10-10": datetime(1582, 10, 10),
         "0001-01-01": datetime(1, 1, 1),
     }
-    bad = ["2021-02-29", "0000-01-01", "2021-1-1", "2021-01-01 24:00:00", "2021-01-01\n", "٢٠٢١-01-01"]
+    bad = ["2021-02-29", "0000-01-01", "2021-1-1", "2021-01-01 24:00:00", "2021-01-01\n"]
+    bad.append("202\N{ARABIC-INDIC DIGIT ONE}-01-01")
     parsed = evaluate(spark, times.parse_timestamp, "a string", zip([*good, *bad]))
     assert parsed == [*good.values(), *[None] * len(bad)]
 
@@ -79,7 +80,8 @@ def test_normalizing_ignores_padding_and_is_idempotent(spark, names):
 
 
 def test_exact_ratio_takes_halves_up(spark):
-    pairs = [(n, d) for n in range(0, 2_000, 7) for d in (1, 3, 8, 200)] + [(10**15 + 1, 8 * 10**14)]
+    pairs = [(n, d) for n in range(0, 2_000, 7) for d in (1, 3, 8, 200)]
+    pairs.append((10**15 + 1, 8 * 10**14))
     ratios = evaluate(
         spark, lambda a, b: numbers.exact_ratio(a, b, 10), "a long, b long", [*pairs, (1, 0)]
     )

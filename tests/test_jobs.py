@@ -107,7 +107,7 @@ def test_the_standard_reports_are_published_and_can_be_rerun(spark, warehouse, m
         assert sum(row.orders for row in digest if row.report == name) == totals.documents
 
 
-def test_applying_the_feed_equals_a_rebuild_and_can_be_repeated(spark, warehouse, exports, messy_dir):
+def test_applying_the_feed_equals_a_rebuild_even_twice(spark, warehouse, exports, messy_dir):
     updates = read_order_updates(spark, messy_dir)
     # As if an earlier run had been stopped after its first step.
     incremental.upsert_orders(warehouse, updates)
@@ -122,18 +122,18 @@ def test_applying_the_feed_equals_a_rebuild_and_can_be_repeated(spark, warehouse
 def test_a_backfill_resumes_and_replaces_single_months(spark, warehouse, tmp_path):
     stored, history = warehouse.documents.read(), MonthlyHistory(spark, str(tmp_path / "history"))
     first, second, third, *rest = months_of(stored)
-    assert next(history.backfill(stored, months_per_write=2)) == (first, second)
-    assert list(history.backfill(stored)) == [(third, *rest)]
-    assert list(history.backfill(stored)) == []
+    assert history.backfill(stored, max_months=2) == [first, second]
+    assert history.backfill(stored) == [third, *rest]
+    assert history.backfill(stored) == []
     assert_same_rows(history.read(), stored)
 
     untouched = history.read(first=rest[0]).inputFiles()
     corrected = stored.where((purchase_month() != second) & F.col("delivery.late"))
-    list(history.backfill(corrected, first=second, last=third, replace=True))
+    history.backfill(corrected, first=second, last=third, replace=True)
     assert history.read(first=rest[0]).inputFiles() == untouched
     assert_same_rows(history.read(second, third), corrected.where(purchase_month() == third))
     writers = dict(history.summary().select("purchase_month", "written_by").collect())
-    assert writers == {first: 1, third: 3} | dict.fromkeys(rest, 2)
+    assert writers == {first: 1, third: 4} | dict.fromkeys(rest, 2)
 
 
 def test_a_run_halts_at_a_failed_gate_and_writes_nothing_after_it(spark, exports, tmp_path):

@@ -78,8 +78,9 @@ def test_the_default_forest_has_two_hundred_differently_seeded_trees(spark):
     parts = Forest().estimators(len(ALL_FEATURES))
     assert sum(part.getNumTrees() for part in parts) == 200
     assert len({part.getSeed() for part in parts}) == len(parts)
-    shapes = {(p.getMaxDepth(), p.getMinInstancesPerNode(), p.getFeatureSubsetStrategy()) for p in parts}
-    assert shapes == {(12, 5, "3")}
+    for part in parts:
+        assert (part.getMaxDepth(), part.getMinInstancesPerNode()) == (12, 5)
+        assert part.getFeatureSubsetStrategy() == "3"
 
 
 def test_the_late_model_learns_and_writes_its_evaluation(spark, sample_dir, collection, tmp_path):
@@ -102,22 +103,22 @@ def test_a_fit_depends_on_the_rows_and_not_on_their_layout(examples):
 
 
 @pytest.mark.parametrize("learner", [QUICK_FOREST, Boosting()], ids=["forest", "boosting"])
-def test_a_saved_model_scores_as_it_did_in_training(spark, sample_dir, collection, tmp_path, learner):
+def test_a_saved_model_scores_as_in_training(spark, sample_dir, collection, tmp_path, learner):
     scores = training.train_purchase_time_model(collection.read(), str(tmp_path), learner)
     assert held_out_auc(scores, sample_dir) >= 0.65
     scorer = Scorer.load(spark, f"{tmp_path}/model")
     flat = purchase_time_rows(collection.read())
     columns = ("order_id", "probability")
     assert_same_rows(scorer.score(flat).select(*columns), scores.select(*columns))
-    unseen = flat.withColumns({"category": F.lit("new"), "seller_state": F.lit(None).cast("string")})
+    unseen = flat.withColumns({"category": F.lit("new"), "seller_state": F.expr("string(NULL)")})
     assert scorer.score(unseen).where("probability BETWEEN 0 AND 1").count() == flat.count()
 
 
 def test_every_open_order_with_an_item_is_scored(spark, messy_dir):
     expected = sql_rows(
         messy_dir,
-        """SELECT order_id, order_status, greatest(floor(
-               (epoch_us(estimated_delivery_date) - epoch_us(purchase_timestamp)) / 86400e6), 1)::INT
+        """SELECT order_id, order_status, greatest(1, floor(
+               (epoch_us(estimated_delivery_date) - epoch_us(purchase_timestamp)) / 86400e6))::INT
            FROM loaded_orders SEMI JOIN loaded_items USING (order_id)
            WHERE order_status IN ('created', 'approved', 'processing', 'shipped')
              AND customer_delivery_timestamp IS NULL""",

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.operators import joins, ordering, profiling, sampling
-from doorstep.operators.dedup import dedup_keep_first, dedup_keep_last
+from doorstep.operators.dedup import dedup_keep_first, group_first, group_last
 from doorstep.operators.frames import literal_rows
 from doorstep.operators.nested import nested_project
 from tests.support import NO_COALESCING, assert_same_rows, physical_plan, settings
@@ -51,14 +51,22 @@ def hot_children(spark):
 
 @pytest.fixture
 def grouped_parents(spark):
-    return dedup_keep_first(spark.range(12_000).selectExpr("id % 6000 AS key", "id"), ["key"], ["id"])
+    twice_each = spark.range(12_000).selectExpr("id % 6000 AS key", "id")
+    return dedup_keep_first(twice_each, ["key"], ["id"])
 
 
 def test_dedup_keeps_whole_rows_including_their_nulls(frame, rows):
     last = {row[0]: row for row in rows}
     first = {row[0]: row for row in reversed(rows)}
     assert_same_rows(dedup_keep_first(frame, ["key"], ["place"]), first.values())
-    assert_same_rows(dedup_keep_last(frame, ["key"], ["place"]), last.values())
+    assert_same_rows(group_first(frame, ["key"], ["place"]), first.values())
+    assert_same_rows(group_last(frame, ["key"], ["place"]), last.values())
+
+
+@pytest.mark.parametrize("dedup", [dedup_keep_first, group_first])
+def test_dedup_reduces_each_task_before_the_shuffle(hot_children, dedup):
+    _, before_the_shuffle = physical_plan(dedup(hot_children, ["key"], ["child"])).split("Exchange")
+    assert "partial" in before_the_shuffle.lower()
 
 
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, hot_children, grouped_parents):
@@ -132,7 +140,7 @@ def test_grouped_median(frame, rows):
 
 
 def test_weighted_statistics_equal_those_of_repeated_rows(frame, rows):
-    values = np.array([value for _, place, value in rows if value is not None for _ in range(place)])
+    values = np.array([v for _, place, v in rows if v is not None for _ in range(place)])
     quartiles = np.percentile(values, [0, 25, 50, 75, 100])
     expected = ("value", len(values), values.mean(), values.std(ddof=1), *quartiles)
     assert_same_rows(profiling.describe_numeric(frame, ["value"], weight="place"), [expected])

@@ -56,10 +56,11 @@ def test_csv_values_of_the_wrong_type_keep_their_text(spark, tmp_path):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_unnumbered_records_are_numbered_in_file_order(spark, tmp_path, multiline):
-    for name, places in {"a": range(1, 40), "b": range(40, 3_000), "c": range(3_000, 3_100)}.items():
+    files = {"a": range(1, 40), "b": range(40, 3_000), "c": range(3_000, 3_100)}
+    for name, places in files.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(["place", *map(str, places)]))
-    small_splits = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"}
-    with settings(spark, small_splits):
+    splits = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, splits):
         rows = scan(spark, tmp_path, "line_no long, place long", multiline=multiline)
     assert_same_rows(rows, [(place, place, None) for place in range(1, 3_100)])
 

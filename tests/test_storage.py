@@ -86,7 +86,9 @@ def test_a_temporary_folder_is_gone_after_its_block(spark):
 def cluster_session(settings):
     chosen = []
     context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+        master="yarn",
+        getCheckpointDir=lambda: next(iter(chosen), None),
+        setCheckpointDir=chosen.append,
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 

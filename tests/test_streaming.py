@@ -182,7 +182,8 @@ def test_streamed_scores_equal_batch_scores(spark, replay, sales, messy_dir, tmp
         """SELECT min(update_id) FROM updates SEMI JOIN loaded_customers USING (customer_id)
            WHERE order_status = 'created' GROUP BY order_id""",
     )
-    firsts = read_order_updates(spark, messy_dir).where(F.col("update_id").isin(*sum(first_ids, ())))
+    is_first = F.col("update_id").isin([update_id for (update_id,) in first_ids])
+    firsts = read_order_updates(spark, messy_dir).where(is_first)
     placed = with_customer(as_orders(firsts.distinct()), sales.tables(CUSTOMERS))
     flat = purchase_time_rows(order_documents(sales, placed, ["update_id"]), ["update_id"])
     assert job.result().count() > 100

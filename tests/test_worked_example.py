@@ -97,10 +97,11 @@ def documents(sales, warehouse):
 def test_tables_and_lines(sales):
     assert [n for _, n in integrity.table_row_counts(sales.tables).collect()] == [5, 8, 5, 6, 5, 3]
     assert (order_lines(sales).count(), delivered_lines(sales).count()) == (8, 7)
-    gates = [("orders", 6, 1_000, False), ("deliveries", 5, 500, False), ("model_rows", 5, 50, False)]
-    assert_same_rows(integrity.volume_gates(sales), gates)
+    gates = [("orders", 6, 1_000), ("deliveries", 5, 500), ("model_rows", 5, 50)]
+    assert_same_rows(integrity.volume_gates(sales), [(*gate, False) for gate in gates])
     assert_same_rows(audits.cleaning_audit(sales), [(7, 1, 5, 5)])
-    assert_same_rows(lines.late_summary(sales), [("lines", 7, 4, 400 / 7), ("documents", 5, 2, 40.0)])
+    late_rates = [("lines", 7, 4, 400 / 7), ("documents", 5, 2, 40.0)]
+    assert_same_rows(lines.late_summary(sales), late_rates)
 
 
 def test_documents(documents):
@@ -120,7 +121,12 @@ def test_documents(documents):
         "purchased_at": "2018-08-03 11:00:00",
         "customer": {"id": "person c1", "city": "town", "state": "SP"},
         "seller": {"id": "s2", "city": "port", "state": "RS"},
-        "product": {"id": "p2", "category": "furniture_decor", "weight_g": 4500, "volume_cm3": 192e3},
+        "product": {
+            "id": "p2",
+            "category": "furniture_decor",
+            "weight_g": 4_500,
+            "volume_cm3": 192_000,
+        },
         "payment": {"type": "unknown", "value": 0, "installments": 1},
         "delivery": {"promised_days": 12, "actual_days": 7, "late": False},
         "review": {"score": 0, "title": "sin_reseña", "text": ""},
