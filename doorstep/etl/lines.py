@@ -1,5 +1,7 @@
 """Order lines: an item with its order and one of the order's reviews, and their cleaning."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,16 +131,27 @@ def cleaned_lines(sales: Sales) -> DataFrame:
     return clean(lines).select(*CLEANED_COLUMNS)
 
 
+def item_counts(items: DataFrame, traits: Sequence[str] = ()) -> DataFrame:
+    """The number of `items` per order and combination of the `traits` columns."""
+    return items.groupBy("order_id", *traits).agg(F.count("*").alias("items"))
+
+
 def weighted_lines(
-    orders: DataFrame, items: DataFrame, reviews: DataFrame, *review_traits: Column | str
+    orders: DataFrame,
+    sales: Sales,
+    item_traits: Sequence[str] = (),
+    review_traits: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Lines for statistics, without pairing every item of an order with every review.
+    """The lines of `orders` for statistics, without pairing every item with every review.
 
-    An order's reviews that agree in `review_traits` are merged, and `lines` says how many lines a
-    row stands for. The traits must take few values.
+    An order's items, and its reviews, are merged where they agree in the given traits, and `lines`
+    says how many lines a row stands for. The review traits must take few values.
     """
-    alike = reviews.groupBy("order_id", *review_traits).agg(F.count("*").alias("lines"))
-    return star_join(orders.join(alike, "order_id", "left").fillna({"lines": 1}), items)
+    reviews = sales.reviews.groupBy("order_id", *review_traits).agg(F.count("*").alias("reviews"))
+    reviewed = orders.join(reviews, "order_id", "left")
+    items = item_counts(sales.items, item_traits)
+    lines = star_join(reviewed, items) if item_traits else reviewed.join(items, "order_id")
+    return lines.withColumn("lines", F.expr("items * ifnull(reviews, 1)"))
 
 
 def impute_reviews(lines: DataFrame) -> DataFrame:

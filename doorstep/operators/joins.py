@@ -24,7 +24,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.xxhash64(*keys)
     left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
 def fk_filter(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:

@@ -10,6 +10,7 @@ from doorstep.etl.lines import (
     attach_payments,
     clean,
     delivered_only,
+    item_counts,
     payment_rollup,
     weighted_lines,
 )
@@ -28,8 +29,9 @@ def cleaned_null_profile(sales: Sales) -> DataFrame:
         F.when(F.col(name).isNotNull(), "").alias(name)
         for name in ("comment_title", "comment_message")
     ]
-    lines = clean(weighted_lines(orders, sales.items, sales.reviews, "review_score", *presence))
     columns = [name for name in CLEANED_COLUMNS if name != "review_id"]
+    of_items = [name for name in sales.items.columns if name in columns and name != "order_id"]
+    lines = clean(weighted_lines(orders, sales, of_items, ["review_score", *presence]))
     return null_profile(lines.select(*columns, "lines"), weight="lines")
 
 
@@ -37,7 +39,7 @@ def cleaning_audit(sales: Sales) -> DataFrame:
     """How many lines get an imputed score, and the category spellings before and after."""
     scored = F.col("review_score").isNotNull().alias("scored")
     return (
-        weighted_lines(delivered_only(sales.orders), sales.items, sales.reviews, scored)
+        weighted_lines(delivered_only(sales.orders), sales, ["category_name"], [scored])
         .groupBy("category_name")
         .agg(F.sum("lines").alias("lines"), F.expr("sum(if(scored, 0, lines)) AS unscored"))
         .groupBy(normalize_category(F.col("category_name")))
@@ -67,10 +69,10 @@ def order_attrition(sales: Sales) -> DataFrame:
         .otherwise(document)
     )
     shown = (outcome == document).cast("int")
-    item_counts = sales.items.groupBy("order_id").agg(F.count("*").alias("item_rows"))
+    baskets = item_counts(sales.items).withColumnRenamed("items", "item_rows")
     review_counts = sales.reviews.groupBy("order_id").agg(F.count("*").alias("review_rows"))
     per_order = (
-        sales.orders.join(item_counts, "order_id", "left")
+        sales.orders.join(baskets, "order_id", "left")
         .join(review_counts, "order_id", "left")
         .fillna({"item_rows": 0, "review_rows": 0})
         .select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.etl.lines import is_delivered
+from doorstep.etl.lines import is_delivered, item_counts
 from doorstep.etl.sales import Sales
 from doorstep.operators.frames import union_all
 from doorstep.operators.joins import orphans
@@ -39,11 +39,10 @@ def orphan_items(tables: TableSource) -> DataFrame:
 
 def volume_gates(sales: Sales) -> DataFrame:
     """Whether there are enough orders, deliveries and documents for the stages that need them."""
-    with_items = sales.items.select("order_id", F.lit(True).alias("has_items")).distinct()
     gates = (
         ("orders", F.count("*"), MIN_ORDERS),
         ("deliveries", F.count("customer_delivery_timestamp"), MIN_DELIVERIES),
-        ("model_rows", F.count_if(is_delivered() & F.col("has_items")), MIN_MODEL_ROWS),
+        ("model_rows", F.count_if(is_delivered() & F.col("items").isNotNull()), MIN_MODEL_ROWS),
     )
     rows = [
         F.struct(
@@ -55,7 +54,7 @@ def volume_gates(sales: Sales) -> DataFrame:
         for gate, observed, minimum in gates
     ]
     return (
-        sales.orders.join(with_items, "order_id", "left")
+        sales.orders.join(item_counts(sales.items), "order_id", "left")
         .agg(F.array(*rows).alias("gates"))
         .select(F.inline("gates"))
     )

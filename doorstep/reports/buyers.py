@@ -44,7 +44,7 @@ def approx_distinct_buyers(sales: Sales) -> DataFrame:
     # A sketch skips empty text, but it counts the hash of empty text.
     person = F.xxhash64("customer_unique_id")
     sketches = (
-        weighted_lines(delivered_only(sales.orders), sales.items, sales.reviews)
+        weighted_lines(delivered_only(sales.orders), sales, ["category_name"])
         .groupBy(normalize_category(F.col("category_name")).alias("category"))
         .agg(
             F.sum("lines").alias("line_count"),

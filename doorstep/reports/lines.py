@@ -8,15 +8,12 @@ from doorstep.etl.sales import Sales
 from doorstep.functions.numbers import safe_percent
 from doorstep.functions.text import normalize_category
 from doorstep.operators.profiling import describe_numeric, value_counts
-from doorstep.reports.orders import with_review_totals
 
 
 def late_summary(sales: Sales) -> DataFrame:
     """The late rate per line and per document. Orders with many lines make the two differ."""
-    baskets = sales.items.groupBy("order_id").agg(F.count("*").alias("items"))
-    delivered = delivered_only(sales.orders).join(baskets, "order_id")
-    orders = with_review_totals(delivered, sales.reviews)
-    weights = {"lines": F.expr("items * greatest(reviews, 1)"), "documents": F.lit(1)}
+    orders = weighted_lines(delivered_only(sales.orders), sales)
+    weights = {"lines": F.col("lines"), "documents": F.lit(1)}
     grains = [
         F.struct(
             F.lit(grain).alias("grain"),
@@ -36,7 +33,7 @@ def late_summary(sales: Sales) -> DataFrame:
 def describe_delivery_days(sales: Sales) -> DataFrame:
     """Exact statistics of actual and promised days. No floor applies, so bad times show up."""
     orders = delivered_only(sales.orders).withColumns(day_counts())
-    lines = weighted_lines(orders, sales.items, sales.reviews)
+    lines = weighted_lines(orders, sales)
     statistics = describe_numeric(lines, ["actual_days", "promised_days"], weight="lines")
     return statistics.withColumnsRenamed({s: f"{s}_days" for s in ("mean", "std", "min", "max")})
 
@@ -44,7 +41,7 @@ def describe_delivery_days(sales: Sales) -> DataFrame:
 def line_value_counts(sales: Sales, top_categories: int = 5) -> DataFrame:
     """Cleaned lines by payment type, by late flag, and for the most common categories."""
     orders = attach_payments(delivered_only(sales.orders), sales.payments)
-    lines = weighted_lines(orders, sales.items, sales.reviews).withColumns(
+    lines = weighted_lines(orders, sales, ["category_name"]).withColumns(
         {"late": is_late().cast("int"), "category_name": normalize_category(F.col("category_name"))}
     )
     return (

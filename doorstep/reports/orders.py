@@ -6,7 +6,7 @@ Items and reviews are reduced per order before they meet, so no report pairs the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.etl.lines import is_late, star_join
+from doorstep.etl.lines import is_late, item_counts, star_join
 from doorstep.etl.sales import Sales
 from doorstep.functions.numbers import exact_ratio
 from doorstep.operators.ordering import number_rows, top_k
@@ -39,13 +39,11 @@ def late_by_status(orders: DataFrame) -> DataFrame:
 
 def category_review_scores(sales: Sales) -> DataFrame:
     """Reviews and mean score per raw category, lowest first. A review counts once per item."""
+    orders = with_review_totals(sales.orders, sales.reviews)
     categories = (
-        star_join(with_review_totals(sales.orders, sales.reviews), sales.items)
+        star_join(orders, item_counts(sales.items, ["category_name"]))
         .groupBy("category_name")
-        .agg(
-            F.sum("reviews").alias("reviews"),
-            exact_ratio(F.sum("score_sum"), F.sum("scores"), precision=3).alias("mean_score"),
-        )
+        .agg(F.expr("sum(items * reviews) AS reviews"), _mean_score_per_item())
     )
     lowest_first = [F.asc_nulls_last("mean_score"), F.asc_nulls_last("category_name")]
     return number_rows(categories, lowest_first)
@@ -69,17 +67,19 @@ def state_ticket(sales: Sales, k: int = 10) -> DataFrame:
 
 def status_review_scores(sales: Sales) -> DataFrame:
     """Per status: orders that have items, and their mean score with a review counted per item."""
-    baskets = sales.items.groupBy("order_id").agg(F.count("*").cast("decimal(18,0)").alias("items"))
-    mean_score = exact_ratio(
-        F.expr("sum(items * score_sum)"), F.expr("sum(items * scores)"), precision=3
-    )
     statuses = (
-        with_review_totals(sales.orders.join(baskets, "order_id"), sales.reviews)
+        with_review_totals(sales.orders.join(item_counts(sales.items), "order_id"), sales.reviews)
         .groupBy("order_status")
-        .agg(F.count("*").alias("orders"), mean_score.alias("mean_score"))
+        .agg(F.count("*").alias("orders"), _mean_score_per_item())
     )
     return number_rows(statuses, _most_orders_first("order_status"))
 
 
+def _mean_score_per_item() -> Column:
+    items = F.col("items").cast("decimal(18,0)")
+    total, count = (F.sum(items * F.col(name)) for name in ("score_sum", "scores"))
+    return exact_ratio(total, count, precision=3).alias("mean_score")
+
+
 def _most_orders_first(key: str) -> list[Column]:
     return [F.desc("orders"), F.asc_nulls_last(key)]

@@ -16,12 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from doorstep.schema import ORDER_REVIEWS, ORDER_UPDATE_SCHEMA
-from doorstep.session import temporary_folder
+from doorstep.session import default_settings, temporary_folder
 from doorstep.sources.tables import StoredTable
 
 FILES_PER_BATCH = 1_000
 """Bounds a micro-batch, so that a backlog is worked off in steps."""
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+"""No key ever expires, so state goes on disk rather than on the heap unless the session objects."""
+
 
 def update_feed(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
@@ -63,14 +71,15 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as `1 minute`, or else only until the feed is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.changes()
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
-            .start()
         )
+        with default_settings(self.spark, STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""

@@ -31,6 +31,12 @@ LATEST = "row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, upd
 LATE = "customer_delivery_timestamp > estimated_delivery_date"
 
 
+@pytest.fixture(autouse=True)
+def two_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture(scope="module")
 def sales(spark, messy_dir):
     warehouse = inputs.stored_tables(spark, messy_dir, (CUSTOMERS, SELLERS, PRODUCTS, ORDERS))
