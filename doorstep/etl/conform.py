@@ -34,8 +34,8 @@ def rename_select(spec: TableSpec, raw: DataFrame, keep: Sequence[str] = ()) ->
 
 def first_valid_rows(spec: TableSpec, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each key's first record if it breaks no rule, in loaded form. Parents are not checked."""
-    judged = raw.where(has_key(spec)).withColumn("_broken", breaks_rule(spec, raw))
-    firsts = dedup_keep_first(judged, spec.raw_key, [LINE_NO])
+    checked = raw.where(has_key(spec)).withColumn("_broken", breaks_rule(spec, raw))
+    firsts = dedup_keep_first(checked, spec.raw_key, [LINE_NO])
     return rename_select(spec, firsts.where("NOT _broken"), keep)
 
 
@@ -62,7 +62,7 @@ def conformed(exports: TableSource) -> TableSource:
     return loaded
 
 
-def judge(spec: TableSpec, raw: DataFrame, loaded: TableSource) -> DataFrame:
+def find_faults(spec: TableSpec, raw: DataFrame, loaded: TableSource) -> DataFrame:
     """Add `reason`: why a row could not be loaded even as the first of its key, or else null."""
     rows = raw.withColumn("_orphan", F.lit(False))
     for parent in spec.parents:
@@ -75,12 +75,12 @@ def judge(spec: TableSpec, raw: DataFrame, loaded: TableSource) -> DataFrame:
 
 def screen(spec: TableSpec, raw: DataFrame, loaded: TableSource) -> DataFrame:
     """Add `reason` to every raw row: why the load leaves it out, or null if it is loaded."""
-    judged = judge(spec, raw, loaded)
+    checked = find_faults(spec, raw, loaded)
     competes = has_key(spec)
     if spec.orphans_first:
         competes &= ~F.col("reason").eqNullSafe(MISSING_PARENT)
     repeated = (
-        (judged if spec.orphans_first else raw)
+        (checked if spec.orphans_first else raw)
         .where(competes)
         .groupBy(*spec.raw_key)
         .agg(F.min(LINE_NO).alias("_first"), F.count("*").alias("_copies"))
@@ -91,7 +91,7 @@ def screen(spec: TableSpec, raw: DataFrame, loaded: TableSource) -> DataFrame:
         .when(competes & (F.col(LINE_NO) > F.col("_first")), REPEATED_KEY)
         .otherwise(F.col("reason"))
     )
-    return lookup(judged, repeated, spec.raw_key, "left").select(
+    return lookup(checked, repeated, spec.raw_key, "left").select(
         *raw.columns, reason.alias("reason")
     )
 

@@ -13,7 +13,8 @@ _OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 def null_if_missing(text: Column) -> Column:
     """Turn the exact spellings of "no value" into null."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    tokens = F.expr(f"array({', '.join(map(repr, MISSING_TOKENS))})")
+    return F.when(~F.array_contains(tokens, text), text)
 
 
 def normalize_category(name: Column, default: str = NO_CATEGORY) -> Column:

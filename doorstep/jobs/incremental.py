@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.etl.conform import judge
+from doorstep.etl.conform import find_faults
 from doorstep.etl.documents import order_documents
 from doorstep.etl.sales import FeedSales, RawSales
 from doorstep.etl.updates import latest_orders, usable_updates
@@ -25,10 +25,10 @@ def upsert_orders(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     are written.
     """
     table = warehouse.table(ORDERS)
-    judged = materialize(judge(ORDERS, updates, warehouse.read))
-    warehouse.quarantine("order_updates").replace(judged.where("reason IS NOT NULL"))
+    checked = materialize(find_faults(ORDERS, updates, warehouse.read))
+    warehouse.quarantine("order_updates").replace(checked.where("reason IS NOT NULL"))
 
-    incoming = materialize(latest_orders(judged.where("reason IS NULL")).select(*ORDERS.columns))
+    incoming = materialize(latest_orders(checked.where("reason IS NULL")).select(*ORDERS.columns))
     size = incoming.count()
     before = restrict(table.read(), incoming, "order_id", size).select(
         "order_id", F.struct(*ORDERS.columns).alias("before")

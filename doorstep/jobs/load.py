@@ -77,6 +77,8 @@ def load_in_stages(warehouse: Warehouse, exports: TableSource) -> Iterator[tuple
     def load(spec: TableSpec) -> None:
         load_table(warehouse, spec, exports(spec))
 
+    # Opening every export first finds a missing file or column before anything stored is touched.
+    concurrently(warehouse.spark, (partial(exports, spec) for spec in TABLES))
     warehouse.load_report.drop()
     create_tables(warehouse)
     for stage in LOAD_STAGES:

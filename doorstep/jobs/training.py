@@ -27,7 +27,7 @@ from doorstep.ml.models import Boosting, Forest, LateModel, Learner, Scorer, fit
 from doorstep.ml.split import TEST, TRAIN, class_sizes, stratified_split
 from doorstep.reports import exploration
 from doorstep.session import concurrently, materialize
-from doorstep.sources.tables import StoredTable, publish, publish_all
+from doorstep.sources.tables import StoredTable, publish, publish_all, scratch_table
 
 Analysis = Callable[[DataFrame], DataFrame]
 
@@ -95,7 +95,7 @@ def train_state_models(documents: DataFrame, output: str) -> DataFrame:
     require_trainable(sizes)
     rows = stratified_split(flat, sizes)
     train = rows.where(F.col("split") == TRAIN)
-    models = materialize(state_models.model_sizes(train))
+    models = scratch_table(state_models.model_sizes(train))
     scorecards = publish(state_models.fit_scorecards(train, models), f"{output}/scorecards")
     scored = state_models.apply_scorecards(rows, models, scorecards).select(
         "order_id", "customer_state", "model", "split", "late", "probability", "predicted"

@@ -14,6 +14,7 @@ from doorstep.operators.joins import lookup
 from doorstep.operators.ordering import running_totals
 from doorstep.operators.profiling import grouped_median
 from doorstep.session import concurrently, materialize
+from doorstep.sources.tables import scratch_table
 
 EXTRA_FEATURES = ("weekday", "month", "distance_km", "prior_orders", "prior_late_rate")
 ENRICHED_FEATURES = (*PURCHASE_TIME_FEATURES, *EXTRA_FEATURES)
@@ -30,9 +31,7 @@ def zip_locations(zip_points: DataFrame) -> DataFrame:
         .unpivot("zip", ["lat", "lng"], "axis", "degrees")
     )
     medians = grouped_median(coordinates, ["zip", "axis"], "degrees")
-    return medians.groupBy("zip").agg(
-        *(F.expr(f"max(if(axis = '{axis}', median, NULL)) AS {axis}") for axis in ("lat", "lng"))
-    )
+    return scratch_table(medians.groupBy("zip").pivot("axis", ["lat", "lng"]).max("median"))
 
 
 def with_distance(records: DataFrame, locations: DataFrame) -> DataFrame:

@@ -5,11 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.ml.features import apply_codes, label_encode
+from doorstep.ml.features import apply_codes, stored_codes
 from doorstep.ml.split import TEST, TRAIN, ClassSizes, class_sizes, stratified_split
 from doorstep.quality.integrity import MIN_MODEL_ROWS
-from doorstep.session import concurrently, materialize, scratch_folder
-from doorstep.sources.tables import publish
+from doorstep.session import concurrently, materialize
 
 
 class NotEnoughData(ValueError):
@@ -44,11 +43,6 @@ def require_trainable(sizes: ClassSizes) -> ClassSizes:
     return train
 
 
-def stored_codes(flat: DataFrame) -> DataFrame:
-    """The category codes, as a scratch table so that Spark knows if it may broadcast them."""
-    return publish(label_encode(flat), scratch_folder(flat.sparkSession))
-
-
 def prepare(flat: DataFrame) -> Examples:
     """Code the categories over all of `flat` and split it, or raise `NotEnoughData`."""
     flat = materialize(flat)

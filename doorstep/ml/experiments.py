@@ -1,6 +1,5 @@
 """Experiments that compare several small forests rather than produce one to keep."""
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -8,8 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.etl.documents import nest_order
-from doorstep.ml.examples import Examples, stored_codes
-from doorstep.ml.features import PURCHASE_TIME_FEATURES, apply_codes, purchase_time_rows
+from doorstep.ml.examples import Examples
+from doorstep.ml.features import (
+    PURCHASE_TIME_FEATURES,
+    apply_codes,
+    purchase_time_rows,
+    stored_codes,
+)
 from doorstep.ml.metrics import roc_auc
 from doorstep.ml.models import Forest, LateModel, Learner, fit
 from doorstep.ml.split import ClassSizes, undersample
@@ -22,7 +26,7 @@ SMALL_FOREST = Forest(trees=40, depth=7, parts=1)
 
 
 def compare_imbalance_handling(examples: Examples, learner: Learner = SMALL_FOREST) -> DataFrame:
-    """Judge `plain`, `weighted` and `undersampled` training on the same test rows."""
+    """Compare `plain`, `weighted` and `undersampled` training on the same test rows."""
     sizes = examples.train_sizes
     even = ClassSizes(min(sizes), min(sizes))
     methods = {
@@ -38,7 +42,8 @@ def compare_imbalance_handling(examples: Examples, learner: Learner = SMALL_FORE
             {"method": F.lit(method), "train_rows": F.lit(train_sizes.total).cast("long")}
         )
 
-    scored = _stack(examples.rows, [partial(test_scores, method) for method in methods])
+    trials = [partial(test_scores, method) for method in methods]
+    scored = union_all(concurrently(examples.rows.sparkSession, trials))
     flagged = scored.groupBy("method", "train_rows").agg(
         F.count("*").alias("test_rows"),
         F.sum("late").alias("test_late"),
@@ -49,7 +54,7 @@ def compare_imbalance_handling(examples: Examples, learner: Learner = SMALL_FORE
 
 
 def quarterly_retrain_backtest(records: DataFrame, learner: Learner = SMALL_FOREST) -> DataFrame:
-    """Judge each quarter's purchases by a model that knew only the deliveries before it.
+    """Score each quarter's purchases with a model that knew only the deliveries before it.
 
     Unlike a random split, this shows what retraining every quarter would really have achieved.
     `auc` is null where there is too little to train on or a class is missing.
@@ -70,14 +75,15 @@ def quarterly_retrain_backtest(records: DataFrame, learner: Learner = SMALL_FORE
         scores = _scores(model, rows.where(F.col("bought_in") == start))
         return scores.withColumn("quarter_start", F.lit(start))
 
-    judged = quarters.where(
+    usable = quarters.where(
         f"train_rows >= {MIN_MODEL_ROWS} "
         "AND train_late NOT IN (0, train_rows) AND test_late NOT IN (0, test_rows)"
     ).selectExpr("quarter_start", "train_rows - train_late", "train_late")
-    trials = [partial(test_scores, start, ClassSizes(*sizes)) for start, *sizes in judged.collect()]
+    trials = [partial(test_scores, start, ClassSizes(*sizes)) for start, *sizes in usable.collect()]
     if not trials:
         return quarters.withColumn("auc", F.lit(None).cast("double"))
-    areas = roc_auc(_stack(rows, trials), by=["quarter_start"]).select("quarter_start", "auc")
+    scored = union_all(concurrently(rows.sparkSession, trials))
+    areas = roc_auc(scored, by=["quarter_start"]).select("quarter_start", "auc")
     return quarters.join(areas, "quarter_start", "left")
 
 
@@ -112,7 +118,3 @@ def _quarter_sizes(flat: DataFrame) -> DataFrame:
 
 def _scores(model: LateModel, test: DataFrame) -> DataFrame:
     return materialize(model.predict(test).select("late", "probability", "predicted"))
-
-
-def _stack(rows: DataFrame, trials: list[Callable[[], DataFrame]]) -> DataFrame:
-    return union_all(concurrently(rows.sparkSession, trials))

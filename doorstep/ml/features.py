@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.operators.joins import lookup
 from doorstep.operators.ordering import number_rows
+from doorstep.sources.tables import scratch_table
 
 CATEGORICAL = ("category", "customer_state", "seller_state", "payment_type")
 
@@ -68,6 +69,11 @@ def label_encode(flat: DataFrame, columns: Sequence[str] = CATEGORICAL) -> DataF
     return numbered.selectExpr("feature", "value", "position - 1 AS code", "orders")
 
 
+def stored_codes(flat: DataFrame) -> DataFrame:
+    """The codes of `flat`, computed once for the several joins that apply them."""
+    return scratch_table(label_encode(flat))
+
+
 def apply_codes(
     flat: DataFrame, codes: DataFrame, columns: Sequence[str] = CATEGORICAL
 ) -> DataFrame:

@@ -46,9 +46,9 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.seller_scorecard(inputs.sales(spark, data_dir))
 
 
-def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sellers and products that each hold at least 1% of all items."""
-    return logistics.heavy_hitters(inputs.tables(spark, data_dir)(ORDER_ITEMS))
+def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sellers and products that each hold at least 1% of all items, with estimated counts."""
+    return logistics.approx_heavy_hitters(inputs.tables(spark, data_dir)(ORDER_ITEMS))
 
 
 def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:

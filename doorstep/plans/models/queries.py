@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from doorstep.etl.documents import order_documents
 from doorstep.jobs import training
 from doorstep.ml import experiments, features, logistic, split
-from doorstep.ml.examples import NotEnoughData, prepare, stored_codes
+from doorstep.ml.examples import NotEnoughData, prepare
 from doorstep.ml.models import fit
 from doorstep.ml.state_models import SHARED
 from doorstep.operators.frames import literal_rows
@@ -55,7 +55,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the ten numeric features of each document."""
     flat = materialize(flatten_features(spark, data_dir))
-    return features.feature_matrix(features.apply_codes(flat, stored_codes(flat)))
+    return features.feature_matrix(features.apply_codes(flat, features.stored_codes(flat)))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def compare_imbalance_handling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarterly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each quarter's orders by a forest that knew only earlier deliveries."""
+    """Score each quarter's orders with a forest that knew only earlier deliveries."""
     return experiments.quarterly_retrain_backtest(inputs.records(spark, data_dir))
 
 

@@ -17,6 +17,9 @@ from doorstep.schema import ABANDONED_STATUSES, SELLERS
 QUANTILE_ACCURACY = 2_000
 """An estimated quantile is off by at most one part in this many of its group's rows."""
 
+TRACKED_MEMBERS = 10_000
+"""The counters in a frequent-items sketch."""
+
 
 def calendar_late_rates(records: DataFrame) -> DataFrame:
     """Late rates by the purchase's `weekday`, `month` of the year and `year_month`."""
@@ -190,18 +193,20 @@ def seller_scorecard(sales: Sales) -> DataFrame:
     return sellers.join(totals, "seller_id", "left").fillna(0, counts)
 
 
-def heavy_hitters(items: DataFrame, min_percent: int = 1) -> DataFrame:
+def approx_heavy_hitters(items: DataFrame, min_percent: int = 1) -> DataFrame:
     """The sellers and products that each hold at least `min_percent` of all items.
 
-    These are the keys that skew a join. Tasks count their own rows before the shuffle, so exact
-    counts cost about as little as a sketch would.
+    These are the keys that skew a join. A frequent-items sketch finds them in one pass with no
+    shuffle. It never counts too few, so it misses none, and at most 0.05% of all items too many.
     """
-    counts = (
-        items.selectExpr("stack(2, 'seller', seller_id, 'product', product_id) AS (kind, member)")
-        .groupBy("kind", "member")
-        .agg(F.count("*").alias("item_rows"))
+    most = 200 // min_percent
+    sketches = (
+        f"'{kind}', approx_top_k({kind}_id, {most}, {TRACKED_MEMBERS})"
+        for kind in ("seller", "product")
     )
-    one_total_per_kind = counts.groupBy("kind").agg(F.sum("item_rows").alias("total_rows"))
-    return counts.join(F.broadcast(one_total_per_kind), "kind").where(
-        100 * F.col("item_rows") >= min_percent * F.col("total_rows")
+    return (
+        items.selectExpr("count(*) AS total_rows", f"map({', '.join(sketches)}) AS sketches")
+        .selectExpr("total_rows", "explode(sketches) AS (kind, members)")
+        .selectExpr("kind", "inline(members) AS (member, item_rows)", "total_rows")
+        .where(100 * F.col("item_rows") >= min_percent * F.col("total_rows"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from doorstep.operators.dedup import group_last
 from doorstep.operators.frames import literal_rows
-from doorstep.session import concurrently
+from doorstep.session import concurrently, scratch_folder
 from doorstep.sources.versions import Version, VersionedFolder
 
 COMPACT_AFTER = 64
@@ -50,12 +50,14 @@ class StoredTable:
         rows = reader.parquet(snapshot.path)
         if not merges:
             return rows
-        self._require_key()
+        folders = [merge.path for merge in merges]
+        key = self.key or self.spark.read.parquet(folders[0]).schema["_version"].metadata["key"]
         schema = StructType([*rows.schema]).add("_version", "integer").add("_deleted", "boolean")
-        changes = self.spark.read.schema(schema).parquet(*(merge.path for merge in merges))
-        changed_keys = changes.select(F.struct(*self.key).alias("_key")).distinct()
-        untouched = rows.join(changed_keys, F.struct(*self.key) == F.col("_key"), "left_anti")
-        newest = group_last(changes, self.key, ["_version"]).where("NOT _deleted")
+        changes = self.spark.read.schema(schema).parquet(*folders)
+        # In a struct, a null key matches like any other.
+        changed_keys = changes.select(F.struct(*key).alias("_key")).distinct()
+        untouched = rows.join(changed_keys, F.struct(*key) == F.col("_key"), "left_anti")
+        newest = group_last(changes, key, ["_version"]).where("NOT _deleted")
         return untouched.unionByName(newest.select(*rows.columns))
 
     def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
@@ -72,12 +74,13 @@ class StoredTable:
 
         Changes that share a key must be copies. Merging the same rows again changes nothing.
         """
-        self._require_key()
+        if not (self.key and self.schema):
+            raise ValueError(f"Merging into {self.folder.path} needs the table's schema and key.")
         self.create_if_absent()
         with self.folder.publishing(_CHANGES) as version:
             changes.select(
                 *(F.col(field.name).cast(field.dataType) for field in self.schema),
-                F.lit(version.number).alias("_version"),
+                F.lit(version.number).alias("_version", metadata={"key": self.key}),
                 F.expr(f"({delete_when}) IS TRUE AS _deleted"),
             ).write.parquet(version.path)
         if len(self._live()) > COMPACT_AFTER:
@@ -124,10 +127,6 @@ class StoredTable:
             return live
         raise FileNotFoundError(f"There is no table at {self.folder.path}.")
 
-    def _require_key(self) -> None:
-        if not (self.key and self.schema):
-            raise ValueError(f"Merges at {self.folder.path} need the table's schema and key.")
-
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` at `path` in place of earlier output, and return them as read back."""
@@ -136,6 +135,11 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Store `rows` in the scratch folder, so that Spark plans joins by their real size."""
+    return publish(rows, scratch_folder(rows.sparkSession))
+
+
 def publish_all(
     spark: SparkSession, outputs: Mapping[str, Callable[[], DataFrame]], folder: str
 ) -> dict[str, DataFrame]:

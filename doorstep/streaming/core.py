@@ -28,7 +28,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-"""No key ever expires, so state goes on disk rather than on the heap unless the session objects."""
+"""No key ever expires, so state goes on disk unless the session has chosen another store."""
 
 
 def update_feed(
@@ -46,7 +46,9 @@ def review_feed(
 
 
 def _file_feed(spark: SparkSession, folder: str, schema: StructType, files: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(folder)
+    # By default Spark would ignore a file that lands with a timestamp a week behind the newest.
+    reader = spark.readStream.options(maxFilesPerTrigger=files, maxFileAge="36500d")
+    return reader.schema(schema).parquet(folder)
 
 
 class StreamJob(ABC):

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from doorstep.etl.conform import judge, rename_select
+from doorstep.etl.conform import find_faults, rename_select
 from doorstep.etl.rules import has_key
 from doorstep.operators.dedup import group_first
 from doorstep.operators.joins import restrict
-from doorstep.schema import LINE_NO, ORDER_REVIEWS, ORDERS
+from doorstep.schema import LINE_NO, ORDER_REVIEWS
 from doorstep.session import materialize
 from doorstep.streaming.core import StreamJob
 
@@ -31,11 +31,11 @@ class ReviewLoader(StreamJob):
         return group_first(keyed, ORDER_REVIEWS.raw_key, [LINE_NO])
 
     def apply(self, changes: DataFrame, row_count: int, batch_id: int) -> None:
-        parents = {ORDERS: restrict(self.orders, changes, "order_id", row_count)}
-        judged = materialize(judge(ORDER_REVIEWS, changes, parents.get))
-        loaded_form = rename_select(ORDER_REVIEWS, judged, keep=["reason"])
+        orders = restrict(self.orders, changes, "order_id", row_count)
+        checked = materialize(find_faults(ORDER_REVIEWS, changes, lambda _: orders))
+        loaded_form = rename_select(ORDER_REVIEWS, checked, keep=["reason"])
         self.reviews.merge(loaded_form, delete_when="reason IS NOT NULL")
-        self.quarantine.merge(judged, delete_when="reason IS NULL")
+        self.quarantine.merge(checked, delete_when="reason IS NULL")
 
     def result(self) -> DataFrame:
         return self.reviews.read()

@@ -12,6 +12,7 @@ from doorstep.operators.frames import literal_rows
 from doorstep.plans.logistics import queries as logistics
 from doorstep.plans.models import queries as models
 from doorstep.plans.quality.queries import null_profile
+from doorstep.reports.logistics import approx_heavy_hitters
 from tests.support import assert_same_rows, sql_rows
 
 
@@ -61,6 +62,28 @@ def test_delivery_quantiles_are_within_one_percent_of_their_rank(spark, data_dir
             assert durations[state][low - 1] - 1e-9 <= estimate <= durations[state][high - 1] + 1e-9
 
 
+def test_heavy_hitters_are_exact_while_the_sketch_has_room(spark, data_dir):
+    exact = sql_rows(
+        data_dir,
+        """SELECT kind, member, count(*), (SELECT count(*) FROM loaded_items) AS n
+           FROM (SELECT unnest(['seller', 'product']) AS kind,
+                        unnest([seller_id, product_id]) AS member FROM loaded_items)
+           GROUP BY kind, member HAVING 100 * count(*) >= (SELECT count(*) FROM loaded_items)""",
+    )
+    assert_same_rows(logistics.approx_heavy_hitters(spark, data_dir), exact)
+
+
+def test_heavy_hitters_are_found_among_more_members_than_the_sketch_tracks(spark):
+    items = spark.range(400_000).selectExpr(
+        "if(id % 100 = 0, 'one percent', if(id % 250 = 1, 'too small', string(id))) AS seller_id",
+        "if(id % 4 = 0, 'a quarter', string(id)) AS product_id",
+    )
+    assert {row.member: row.item_rows for row in approx_heavy_hitters(items).collect()} == {
+        "one percent": pytest.approx(4_000, abs=200),
+        "a quarter": pytest.approx(100_000, abs=200),
+    }
+
+
 def assert_solves_ridge_regression(effects, orders):
     members = list({m for s, t, _ in orders for m in (("seller", s), ("state", t))})
     place = {member: index for index, member in enumerate(members)}

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from doorstep.etl.documents import order_documents
@@ -14,6 +15,7 @@ from doorstep.jobs import documents, end_to_end, incremental, load, reports, val
 from doorstep.jobs.backfill import MonthlyHistory, months_of, purchase_month
 from doorstep.plans.sql import statement
 from doorstep.schema import CUSTOMERS, LINE_NO, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
+from doorstep.sources.csv import csv_exports
 from doorstep.sources.parquet import parquet_exports, read_order_updates
 from doorstep.sources.tables import StoredTable
 from doorstep.sources.warehouse import Warehouse
@@ -60,6 +62,25 @@ def test_a_stopped_reload_is_not_taken_for_a_finished_one(warehouse, exports):
     assert load.loaded_orders(warehouse) == 0
 
 
+def test_loading_again_replaces_rather_than_adds(warehouse, exports):
+    assert_same_rows(warehouse.load_report.read(), load.load_all(warehouse, exports))
+
+
+def test_a_missing_export_is_noticed_before_anything_is_replaced(spark, warehouse, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        load.ingest_all(spark, str(tmp_path), warehouse.location)
+    assert load.loaded_orders(warehouse) > 0
+
+
+def test_a_csv_value_of_the_wrong_type_sends_its_row_to_the_quarantine(spark, warehouse, tmp_path):
+    lines = [",".join(PRODUCTS.raw_schema.names), "1,good,,,,,5,,,", "2,bad,,,,,heavy,,,"]
+    (tmp_path / "products.csv").write_text("\n".join(lines))
+    load.load_table(warehouse, PRODUCTS, csv_exports(spark, str(tmp_path))(PRODUCTS))
+    assert_same_rows(warehouse.read(PRODUCTS).select("product_id", "weight_g"), [("good", 5)])
+    rejected = warehouse.quarantine(PRODUCTS.name).read().select("reason", "unparsed")
+    assert_same_rows(rejected, [("broken_rule", '{"product_weight_g":"heavy"}')])
+
+
 def test_resetting_twice_leaves_empty_tables_with_their_comments(spark, warehouse):
     load.reset(warehouse)
     load.reset(warehouse)

@@ -1,5 +1,6 @@
 """Every ready-made query that has SQL beside it returns what that SQL returns."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from doorstep import plans
 from doorstep.plans.catalogue import all_queries
 from doorstep.plans.sql import statement
+from doorstep.session import concurrently
 from tests.support import NO_COALESCING, assert_matches_sql, physical_plan, settings
 
 NAMES = sorted(f"{f.parent.name}/{f.stem}" for f in Path(plans.__file__).parent.glob("*/*.sql"))
@@ -14,24 +16,38 @@ AFTER_FEED = {"operations/refresh_documents", "operations/apply_order_feed"}
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
-def check(spark, data_dir, name):
-    result = all_queries()[Path(name).name](spark, data_dir)
-    assert_matches_sql(result, data_dir, statement(name, after_feed=name in AFTER_FEED))
-    return result
-
-
-@pytest.mark.parametrize("name", NAMES)
-def test_on_sample_exports(spark, sample_dir, name):
-    plan = physical_plan(check(spark, sample_dir, name))
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-
-
-@pytest.mark.parametrize("name", NAMES)
-def test_on_messy_exports(spark, messy_dir, name):
-    with settings(spark, NO_COALESCING):
-        check(spark, messy_dir, name)
-
-
 @pytest.mark.parametrize("name", NAMES)
-def test_on_empty_exports(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+def test_on_sample_messy_and_empty_exports(spark, sample_dir, messy_dir, empty_dir, name):
+    query, sql = all_queries()[Path(name).name], statement(name, after_feed=name in AFTER_FEED)
+
+    def check(data_dir):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, data_dir, sql)
+        plan = physical_plan(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+    concurrently(spark, [partial(check, folder) for folder in (sample_dir, messy_dir, empty_dir)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "documents/cleaned_lines",
+        "loading/load_order_items",
+        "logistics/daily_open_backlog",
+        "logistics/seller_customer_distance",
+        "logistics/seller_history_features",
+        "models/label_encode",
+    ],
+)
+def test_with_the_plans_that_large_data_gets(spark, messy_dir, name):
+    with settings(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = all_queries()[Path(name).name](spark, messy_dir)
+        assert_matches_sql(result, messy_dir, statement(name))
+
+
+def test_a_report_scans_only_the_exports_that_it_needs_and_each_once(spark, sample_dir):
+    plan = physical_plan(all_queries()["top_late_states"](spark, sample_dir))
+    assert plan.count("FileScan") == 5
+    assert "review_id" not in plan
+    assert "payment_value" not in plan

@@ -49,6 +49,7 @@ def test_merges_insert_replace_and_delete_with_null_as_a_key(spark, table):
         table.merge(literal_rows(spark, changes, SCHEMA), delete_when="value IS NULL")
     merged = [("a", 10), ("c", 4), (None, 30)]
     assert_same_rows(table.read(), merged)
+    assert_same_rows(StoredTable(spark, table.folder.path).read(), merged)
     assert_same_rows(spark.read.parquet(table.compact()), merged)
     assert_same_rows(before, ROWS)
 

@@ -1,5 +1,6 @@
 """Each stream reaches the batch answer despite repeats, disorder, restarts and crashes."""
 
+import os
 import random
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -69,7 +70,10 @@ def replay(spark, messy_dir, tmp_path):
             rows = pq.read_table(f"{messy_dir}/{name}.parquet")
             (tmp_path / name).mkdir(exist_ok=True)
             arrived = rows.take(list(range(wave, len(rows), 3)))
-            pq.write_table(arrived, tmp_path / name / f"{wave}.parquet")
+            file = tmp_path / name / f"{wave}.parquet"
+            pq.write_table(arrived, file)
+            # Each file looks a month older than the one before, as if it had been held up.
+            os.utime(file, (0, file.stat().st_mtime - wave * 30 * 86_400))
 
     def run(make_job, merges_per_batch=1):
         def restart():
