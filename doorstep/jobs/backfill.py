@@ -41,7 +41,7 @@ class MonthlyHistory:
     def read(self, first: str = "", last: str = UNKNOWN_MONTH) -> DataFrame:
         """The documents of the finished months from `first` to `last`; no other month is opened."""
         finished = self._finished_months().where(F.col("purchase_month").between(first, last))
-        folders = [month.folder for month in finished.collect()]
+        folders = [f"{self._writes.path}/{month.folder}" for month in finished.collect()]
         if not folders:
             return literal_rows(self.spark, [], DOCUMENT_SCHEMA)
         return self.spark.read.schema(DOCUMENT_SCHEMA).parquet(*folders)
@@ -85,12 +85,13 @@ class MonthlyHistory:
         return counts.join(self._finished_months().drop("folder"), "purchase_month")
 
     def _write(self, documents: DataFrame, months: tuple[str, ...]) -> str:
+        """Write the months to a new folder and return its name."""
         dated = documents.withColumn("purchase_month", purchase_month())
         # Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
         rows = dated.where(dated.purchase_month.isin(*months)).hint("rebalance", "purchase_month")
         with self._writes.publishing("months") as version:
             rows.write.parquet(version.path, partitionBy="purchase_month")
-        return version.path
+        return version.path.removeprefix(f"{self._writes.path}/")
 
     def _finished_months(self) -> DataFrame:
         if self.finished.exists():

@@ -22,10 +22,12 @@ def upsert_orders(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Merge each order's latest usable update into the stored orders, and quarantine the unusable.
 
     Returns the merged table with the `action` taken on each row. Only inserted and updated rows
-    are written.
+    are written. The table does not remember when a row last changed, so `updates` should reach back
+    as far as an update can be delayed; merging the same ones again changes nothing.
     """
     table = warehouse.table(ORDERS)
-    checked = materialize(find_faults(ORDERS, updates, warehouse.read))
+    customers = restrict(warehouse.read(CUSTOMERS), updates, "customer_id", updates.count())
+    checked = materialize(find_faults(ORDERS, updates, lambda _: customers))
     warehouse.quarantine("order_updates").replace(checked.where("reason IS NOT NULL"))
 
     incoming = materialize(latest_orders(checked.where("reason IS NULL")).select(*ORDERS.columns))

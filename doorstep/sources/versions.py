@@ -27,9 +27,10 @@ class VersionedFolder:
     """A folder of versions, such as `00000003-snapshot`, on any file system that Spark can use."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        # Spelled out in full, because a catalog would resolve a relative path somewhere else.
+        self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
 
     def published(self) -> Iterator[Version]:
         """The complete versions, newest first."""

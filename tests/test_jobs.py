@@ -1,5 +1,6 @@
 """The batch jobs: what they store, and what happens when they are stopped or repeated."""
 
+import os
 import shutil
 from collections import Counter
 from pathlib import Path
@@ -86,13 +87,14 @@ def test_resetting_twice_leaves_empty_tables_with_their_comments(spark, warehous
     load.reset(warehouse)
     assert not warehouse.documents.exists()
     for spec in TABLES:
-        folder = warehouse.table(spec).folder.path
+        folder = f"{warehouse.location}/tables/{spec.name}"
         rows = StoredTable(spark, folder).read()
         assert (rows.count(), rows.schema) == (0, spec.schema)
         assert Path(folder, "_COMMENT").read_text() == spec.comment
 
 
-def test_registered_tables_follow_the_warehouse(spark, warehouse):
+def test_registered_tables_follow_a_warehouse_given_by_relative_path(spark, warehouse):
+    warehouse = Warehouse(spark, os.path.relpath(warehouse.location))
     load.register_tables(warehouse, "shop")
     assert spark.catalog.getTable("shop.orders").description == ORDERS.comment
     assert spark.table("shop.orders").count() == warehouse.table(ORDERS).count() > 0
