@@ -130,6 +130,13 @@ def report(inputs: Inputs) -> None:
     _show(reports.run_reports(inputs.warehouse.documents, inputs.path("reports")))
 
 
+def analyze(inputs: Inputs) -> None:
+    """Explore the stored documents, then train and evaluate the forest on all ten features."""
+    forest = Forest(trees=inputs.options.trees)
+    output = inputs.path("late_model")
+    _show_test_report(training.train_late_model(inputs.warehouse.documents, output, forest))
+
+
 def train(inputs: Inputs) -> None:
     """Train, evaluate and save the purchase-time model on the stored documents."""
     scores = training.train_purchase_time_model(
@@ -137,7 +144,7 @@ def train(inputs: Inputs) -> None:
         inputs.path("purchase_time_model"),
         Forest(trees=inputs.options.trees),
     )
-    _show(classification_report(scores.where(scores.split == TEST)))
+    _show_test_report(scores)
 
 
 def score(inputs: Inputs) -> None:
@@ -202,12 +209,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="doorstep", description="Order and delivery analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
     parsers = {}
-    batch = (run, ingest, check, build, report, train, score, update, backfill, export, reset)
-    for command in (*batch, stream, query):
+    stages = (run, ingest, check, build, report, analyze)
+    for command in (*stages, train, score, update, backfill, export, reset, stream, query):
         about = inspect.getdoc(command)
         parsers[command] = commands.add_parser(command.__name__, parents=[shared], help=about)
         parsers[command].set_defaults(command=command)
-    for command in (run, train):
+    for command in (run, analyze, train):
         parsers[command].add_argument("--trees", type=int, default=Forest.trees)
     parsers[backfill].add_argument("--first", default="", metavar="YYYY-MM")
     parsers[backfill].add_argument("--last", default=UNKNOWN_MONTH, metavar="YYYY-MM")
@@ -233,5 +240,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
+def _show_test_report(scores: DataFrame) -> None:
+    _show(classification_report(scores.where(scores.split == TEST)))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(60, truncate=48)

@@ -1,8 +1,8 @@
 """Training, evaluating and applying the late-delivery models.
 
 Each training job writes under its `output` folder and returns its scores for all documents. With
-fewer than 50 documents, or a class missing from training, it raises `NotEnoughData` before it has
-written anything.
+fewer than 50 documents, or a class missing from training, it raises `NotEnoughData` and leaves any
+earlier model and scores in place.
 """
 
 from collections.abc import Callable, Sequence
@@ -47,15 +47,17 @@ ALL_METRICS = (*HEADLINE_METRICS, metrics.confusion_matrix, metrics.roc_curve)
 def train_late_model(collection: StoredTable, output: str, learner: Learner = FOREST) -> DataFrame:
     """Explore the stored documents, fit on all ten features, and evaluate in full."""
     documents = collection.read()
-    examples = prepare(flatten_features(documents))
-    _, model = concurrently(
-        collection.spark,
-        [
-            partial(publish_all, collection.spark, _named(EXPLORATION, documents), output),
-            partial(fit, learner, examples.train, examples.train_sizes, ALL_FEATURES),
-        ],
-    )
-    return _evaluate(model, examples, output, ALL_METRICS)
+
+    def explore() -> None:
+        publish_all(collection.spark, _named(EXPLORATION, documents), output)
+
+    def learn() -> DataFrame:
+        examples = prepare(flatten_features(documents))
+        model = fit(learner, examples.train, examples.train_sizes, ALL_FEATURES)
+        return _evaluate(model, examples, output, ALL_METRICS)
+
+    _, scores = concurrently(collection.spark, [explore, learn])
+    return scores
 
 
 def train_purchase_time_model(

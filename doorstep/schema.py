@@ -24,7 +24,7 @@ LINE_NO = "line_no"
 """A raw record's position in its export. The "first" of several records has the lowest."""
 
 UNPARSED = "unparsed"
-"""Optional raw column: JSON holding the record's values that are not of their declared type."""
+"""Optional raw column: JSON holding whatever of a record could not be read as declared."""
 
 
 @dataclass(frozen=True)

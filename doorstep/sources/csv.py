@@ -14,6 +14,7 @@ from doorstep.session import materialize
 
 DEFAULT_PATTERN = "{name}.csv"
 
+_RAGGED = "_ragged_record"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -44,8 +45,9 @@ def csv_scan(
     """Read the columns of `schema` by header name, ignoring any others.
 
     Spellings of "no value" become null. So does a value that is not of its column's type, but the
-    extra column `unparsed` keeps its text. If `schema` wants a `line_no` that the files lack,
-    records are numbered in the order of the files' names and their place in the file.
+    extra column `unparsed` keeps its text, as it does for a record with too few or too many fields.
+    If `schema` wants a `line_no` that the files lack, records are numbered in the order of the
+    files' names and their place in the file.
 
     A file whose fields may hold line breaks cannot be split, so each is read by one task: export
     large tables as many files, or pass `multiline=False` if no field holds a line break.
@@ -54,16 +56,15 @@ def csv_scan(
     headers = spark.read.options(**options).csv(path).columns
     if missing := [name for name in schema.names if name not in headers and name != LINE_NO]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
-    as_text = StructType([StructField(name, StringType()) for name in headers])
-    texts = spark.read.options(**options).schema(as_text).csv(path)
+    texts = (
+        # Spark counts a record's fields only if it parses all of them.
+        spark.read.options(**options, columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
+        .schema(StructType([StructField(name, StringType()) for name in (*headers, _RAGGED)]))
+        .csv(path)
+    )
     if LINE_NO in schema.names and LINE_NO not in headers:
         texts = _number_records(texts)
-    texts = texts.select(*(null_if_missing(F.col(name)).alias(name) for name in schema.names))
-
-    values = {field.name: _parse(F.col(field.name), field.dataType) for field in schema}
-    leftovers = [F.when(value.isNull(), F.col(name)).alias(name) for name, value in values.items()]
-    unparsed = F.when(F.coalesce(*leftovers).isNotNull(), F.to_json(F.struct(*leftovers)))
-    return texts.withColumns({**values, UNPARSED: unparsed})
+    return _typed(texts, schema)
 
 
 def csv_sink(rows: DataFrame, path: str) -> None:
@@ -71,6 +72,22 @@ def csv_sink(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
+def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
+    values = {field.name: _parse(F.col(field.name), field.dataType) for field in schema}
+    leftovers = [
+        F.when(values[field.name].isNull(), F.col(field.name)).alias(field.name)
+        for field in schema
+        if not isinstance(field.dataType, StringType)
+    ]
+    leftovers.append(F.col(_RAGGED).alias("record"))
+    unparsed = F.when(F.coalesce(*leftovers).isNotNull(), F.to_json(F.struct(*leftovers)))
+    return (
+        texts.withColumns({name: null_if_missing(F.col(name)) for name in schema.names})
+        .withColumns({**values, UNPARSED: unparsed})
+        .select(*schema.names, UNPARSED)
+    )
+
+
 def _parse(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         # Tools that keep gaps in a column as floats export whole numbers as "40.0".

@@ -42,6 +42,7 @@ def test_a_day_of_operations(spark, doorstep, sample_dir, tmp_path):
     feed.mkdir()
     shutil.copy(f"{sample_dir}/order_updates.parquet", feed)
     commands = {
+        ("analyze", "--trees", "1"): "macro avg",
         ("train", "--trees", "2"): "weighted avg",
         ("score",): "shipped",
         ("stream", "scores", "--updates", str(feed)): "probability",

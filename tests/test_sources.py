@@ -54,6 +54,14 @@ def test_csv_values_of_the_wrong_type_keep_their_text(spark, tmp_path):
     assert_same_rows(scan(spark, tmp_path, "n int, price decimal(12,2)"), expected)
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_csv_records_with_too_few_or_too_many_fields_are_marked(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text("a,b,unused\n1,2,3\n4,5\n6,7,8,9\n")
+    rows = scan(spark, tmp_path, "a int, b int", multiline=multiline).collect()
+    marked = {row.a: row.unparsed and json.loads(row.unparsed)["record"].strip() for row in rows}
+    assert marked == {1: None, 4: "4,5", 6: "6,7,8,9"}
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_unnumbered_records_are_numbered_in_file_order(spark, tmp_path, multiline):
     files = {"a": range(1, 40), "b": range(40, 3_000), "c": range(3_000, 3_100)}
