@@ -67,7 +67,8 @@ class Inputs:
 
     @cached_property
     def exports(self) -> TableSource:
-        return csv_exports(self.spark, self.option("csv"), self.options.pattern)
+        multiline = not self.options.no_line_breaks
+        return csv_exports(self.spark, self.option("csv"), self.options.pattern, multiline)
 
     @property
     def sales(self) -> Sales:
@@ -200,6 +201,9 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--warehouse", help="where tables, documents, reports and models are kept")
     shared.add_argument("--csv", help="the folder of CSV exports")
     shared.add_argument("--pattern", default=DEFAULT_PATTERN, help="an export's file name or glob")
+    shared.add_argument(
+        "--no-line-breaks", action="store_true", help="no CSV field has one, so files can be split"
+    )
     shared.add_argument("--updates", help="the folder in which order updates land as Parquet")
     shared.add_argument("--reviews", help="the folder in which raw reviews land as Parquet")
     shared.add_argument("--output", help="where to publish an export or a query's result")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.etl.sales import Sales
-from doorstep.operators.joins import lookup
+from doorstep.operators.joins import fk_filter, lookup
 from doorstep.operators.ordering import running_totals
 from doorstep.schema import LINE_NO
 
@@ -20,7 +20,7 @@ class _Members(NamedTuple):
     order_by: str
     fields: tuple[str, ...]
 
-    def collect(self, *keys: str) -> DataFrame:
+    def as_lists(self, *keys: str) -> DataFrame:
         entry = F.struct(self.order_by, F.struct(*self.fields).alias("member"))
         in_order = F.sort_array(F.collect_list(entry))["member"]
         return self.rows.groupBy(*keys).agg(in_order.alias(self.name))
@@ -35,7 +35,9 @@ def full_order_documents(sales: Sales) -> DataFrame:
     lists = _lists(sales)
     documents = _headers(sales)
     for members in lists:
-        documents = documents.join(members.collect("order_id"), "order_id", "left")
+        # Otherwise a placeholder id that names no order could still be gathered into a huge list.
+        wanted = members._replace(rows=fk_filter(members.rows, sales.orders, "order_id"))
+        documents = documents.join(wanted.as_lists("order_id"), "order_id", "left")
     return _with_empty_lists(documents, lists)
 
 
@@ -47,10 +49,10 @@ def paged_order_documents(sales: Sales, page_size: int = 100) -> DataFrame:
     """
 
     def paged(members: _Members) -> DataFrame:
-        narrow = members.rows.select("order_id", *{members.order_by, *members.fields})
+        narrow = members.rows.select("order_id", *sorted({members.order_by, *members.fields}))
         ranked = running_totals(narrow, [members.order_by], {"rank": F.lit(1)}, ["order_id"])
         rows = ranked.withColumn("page", F.expr(f"(rank - 1) div {page_size:d}"))
-        return members._replace(rows=rows).collect("order_id", "page")
+        return members._replace(rows=rows).as_lists("order_id", "page")
 
     lists = _lists(sales)
     pages = reduce(lambda a, b: a.join(b, ["order_id", "page"], "full"), map(paged, lists))
