@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm import corpus
+from doorstep.llm.words import WORD_CHARACTER
 from doorstep.operators.joins import lookup
 from doorstep.session import materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = f"{WORD_CHARACTER}+"
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,25 @@
 """Each corpus operator applied to a folder of Parquet tables, with results that are easy to audit."""
 
+import os
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.llm import corpus, decontamination, pii, sharding
+from doorstep.llm import corpus, decontamination, packing, pii, quality, sharding, toxicity
+from doorstep.llm.embedding_dedup import embedding_components
+from doorstep.llm.examples import in_fold
+from doorstep.llm.line_dedup import dedup_lines
+from doorstep.llm.near_dedup import duplicate_classes
+from doorstep.llm.tokenization import tokenize
+
+DECISION_THRESHOLD = 0.3
+"""The score from which a document is predicted to have label 1."""
+
+QUALITY_TEST_FOLD, TOXICITY_TEST_FOLD = (0, 5), (2, 4)
+"""The fold, and the number of folds, whose labels a classifier is not shown."""
+
+TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 
 _BASE_PII_KINDS = ("email", "ip", "card", "phone")
 
@@ -77,3 +91,59 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         F.col("spans.score").alias("scores"),
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that an earlier line repeats or nearly repeats."""
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    return duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to near copies with the same label, and its component."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that never saw the labels of the held-out fold."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(*QUALITY_TEST_FOLD)
+    model = quality.fit_quality(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return quality.score_quality(documents, model).select(*_predictions(held_out))
+
+
+def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model learned from the folder's labels of these documents, without the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_TEST_FOLD))
+    return toxicity.fit_toxicity(documents, labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and the labelled examples that it most resembles."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(documents, toxicity_model(spark, documents, data_dir))
+    return scored.select(*_predictions(in_fold(*TOXICITY_TEST_FOLD)), "evidence")
+
+
+def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of the documents goes, with a checksum in place of its ids.
+
+    The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = packing.cut_pieces(tokenize(documents, path, END_ID))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of sequences of 2,048 tokens."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def _predictions(held_out: Column) -> list[Column | str]:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
+    return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
