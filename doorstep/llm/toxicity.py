@@ -2,10 +2,11 @@
 
 A few words make a long text toxic, so over all words its neighbours would merely share its topic.
 The vocabulary is therefore learned: words and word stems that occur in toxic examples far more
-often than chance allows. Over that vocabulary the nearest examples are exact, found through a
-broadcast block-max index. Closer examples get larger votes, a logistic curve fitted on the
-examples' leave-one-out votes turns the result into a probability, and the nearest examples are
-returned as evidence. No document is shuffled.
+often than chance allows. One more column pools all terms, so a stray word in a long text lies far
+from a tirade. The nearest examples in this space are exact, found through a broadcast block-max
+index. Closer examples get larger votes, a logistic curve fitted on the examples' leave-one-out
+votes turns the result into a probability, and the nearest examples are returned as evidence. No
+document is shuffled.
 
 A text without any term of the vocabulary, such as a null or empty one, has no neighbours and gets
 the rate at which such examples are toxic. Without examples every score is 0. Ties between examples
@@ -34,6 +35,9 @@ STEM_BYTES = (3, 5)
 EVIDENCE = 3
 """Neighbours that are reported with each score."""
 
+POOLED_IDF = 0.22
+"""The weight of the column that pools all of a text's terms, chosen by cross-validation."""
+
 _NOMINEES = 5
 _CANDIDATES_PER_TERM = 25
 _QUERIES_PER_SEARCH = 256
@@ -55,7 +59,7 @@ class ToxicityModel:
 
     def embed(self, texts: list[str]) -> SparseRows:
         """TF-IDF vectors of length 1."""
-        return _tf_idf(_count_terms(texts, self.vocabulary), self.idf)
+        return _tf_idf(_pooled_counts(texts, self.vocabulary), self.idf)
 
     def votes(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """The toxic share of the neighbours' weight, with one clean vote to damp distant ones."""
@@ -85,23 +89,23 @@ def fit_toxicity(
     vocabulary = _learn_vocabulary(examples, max_terms)
 
     def counted(texts: list[str]) -> pa.Array:
-        lengths, *cells = _count_terms(texts, vocabulary)
+        lengths, *cells = _pooled_counts(texts, vocabulary)
         return _lists(lengths, pa.StructArray.from_arrays(cells, ["term", "count"]))
 
     terms = map_texts(examples.sparkSession, counted, "array<struct<term: bigint, count: bigint>>")
     table = examples.select(F.col("doc_id").cast("long"), "label", terms.alias("terms")).toArrow()
     doc_ids, known, terms = (column.combine_chunks() for column in table.sort_by("doc_id").columns)
     counts = SparseRows(*map(np.int64, (terms.value_lengths(), *terms.flatten().flatten())))
-    holders = np.bincount(counts.columns, minlength=len(vocabulary))
-    idf = 1 + np.log((1 + len(table)) / (1 + holders))
+    holders = np.bincount(counts.columns, minlength=len(vocabulary) + 1)[:-1]
+    idf = np.append(1 + np.log((1 + len(table)) / (1 + holders)), POOLED_IDF)
     vectors, known = _tf_idf(counts, idf), known.to_numpy()
 
     # Rows with the same heaviest term lie together, which makes the blocks' bounds tight.
-    row = owners(vectors.lengths)
-    heaviest = np.lexsort((-vectors.values, row))[run_heads(row)]
+    row, is_pooled = owners(vectors.lengths), vectors.columns == len(vocabulary)
+    heaviest = np.lexsort((-vectors.values, is_pooled, row))[run_heads(row)]
     indexed = row[heaviest[np.argsort(vectors.columns[heaviest], kind="stable")]]
     vectors = vectors.take(indexed)
-    index = BlockMaxIndex(vectors, len(vocabulary))
+    index = BlockMaxIndex(vectors, len(idf))
     model = ToxicityModel(
         vocabulary, idf, index, doc_ids.to_numpy()[indexed], known[indexed], neighbours
     )
@@ -141,8 +145,8 @@ def _terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
-def _count_terms(texts: list[str], vocabulary: np.ndarray) -> SparseRows:
-    """How often each text holds each of the sorted term hashes."""
+def _count_terms(texts: list[str], vocabulary: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """How often each text holds each of the sorted term hashes, and how many terms in all."""
     text, terms = _terms(texts)
     # A table of the hashes' leading bits turns most words away before the slower search.
     possible = np.zeros(1 << 18, bool)
@@ -152,11 +156,20 @@ def _count_terms(texts: list[str], vocabulary: np.ndarray) -> SparseRows:
     width = max(len(vocabulary), 1)
     cells = (text[likely] * width + columns)[vocabulary[columns] == terms[likely]]
     cells, counts = np.unique(cells, return_counts=True)
-    return SparseRows(np.bincount(cells // width, minlength=len(texts)), cells % width, counts)
+    known = SparseRows(np.bincount(cells // width, minlength=len(texts)), cells % width, counts)
+    return known, np.bincount(text, minlength=len(texts))
+
+
+def _pooled_counts(texts: list[str], vocabulary: np.ndarray) -> SparseRows:
+    """The counts of the vocabulary and, for texts with any, of all terms in one more column."""
+    (lengths, columns, counts), totals = _count_terms(texts, vocabulary)
+    ends = np.cumsum(lengths)[lengths > 0]
+    pooled = np.insert(columns, ends, len(vocabulary)), np.insert(counts, ends, totals[lengths > 0])
+    return SparseRows(lengths + (lengths > 0), *pooled)
 
 
 def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    row, weights = owners(counts.lengths), (1 + np.log(counts.values)) * idf[counts.columns]
+    row, weights = owners(counts.lengths), np.sqrt(counts.values) * idf[counts.columns]
     return counts._replace(values=weights / np.sqrt(np.bincount(row, weights**2))[row])
 
 
@@ -171,7 +184,7 @@ def _learn_vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
     terms, purity = terms[order], significant["purity"].to_numpy()[order]
 
     def nominate(texts: list[str]) -> pa.Array:
-        lengths, columns, _ = _count_terms(texts, terms)
+        (lengths, columns, _), _ = _count_terms(texts, terms)
         best_first = columns[np.lexsort((-purity[columns], owners(lengths)))]
         nominees = terms[best_first[ranges(0, lengths) < _NOMINEES]].view(np.int64)
         return _lists(np.minimum(lengths, _NOMINEES), pa.array(nominees))
