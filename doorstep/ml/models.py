@@ -29,11 +29,13 @@ from doorstep.sources.versions import VersionedFolder
 
 TreeEnsemble = RandomForestClassificationModel | GBTClassificationModel
 
+ROWS_PER_TASK = 250_000
+
 _COLUMNS = {"featuresCol": "features", "labelCol": "late", "weightCol": "weight"}
 
 
 class Learner(Protocol):
-    def estimators(self, feature_count: int) -> list[Estimator]:
+    def estimators(self, feature_count: int, row_count: int) -> list[Estimator]:
         """Estimators whose models, averaged, make up the classifier."""
 
 
@@ -41,8 +43,11 @@ class Learner(Protocol):
 class Forest:
     """A random forest.
 
-    MLlib grows all trees a level at a time and the cluster waits between levels. The trees are
-    independent, so they are grown as several concurrent `parts`, which fill each other's pauses.
+    MLlib grows all trees a level at a time, and on little data the cluster mostly waits between
+    levels. There the independent trees are grown as several concurrent `parts`, which fill each
+    other's pauses. More data is fitted in one part, which scans and caches it only once.
+
+    `bins` exceeds the number of categories, so that a split can fall between any two codes.
     """
 
     trees: int = 200
@@ -50,13 +55,16 @@ class Forest:
     min_leaf: int = 5
     seed: int = SEED
     parts: int = 8
+    bins: int = 128
 
-    def estimators(self, feature_count: int) -> list[Estimator]:
+    def estimators(self, feature_count: int, row_count: int) -> list[Estimator]:
         seeds = random.Random(self.seed)
+        parts = min(self.parts, self.trees) if row_count <= ROWS_PER_TASK else 1
         return [
             RandomForestClassifier(
                 **_COLUMNS,
-                numTrees=len(range(part, self.trees, self.parts)),
+                numTrees=len(range(part, self.trees, parts)),
+                maxBins=self.bins,
                 maxDepth=self.depth,
                 minInstancesPerNode=self.min_leaf,
                 featureSubsetStrategy=str(math.isqrt(feature_count)),
@@ -64,7 +72,7 @@ class Forest:
                 cacheNodeIds=True,
                 checkpointInterval=-1,
             )
-            for part in range(min(self.parts, self.trees))
+            for part in range(parts)
         ]
 
 
@@ -78,7 +86,7 @@ class Boosting:
     min_leaf: int = 5
     seed: int = SEED
 
-    def estimators(self, feature_count: int) -> list[Estimator]:
+    def estimators(self, feature_count: int, row_count: int) -> list[Estimator]:
         return [
             GBTClassifier(
                 **_COLUMNS,
@@ -178,10 +186,11 @@ def fit(
         .sortWithinPartitions("order_id")
         .select("features", "late", weight.alias("weight"))
     )
-    fits = (partial(estimator.fit, rows) for estimator in learner.estimators(len(features)))
+    estimators = learner.estimators(len(features), sizes.total)
+    fits = (partial(estimator.fit, rows) for estimator in estimators)
     return LateModel(tuple(features), tuple(concurrently(train.sparkSession, fits)))
 
 
 def _training_partitions(rows: int) -> int:
     """Each task sends a histogram per tree node however few rows it has, so tasks are large."""
-    return max(math.ceil(rows / 250_000), min(math.ceil(rows / 15_000), 8))
+    return max(math.ceil(rows / ROWS_PER_TASK), min(math.ceil(rows / 15_000), 8))
