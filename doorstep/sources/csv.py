@@ -11,10 +11,10 @@ from doorstep.operators.joins import lookup
 from doorstep.operators.ordering import running_totals
 from doorstep.schema import LINE_NO, UNPARSED, TableSource, TableSpec
 from doorstep.session import materialize
+from doorstep.sources.csv_records import FIRST_LINE, RAGGED, read_records, survey_pieces
 
 DEFAULT_PATTERN = "{name}.csv"
 
-_RAGGED = "_ragged_record"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -23,9 +23,7 @@ _DIALECT = {
 }
 
 
-def csv_exports(
-    spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN, multiline: bool = True
-) -> TableSource:
+def csv_exports(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> TableSource:
     """The exports in `folder`, opened on request.
 
     `pattern` turns a table's name, such as `order_items`, into a file, a folder or a glob.
@@ -34,14 +32,12 @@ def csv_exports(
     @cache
     def read(spec: TableSpec) -> DataFrame:
         path = f"{folder}/{pattern.format(name=spec.name)}"
-        return csv_scan(spark, path, spec.raw_schema, multiline)
+        return csv_scan(spark, path, spec.raw_schema)
 
     return read
 
 
-def csv_scan(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
-) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of `schema` by header name, ignoring any others.
 
     Spellings of "no value" become null. So does a value that is not of its column's type, but the
@@ -49,22 +45,28 @@ def csv_scan(
     If `schema` wants a `line_no` that the files lack, records are numbered in the order of the
     files' names and their place in the file.
 
-    A file whose fields may hold line breaks cannot be split, so each is read by one task: export
-    large tables as many files, or pass `multiline=False` if no field holds a line break.
+    Every file is split over tasks. A first pass finds out whether any quoted field holds a line
+    break; if none does, Spark's own reader does the rest.
     """
-    options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False}
+    options = {**_DIALECT, "enforceSchema": False}
     headers = spark.read.options(**options).csv(path).columns
-    if missing := [name for name in schema.names if name not in headers and name != LINE_NO]:
+    wanted = [name for name in schema.names if name in headers or name != LINE_NO]
+    if missing := [name for name in wanted if name not in headers]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
+    needs_numbers = wanted != schema.names
+    pieces = survey_pieces(spark, path)
+    if any(piece.has_breaks for piece in pieces):
+        texts = read_records(spark, path, pieces, headers, wanted)
+        if needs_numbers:
+            texts = texts.withColumn(LINE_NO, F.col(FIRST_LINE).cast("string"))
+        return _typed(texts, schema)
     texts = (
         # Spark counts a record's fields only if it parses all of them.
-        spark.read.options(**options, columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
-        .schema(StructType([StructField(name, StringType()) for name in (*headers, _RAGGED)]))
+        spark.read.options(**options, columnNameOfCorruptRecord=RAGGED, columnPruning=False)
+        .schema(StructType([StructField(name, StringType()) for name in (*headers, RAGGED)]))
         .csv(path)
     )
-    if LINE_NO in schema.names and LINE_NO not in headers:
-        texts = _number_records(texts)
-    return _typed(texts, schema)
+    return _typed(_number_records(texts) if needs_numbers else texts, schema)
 
 
 def csv_sink(rows: DataFrame, path: str) -> None:
@@ -79,7 +81,7 @@ def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
         for field in schema
         if not isinstance(field.dataType, StringType)
     ]
-    leftovers.append(F.col(_RAGGED).alias("record"))
+    leftovers.append(F.col(RAGGED).alias("record"))
     unparsed = F.when(F.coalesce(*leftovers).isNotNull(), F.to_json(F.struct(*leftovers)))
     return (
         texts.withColumns({name: null_if_missing(F.col(name)) for name in schema.names})
