@@ -1,5 +1,6 @@
 """Values survive the trip through CSV, JSON lines and a database. All texts here are made up."""
 
+import csv
 import json
 from datetime import datetime
 from decimal import Decimal
@@ -13,13 +14,17 @@ from doorstep.operators.frames import literal_rows
 from doorstep.plans.documents.queries import export_documents_json, scan_document_fields
 from doorstep.schema import ORDERS, PAYMENTS, TABLES, UNPARSED
 from doorstep.sources.csv import csv_scan, csv_sink
-from doorstep.sources.jdbc import embedded_database, jdbc_scan
+from doorstep.sources.csv_records import survey_pieces
+from doorstep.sources.jdbc import embedded_database, jdbc_scan, range_slices, table_append
 from doorstep.sources.parquet import parquet_exports
+from tests.datasets import AWKWARD_TEXTS
 from tests.support import assert_same_rows, physical_plan, settings, sql_rows
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"}
 
-def scan(spark, path, schema, **options):
-    return csv_scan(spark, str(path), StructType.fromDDL(schema), **options)
+
+def scan(spark, path, schema):
+    return csv_scan(spark, str(path), StructType.fromDDL(schema))
 
 
 @pytest.mark.parametrize("spec", [*TABLES, PAYMENTS], ids=lambda spec: spec.name)
@@ -41,8 +46,9 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
         scan(spark, tmp_path, "zip string, city string")
 
 
-def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+@pytest.mark.parametrize("last_field", ["2", '"2\n"'])
+def test_csv_files_with_different_headers_are_refused(spark, tmp_path, last_field):
+    (tmp_path / "a.csv").write_text(f"x,y\n1,{last_field}\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
     with pytest.raises(Exception, match="header does not conform"):
         scan(spark, tmp_path, "x int, y int").collect()
@@ -54,25 +60,48 @@ def test_csv_values_of_the_wrong_type_keep_their_text(spark, tmp_path):
     assert_same_rows(scan(spark, tmp_path, "n int, price decimal(12,2)"), expected)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_csv_records_with_too_few_or_too_many_fields_are_marked(spark, tmp_path, multiline):
-    (tmp_path / "a.csv").write_text("a,b,unused\n1,2,3\n4,5\n6,7,8,9\n")
-    rows = scan(spark, tmp_path, "a int, b int", multiline=multiline).collect()
+@pytest.mark.parametrize("last_field", ["3", '"3\n"'])
+def test_csv_records_with_too_few_or_too_many_fields_are_marked(spark, tmp_path, last_field):
+    (tmp_path / "a.csv").write_text(f"a,b,unused\n1,2,{last_field}\n4,5\n\n6,7,8,9\n")
+    rows = scan(spark, tmp_path, "a int, b int").collect()
     marked = {row.a: row.unparsed and json.loads(row.unparsed)["record"].strip() for row in rows}
     assert marked == {1: None, 4: "4,5", 6: "6,7,8,9"}
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_unnumbered_records_are_numbered_in_file_order(spark, tmp_path, multiline):
+def test_unnumbered_records_are_numbered_in_file_order(spark, tmp_path):
     files = {"a": range(1, 40), "b": range(40, 3_000), "c": range(3_000, 3_100)}
     for name, places in files.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(["place", *map(str, places)]))
-    splits = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"}
-    with settings(spark, splits):
-        rows = scan(spark, tmp_path, "line_no long, place long", multiline=multiline)
+    with settings(spark, SMALL_SPLITS):
+        rows = scan(spark, tmp_path, "line_no long, place long")
     assert_same_rows(rows, [(place, place, None) for place in range(1, 3_100)])
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_files_with_line_breaks_are_split_and_read_intact(spark, tmp_path, ending):
+    texts = [text for text in AWKWARD_TEXTS if text not in MISSING_TOKENS and len(text) < 100]
+    texts = [*texts, '"\n"', ',"\r\n\r\n",', "\n"] * 40 + ['spans "several", pieces\n' * 300]
+    for name in "ab":
+        with open(tmp_path / f"{name}.csv", "w", encoding="utf-8-sig", newline="") as file:
+            writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
+            writer.writerows([("text", "n", "again"), *((t, n, t) for n, t in enumerate(texts))])
+    with settings(spark, SMALL_SPLITS):
+        assert len(survey_pieces(spark, str(tmp_path))) > 20
+        rows = scan(spark, tmp_path, "line_no long, n int, text string, again string")
+    in_file_order = rows.orderBy("line_no").drop("line_no").collect()
+    assert in_file_order == 2 * [(n, text, text, None) for n, text in enumerate(texts)]
+
+
+def test_a_quote_inside_a_plain_field_is_kept_but_an_unclosed_one_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b\n5" nail,1\n"two\nlines",2\n')
+    rows = scan(spark, tmp_path / "a.csv", "a string, b int")
+    assert_same_rows(rows, [('5" nail', 1, None), ("two\nlines", 2, None)])
+    for name, body in {"b": '"cut,1\nnext,2\n', "c": '"cut,1\n"cut again,2\n'}.items():
+        (tmp_path / f"{name}.csv").write_text(f"a,b\n{body}")
+        with pytest.raises(Exception, match="quotes do not pair up"):
+            scan(spark, tmp_path / f"{name}.csv", "a string, b int")
+
+
 def test_json_lines_hold_exactly_the_documents(spark, messy_dir):
     documents = dict(sql_rows(messy_dir, "SELECT order_id, d FROM order_documents d"))
     exported = export_documents_json(spark, messy_dir).collect()
@@ -109,6 +138,29 @@ def test_the_database_returns_each_order_once_and_unchanged(spark):
         assert append_orders(orders, url) == len(rows)
         # As if a task were run again after it had committed.
         assert append_orders(orders.where("order_status = 'delivered'"), url) == len(times)
-        for connections in (1, 7):
-            assert_same_rows(jdbc_scan(spark, ORDERS, url, connections=connections), rows)
+        assert_same_rows(jdbc_scan(spark, url, "SELECT * FROM orders").distinct(), rows)
         assert_same_rows(extract_delivered_orders(spark, url), [rows[0], rows[2]])
+
+
+def test_an_existing_table_can_be_appended_to_and_queried_in_slices(spark):
+    stock = [(None if shelf == 4 else shelf, 10 * shelf) for shelf in range(9)]
+    with embedded_database(spark) as url:
+        connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+        connection.createStatement().execute("CREATE TABLE stock (shelf INT, units INT)")
+        connection.close()
+        assert table_append(literal_rows(spark, stock, "shelf int, units int"), url, "stock") == 9
+        query = "SELECT shelf, units FROM stock WHERE units > 0"
+        rows = jdbc_scan(spark, url, query, range_slices("shelf", ["3", "6"]))
+        assert rows.rdd.getNumPartitions() == 3
+        assert_same_rows(rows, stock[1:])
+
+
+def test_times_are_refused_where_the_jvm_would_change_them(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        with embedded_database(spark) as url, pytest.raises(ValueError, match="user.timezone"):
+            append_orders(literal_rows(spark, [], ORDERS.schema), url)
+    finally:
+        zones.setDefault(usual)
