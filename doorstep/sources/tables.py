@@ -9,19 +9,25 @@ from pyspark.sql.types import StructType
 
 from doorstep.operators.dedup import group_last
 from doorstep.operators.frames import literal_rows
+from doorstep.operators.joins import restrict
 from doorstep.session import concurrently, scratch_folder
 from doorstep.sources.versions import Version, VersionedFolder
 
 COMPACT_AFTER = 64
 """Merges that may pile up before they are folded into a new snapshot."""
 
+RETENTION_SETTING, RETENTION_SECONDS = "spark.doorstep.retentionSeconds", "900"
+"""How long a replaced version stays for readers that are still at work on it."""
+
 _SNAPSHOT, _CHANGES, _DROPPED = "snapshot", "changes", "dropped"
 
 
 class StoredTable:
     """A table's rows are its newest snapshot with the merges written since then applied by key.
 
-    A merge writes only the changed rows, so its cost follows the change and not the table.
+    A merge writes only the changed rows, so its cost follows the change and not the table. Each
+    write also removes the versions that this process wrote and has since replaced, once the
+    retention period is over, so a job that runs for months keeps a bounded history.
     """
 
     def __init__(
@@ -45,29 +51,24 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        *merges, snapshot = self._require_live()
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        rows = reader.parquet(snapshot.path)
-        if not merges:
-            return rows
-        folders = [merge.path for merge in merges]
-        key = self.key or self.spark.read.parquet(folders[0]).schema["_version"].metadata["key"]
-        schema = StructType([*rows.schema]).add("_version", "integer").add("_deleted", "boolean")
-        changes = self.spark.read.schema(schema).parquet(*folders)
-        # In a struct, a null key matches like any other.
-        changed_keys = changes.select(F.struct(*key).alias("_key")).distinct()
-        untouched = rows.join(changed_keys, F.struct(*key) == F.col("_key"), "left_anti")
-        newest = group_last(changes, key, ["_version"]).where("NOT _deleted")
-        return untouched.unionByName(newest.select(*rows.columns))
+        return self._read(lambda rows: rows)
+
+    def matching(self, changes: DataFrame, change_count: int) -> DataFrame:
+        """The rows whose first key column occurs among at most `change_count` changes.
+
+        Files are cut down as they are scanned, so only these rows are ever shuffled.
+        """
+        return self._read(lambda rows: self._narrow(rows, changes, change_count))
 
     def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
         """Make `rows` the table's contents. `audit` sees them as written and may raise to veto."""
         if self.schema:
             rows = rows.to(self.schema)
         with self.folder.publishing(_SNAPSHOT) as version:
-            rows.write.parquet(version.path)
+            self._write_snapshot(rows, version.path)
             if audit:
                 audit(self.spark.read.schema(rows.schema).parquet(version.path))
+        self._after_write()
 
     def merge(self, changes: DataFrame, delete_when: str = "false") -> None:
         """Insert or replace by key, or delete the key where the SQL condition holds.
@@ -77,12 +78,17 @@ class StoredTable:
         if not (self.key and self.schema):
             raise ValueError(f"Merging into {self.folder.path} needs the table's schema and key.")
         self.create_if_absent()
+        deleted = F.expr(f"({delete_when}) IS TRUE")
+        values = (
+            (F.col(f.name) if f.name in self.key else F.when(~deleted, F.col(f.name)))
+            .cast(f.dataType)
+            .alias(f.name)
+            for f in self.schema
+        )
         with self.folder.publishing(_CHANGES) as version:
-            changes.select(
-                *(F.col(field.name).cast(field.dataType) for field in self.schema),
-                F.lit(version.number).alias("_version", metadata={"key": self.key}),
-                F.expr(f"({delete_when}) IS TRUE AS _deleted"),
-            ).write.parquet(version.path)
+            number = F.lit(version.number).alias("_version", metadata={"key": self.key})
+            changes.select(*values, number, deleted.alias("_deleted")).write.parquet(version.path)
+        self._after_write()
         if len(self._live()) > COMPACT_AFTER:
             self.compact()
 
@@ -105,11 +111,43 @@ class StoredTable:
         if self.exists():
             with self.folder.publishing(_DROPPED):
                 pass
+            self._after_write()
+
+    def superseded(self, for_seconds: float = 0) -> list[str]:
+        """Folders that no reader has newly opened for so long, for a retention policy to remove."""
+        bases = (version for version in self.folder.published() if version.kind != _CHANGES)
+        base = next((version for version in bases if self.folder.age(version) >= for_seconds), None)
+        return [v.path for v in self.folder.started() if v.number < base.number] if base else []
+
+    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        *merges, snapshot = self._require_live()
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        rows = narrow(reader.parquet(snapshot.path))
+        if self.schema:
+            rows = rows.select(*self.schema.names)
+        if not merges:
+            return rows
+        folders = [merge.path for merge in merges]
+        key = self.key or self.spark.read.parquet(folders[0]).schema["_version"].metadata["key"]
+        schema = StructType([*rows.schema]).add("_version", "integer").add("_deleted", "boolean")
+        changes = narrow(self.spark.read.schema(schema).parquet(*folders))
+        # In a struct, a null key matches like any other.
+        changed_keys = changes.select(F.struct(*key).alias("_key")).distinct()
+        untouched = rows.join(changed_keys, F.struct(*key) == F.col("_key"), "left_anti")
+        newest = group_last(changes, key, ["_version"]).where("NOT _deleted")
+        return untouched.unionByName(newest.select(*rows.columns))
+
+    def _narrow(self, rows: DataFrame, changes: DataFrame, change_count: int) -> DataFrame:
+        sought = F.struct(self.key[0]).alias("_sought")
+        found = restrict(rows.select("*", sought), changes.select(sought), "_sought", change_count)
+        return found.select(*rows.columns)
+
+    def _write_snapshot(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
 
-    def superseded(self) -> list[str]:
-        """Folders that no new reader will open, for a retention policy to remove."""
-        base = next((v for v in self.folder.published() if v.kind != _CHANGES), None)
-        return [v.path for v in self.folder.started() if base and v.number < base.number]
+    def _after_write(self) -> None:
+        retention = float(self.spark.conf.get(RETENTION_SETTING, RETENTION_SECONDS))
+        self.folder.remove_own(self.superseded(for_seconds=retention))
 
     def _live(self) -> list[Version]:
         """The merges in force, newest first, followed by the snapshot under them."""

@@ -2,12 +2,13 @@
 
 Overwriting a folder in place destroys the old data before the new data exists. Here each write
 gets a new folder and counts once its marker file is there, so a stopped job leaves the previous
-output intact and a job may read the output that it is replacing. Nothing is ever deleted. Each
-path must have one writer at a time.
+output intact and a job may read the output that it is replacing. A process removes only versions
+that it wrote itself. Each path must have one writer at a time.
 """
 
 import re
-from collections.abc import Iterator
+import time
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ from pyspark.sql import SparkSession
 _MARKER = "_PUBLISHED"
 _FOLDER_NAME = re.compile(r"(\d{8})-([a-z]+)")
 
+_written_here: set[str] = set()
+
 
 class Version(NamedTuple):
     number: int
@@ -52,6 +55,7 @@ class VersionedFolder:
         newest = next(self.started(), None)
         number = newest.number + 1 if newest else 1
         version = Version(number, kind, f"{self.path}/{number:08d}-{kind}")
+        _written_here.add(version.path)
         yield version
         self._files.create(self._hadoop_path(version.path, _MARKER), False).close()
 
@@ -61,6 +65,26 @@ class VersionedFolder:
             return version
         raise FileNotFoundError(f"Nothing is published at {self.path}.")
 
+    def age(self, version: Version) -> float:
+        """The seconds since a version was published."""
+        marker = self._files.getFileStatus(self._hadoop_path(version.path, _MARKER))
+        return max(time.time() - marker.getModificationTime() / 1000, 0)
+
+    def remove_own(self, paths: Iterable[str]) -> None:
+        """Remove those of the versions that this process wrote, and leave all others."""
+        for path in _written_here.intersection(paths):
+            self._files.delete(self._hadoop_path(path), True)
+            _written_here.discard(path)
+
+    def notes(self, prefix: str) -> list[str]:
+        """The names of the notes that start with `prefix`, without it."""
+        return self._names_after(self.path, prefix)
+
+    def partition_value(self, version: Version, column: str) -> str:
+        """The one value of the column by which a version is partitioned first."""
+        (value,) = self._names_after(version.path, f"{column}=")
+        return value
+
     def add_note(self, name: str, text: str) -> None:
         """Leave a small text file beside the versions, unless it is there already."""
         note = self._hadoop_path(self.path, name)
@@ -70,3 +94,7 @@ class VersionedFolder:
                 stream.write(text.encode())
             finally:
                 stream.close()
+
+    def _names_after(self, folder: str, prefix: str) -> list[str]:
+        found = self._files.globStatus(self._hadoop_path(folder, f"{prefix}*")) or []
+        return [status.getPath().getName().removeprefix(prefix) for status in found]

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.schema import DOCUMENT_SCHEMA, TableSpec
+from doorstep.schema import DOCUMENT_SCHEMA, ORDERS, TIME, TableSpec
+from doorstep.sources.catalog import NamedTable
 from doorstep.sources.tables import StoredTable
 
 LOAD_REPORT_SCHEMA = (
@@ -23,8 +24,8 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
 
-    def table(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.spark, f"{self.location}/tables/{spec.name}", spec.schema, spec.key)
+    def table(self, spec: TableSpec) -> NamedTable:
+        return NamedTable(self.spark, f"{self.location}/tables/{spec.name}", spec.schema, spec.key)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The loaded rows of a table; this method is the warehouse's `TableSource`."""
@@ -34,6 +35,17 @@ class Warehouse:
         """Rows of the named input that were turned away, with their original values."""
         return StoredTable(self.spark, f"{self.location}/quarantine/{name}")
 
+    def revise_quarantine(self, name: str, judged: DataFrame, key: str) -> None:
+        """Put the rows that have a `reason` into a quarantine, and take the others out of it."""
+        path, schema = self.quarantine(name).folder.path, judged.schema.toNullable()
+        StoredTable(self.spark, path, schema, [key]).merge(judged, delete_when="reason IS NULL")
+
+    @property
+    def latest_updates(self) -> StoredTable:
+        """Per order in the change feed, its newest usable update so far."""
+        schema = ORDERS.schema.add("update_id", "long").add("changed_at", TIME)
+        return StoredTable(self.spark, f"{self.location}/latest_updates", schema, ORDERS.key)
+
     @property
     def load_report(self) -> StoredTable:
         """Row counts of the last load. It exists only while all six tables stem from that load."""

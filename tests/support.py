@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -17,6 +18,9 @@ QUICK_FOREST = Forest(trees=21, depth=6, parts=2)
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 """Keeps small data spread over many partitions, as large data would be."""
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+"""Joins small data by shuffling it, as large data would be."""
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of each export."""
@@ -52,14 +56,17 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -67,6 +74,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all that a block writes or checkpoints, which its result no longer shows."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def recorded(rows):
+            plans.append(physical_plan(rows))
+            return action(rows)
+
+        return recorded
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+        patch.setattr(frame, "write", property(recording(frame.write.fget)))
+        yield plans
+
+
 def _in_order(rows: DataFrame | Iterable) -> list:
     listed = rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else rows
     return sorted(map(_plain, listed), key=_sort_key)

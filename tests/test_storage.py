@@ -1,5 +1,6 @@
 """Stored tables never show a half-done write, and scratch data goes to the shared folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from doorstep import session
 from doorstep.operators.frames import literal_rows
-from doorstep.sources import tables
+from doorstep.sources import buckets, tables
 from doorstep.sources.tables import StoredTable
-from tests.support import assert_same_rows
+from tests.support import NO_BROADCASTS, assert_same_rows, settings
 
 SCHEMA = "key string, value int"
 ROWS = [("a", 1), ("b", 2), (None, 3)]
@@ -77,6 +78,41 @@ def test_truncating_and_dropping_remove_no_file(spark, table, tmp_path):
     assert files <= set(tmp_path.rglob("*"))
 
 
+def test_a_long_run_of_merges_keeps_a_bounded_history(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 3)
+    with settings(spark, {tables.RETENTION_SETTING: "0"}):
+        for value in range(10):
+            table.merge(literal_rows(spark, [("a", value)], SCHEMA))
+            assert len(list((tmp_path / "a table").iterdir())) <= 3
+    assert_same_rows(table.read(), [("a", 9), *ROWS[1:]])
+
+
+def test_versions_from_another_run_are_listed_but_never_removed(spark, table, tmp_path):
+    copy = shutil.copytree(tmp_path / "a table", tmp_path / "older")
+    inherited = StoredTable(spark, str(copy), SCHEMA)
+    with settings(spark, {tables.RETENTION_SETTING: "0"}):
+        inherited.truncate()
+        inherited.truncate()
+    assert [Path(folder).name for folder in inherited.superseded()] == ["00000001-snapshot"]
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 50)
+    table = buckets.BucketedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(spark.range(1_000).selectExpr("string(nullif(id, 0)) AS key", "int(id) AS value"))
+    table.merge(literal_rows(spark, [("7", -7), ("8", -8)], SCHEMA))
+    assert table.count() == 1_000
+    sought = literal_rows(spark, [("7",), ("500",), (None,)], "key string")
+    rows = spark.read.parquet(f"{tmp_path}/00000001-snapshot")
+    needed = rows.where("value IN (0, 7, 500)").select("bucket_number").collect()
+    # Reading any other bucket now fails.
+    for file in tmp_path.glob("*/*/*/*.parquet"):
+        if (int(file.parent.name.partition("=")[2]),) not in needed:
+            file.write_text("not Parquet")
+    with settings(spark, NO_BROADCASTS):
+        assert_same_rows(table.matching(sought, 3), [("7", -7), ("500", 500), (None, 0)])
+
+
 def test_a_temporary_folder_is_gone_after_its_block(spark):
     with session.temporary_folder(spark) as folder:
         assert tables.publish(spark.range(3), folder).count() == 3
