@@ -9,8 +9,19 @@ from doorstep.etl.sales import Sales
 from doorstep.functions.numbers import clip_fill
 from doorstep.functions.text import normalize_category
 from doorstep.functions.times import elapsed_days, late_flag
-from doorstep.operators.joins import left_join_many, lookup
+from doorstep.operators.joins import (
+    broadcast_if_small,
+    left_join_many,
+    lookup,
+    orphans,
+    restrict,
+    tiled_join,
+)
 from doorstep.schema import DELIVERED, LINE_NO, NO_PAYMENT_TYPE, NO_REVIEW_TITLE, OPEN_STATUSES
+from doorstep.session import materialize
+
+MANY_REVIEWS = 32
+"""Above this many reviews, an order's lines are built in tiles."""
 
 LINE_COLUMNS = (
     "order_id",
@@ -113,22 +124,34 @@ def star_join(orders: DataFrame, items: DataFrame) -> DataFrame:
     return lookup(items, orders, "order_id")
 
 
+def pair_lines(orders: DataFrame, sales: Sales) -> DataFrame:
+    """A row per item and review of each order, spread over many tasks if it has many of both."""
+    reviewed = attach_reviews(orders, sales.reviews)
+    counts = sales.reviews.where("order_id IS NOT NULL").groupBy("order_id").count()
+    crowded = materialize(counts.where(F.col("count") > MANY_REVIEWS))
+    if not (count := crowded.count()):
+        return star_join(reviewed, sales.items)
+    usual = orphans(reviewed, broadcast_if_small(crowded, count), "order_id")
+    sides = (restrict(rows, crowded, "order_id", count) for rows in (sales.items, reviewed))
+    tiled = tiled_join(*map(materialize, sides), "order_id")
+    return star_join(usual, sales.items).unionByName(tiled)
+
+
 def order_lines(sales: Sales) -> DataFrame:
     """The master view: a line for each item and review of an order of any status."""
-    return star_join(attach_reviews(sales.orders, sales.reviews), sales.items).select(*LINE_COLUMNS)
+    return pair_lines(sales.orders, sales).select(*LINE_COLUMNS)
 
 
 def delivered_lines(sales: Sales) -> DataFrame:
     """The lines of delivered orders, with 0 for an unknown weight or volume."""
-    lines = star_join(attach_reviews(delivered_only(sales.orders), sales.reviews), sales.items)
+    lines = pair_lines(delivered_only(sales.orders), sales)
     return lines.select(*LINE_COLUMNS).fillna({"weight_g": 0, "volume_cm3": 0})
 
 
 def cleaned_lines(sales: Sales) -> DataFrame:
     """The lines of delivered orders with their payments, after every cleaning rule."""
     orders = attach_payments(delivered_only(sales.orders), sales.payments)
-    lines = star_join(attach_reviews(orders, sales.reviews), sales.items)
-    return clean(lines).select(*CLEANED_COLUMNS)
+    return clean(pair_lines(orders, sales)).select(*CLEANED_COLUMNS)
 
 
 def item_counts(items: DataFrame, traits: Sequence[str] = ()) -> DataFrame:

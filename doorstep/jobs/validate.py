@@ -9,6 +9,7 @@ from doorstep.operators.frames import union_all
 from doorstep.quality.integrity import orphan_items, orphan_orders, table_row_counts
 from doorstep.reports.orders import category_review_scores, late_by_status, state_ticket
 from doorstep.schema import ORDERS
+from doorstep.session import materialize
 from doorstep.sources.tables import publish_all
 from doorstep.sources.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ def validate_tables(warehouse: Warehouse) -> DataFrame:
         "orphan_items": lambda: orphan_items(tables),
     }
     outputs = must_be_empty | {
-        "order_lines": lambda: order_lines(sales).orderBy(*by_purchase),
+        "order_lines": lambda: materialize(order_lines(sales)).orderBy(*by_purchase),
         "late_by_status": lambda: late_by_status(tables(ORDERS)),
         "category_review_scores": lambda: category_review_scores(sales),
         "state_ticket": lambda: state_ticket(sales),

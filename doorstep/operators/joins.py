@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 500_000
 """The most rows of ids and numbers that are ever broadcast by request: some tens of megabytes."""
 
+TILE_ROWS = 256
+"""Rows of each side that meet in one tile of `tiled_join`."""
+
 _KEY_HASH = "_key_hash"
+_TILE = ("_tile_row", "_tile_column")
 
 
 def lookup(
@@ -47,6 +51,30 @@ def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFra
     return lookup(parents, children, key).unionByName(childless, allowMissingColumns=True)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of stored rows in which a key may have many rows on both sides.
+
+    Adaptive execution goes by input size and cannot see such a fan-out. Here each key's pairs are
+    cut into tiles of bounded size, which are dealt over all shuffle partitions.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def strips(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+
+    def deal(rows: DataFrame, own: str, across: str) -> DataFrame:
+        return (
+            lookup(rows, grid, key)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+            .repartition(partitions, key, *_TILE)
+        )
+
+    row, column = _TILE
+    grid = strips(left, row).join(strips(right, column), key)
+    return deal(left, row, column).join(deal(right, column, row), [key, *_TILE]).drop(*_TILE)
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for broadcast if there are few, so that the other side is not shuffled."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows

@@ -3,20 +3,21 @@
 import random
 import statistics
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from doorstep.etl.lines import pair_lines
 from doorstep.operators import joins, ordering, profiling, sampling
 from doorstep.operators.dedup import dedup_keep_first, group_first, group_last
 from doorstep.operators.frames import literal_rows
 from doorstep.operators.nested import nested_project
-from tests.support import NO_COALESCING, assert_same_rows, physical_plan, settings
+from tests.support import NO_BROADCASTS, NO_COALESCING, assert_same_rows, physical_plan, settings
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_SKEW_THRESHOLD = {
-    **NO_BROADCAST,
+    **NO_BROADCASTS,
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -91,7 +92,7 @@ def test_left_join_many_splits_a_parent_with_many_children(spark, hot_children,
 @pytest.mark.parametrize("count", [joins.BROADCAST_ROW_LIMIT, joins.BROADCAST_ROW_LIMIT + 1])
 def test_restrict_broadcasts_only_within_its_limit(spark, frame, rows, count):
     changes = literal_rows(spark, zip(["a", "a", None]), "key string")
-    with settings(spark, NO_BROADCAST):
+    with settings(spark, NO_BROADCASTS):
         restricted = joins.restrict(frame, changes, "key", count)
         assert_same_rows(restricted, [row for row in rows if row[0] == "a"])
     assert ("Broadcast" in physical_plan(restricted)) == (count <= joins.BROADCAST_ROW_LIMIT)
@@ -171,3 +172,19 @@ def test_nested_project_keeps_nesting_at_any_depth(spark):
     records = spark.sql("SELECT 1 AS id, struct(2 AS x, struct(3 AS p, 4 AS q) AS y, 5 AS z) AS a")
     assert nested_project(records, ["a.y.q", "id", "a.x"]).collect() == [(((4,), 2), 1)]
     assert nested_project(records, ["a.y", "a.y.q"]).collect() == [(((3, 4),),)]
+
+
+@pytest.mark.parametrize("chosen", [NO_BROADCASTS, {}])
+def test_the_lines_of_one_huge_order_are_spread_over_all_partitions(spark, chosen):
+    def members(name, others):
+        order = "if(id < 4000, 'hot', string(id)) AS order_id"
+        return spark.range(4_000 + others).selectExpr(order, f"id AS {name}")
+
+    sales = SimpleNamespace(items=members("item", 100), reviews=members("review", 50))
+    with settings(spark, chosen):
+        lines = pair_lines(sales.items.select("order_id").distinct(), sales)
+        pair = F.expr("if(order_id = 'hot', item * 4000 + review, 0)")
+        parts = lines.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(pair)).collect()
+    _, sizes, sums = zip(*parts, strict=True)
+    assert (sum(sizes), sum(sums)) == (4_000**2 + 100, sum(range(4_000**2)))
+    assert max(sizes) < sum(sizes) / 4
