@@ -8,7 +8,7 @@ row a verdict, for loads that must also account for what they leave out.
 """
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from doorstep.etl.rules import breaks_rule, has_key
 from doorstep.operators.dedup import dedup_keep_first
 from doorstep.operators.frames import union_all
 from doorstep.operators.joins import fk_filter, lookup
-from doorstep.schema import LINE_NO, TABLES, TableSource, TableSpec
+from doorstep.schema import LINE_NO, LOAD_STAGES, TableSource, TableSpec
+from doorstep.session import concurrently, materialize
 from doorstep.sources.json_lines import document_json
 
 NULL_KEY = "null_key"
@@ -74,10 +75,14 @@ def find_faults(spec: TableSpec, raw: DataFrame, loaded: TableSource) -> DataFra
 
 
 def screen(spec: TableSpec, raw: DataFrame, loaded: TableSource) -> DataFrame:
-    """Add `reason` to every raw row: why the load leaves it out, or null if it is loaded."""
+    """Add `reason` to every raw row: why the load leaves it out, or null if it is loaded.
+
+    The result is stored, and each parent is joined once on the way.
+    """
     checked = find_faults(spec, raw, loaded)
     competes = has_key(spec)
     if spec.orphans_first:
+        checked = materialize(checked)
         competes &= ~F.col("reason").eqNullSafe(MISSING_PARENT)
     repeated = (
         (checked if spec.orphans_first else raw)
@@ -91,26 +96,27 @@ def screen(spec: TableSpec, raw: DataFrame, loaded: TableSource) -> DataFrame:
         .when(competes & (F.col(LINE_NO) > F.col("_first")), REPEATED_KEY)
         .otherwise(F.col("reason"))
     )
-    return lookup(checked, repeated, spec.raw_key, "left").select(
-        *raw.columns, reason.alias("reason")
-    )
+    judged = lookup(checked, repeated, spec.raw_key, "left")
+    return materialize(judged.select(*raw.columns, reason.alias("reason")))
 
 
 def reject_ledger(exports: TableSource) -> DataFrame:
-    """Every raw row that the load leaves out, with the `reason` and its `original` as JSON."""
-    loaded = conformed(exports)
+    """Every raw row that the load leaves out, with the `reason` and its `original` as JSON.
+
+    Each table is screened once, parents first, and its children reuse the accepted keys.
+    """
+    screened: dict[TableSpec, DataFrame] = {}
+
+    def accepted(spec: TableSpec) -> DataFrame:
+        return screened[spec].where("reason IS NULL")
 
     def rejected(spec: TableSpec) -> DataFrame:
-        raw = exports(spec)
-        return (
-            screen(spec, raw, loaded)
-            .where("reason IS NOT NULL")
-            .select(
-                F.lit(spec.raw_name).alias("table_name"),
-                LINE_NO,
-                "reason",
-                document_json(F.struct(*raw.columns)).alias("original"),
-            )
-        )
-
-    return union_all(map(rejected, TABLES))
+        original = document_json(F.struct(*exports(spec).columns)).alias("original")
+        rows = screened[spec].where("reason IS NOT NULL")
+        return rows.select(F.lit(spec.raw_name).alias("table_name"), LINE_NO, "reason", original)
+
+    for stage in LOAD_STAGES:
+        screenings = (partial(screen, spec, exports(spec), accepted) for spec in stage)
+        results = concurrently(exports(stage[0]).sparkSession, screenings)
+        screened.update(zip(stage, results, strict=True))
+    return union_all(map(rejected, screened))

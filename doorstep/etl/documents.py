@@ -8,21 +8,16 @@ from pyspark.sql import functions as F
 from doorstep.etl.lines import attach_payments, clean, delivered_only
 from doorstep.etl.sales import Sales
 from doorstep.functions.times import format_timestamp
-from doorstep.operators.dedup import dedup_keep_first, group_first
+from doorstep.operators.dedup import group_first
 
 
-def first_items(items: DataFrame) -> DataFrame:
-    """Each order's item with the lowest `item_seq`, which stands for the order."""
-    return dedup_keep_first(items, ["order_id"], ["item_seq"])
-
-
-def first_line_per_order(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+def first_line_per_order(orders: DataFrame, sales: Sales) -> DataFrame:
     """Each order that has an item, with its first item and its review of the lowest id.
 
     Both are chosen before the join, so every side has one row per order and nothing fans out.
     """
-    first_reviews = group_first(reviews, ["order_id"], ["review_id"])
-    return orders.join(first_items(items), "order_id").join(first_reviews, "order_id", "left")
+    first_reviews = group_first(sales.reviews, ["order_id"], ["review_id"])
+    return orders.join(sales.first_items, "order_id").join(first_reviews, "order_id", "left")
 
 
 def order_records(sales: Sales, orders: DataFrame | None = None) -> DataFrame:
@@ -31,7 +26,7 @@ def order_records(sales: Sales, orders: DataFrame | None = None) -> DataFrame:
     It describes the delivered orders, unless other `orders` shaped like `sales.orders` are given.
     """
     orders = delivered_only(sales.orders) if orders is None else orders
-    lines = first_line_per_order(orders, sales.items, sales.reviews)
+    lines = first_line_per_order(orders, sales)
     return clean(attach_payments(lines, sales.payments))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.etl.conform import conformed, first_valid_rows
 from doorstep.functions.numbers import package_volume
-from doorstep.operators.frames import literal_rows
+from doorstep.operators.dedup import dedup_keep_first
 from doorstep.operators.joins import lookup, restrict
 from doorstep.schema import (
     CUSTOMERS,
@@ -40,6 +40,13 @@ class Sales:
         """Items with their product's category and measures and their seller's address."""
         return with_catalogue(self.tables(ORDER_ITEMS), self.tables(PRODUCTS), self.tables(SELLERS))
 
+    @cached_property
+    def first_items(self) -> DataFrame:
+        """Of `items`, each order's with the lowest `item_seq`, which stands for the order."""
+        # Loaded items all have their parents, so only the chosen ones need joining to them.
+        firsts = _first_per_order(self.tables(ORDER_ITEMS))
+        return with_catalogue(firsts, self.tables(PRODUCTS), self.tables(SELLERS))
+
     @cached_property
     def reviews(self) -> DataFrame:
         return self.tables(ORDER_REVIEWS)
@@ -72,6 +79,10 @@ class RawSales(Sales):
     def items(self) -> DataFrame:
         return _valid_items(self.exports(ORDER_ITEMS), self.tables(PRODUCTS), self.tables(SELLERS))
 
+    @cached_property
+    def first_items(self) -> DataFrame:
+        return _first_per_order(self.items)
+
     @cached_property
     def reviews(self) -> DataFrame:
         return first_valid_rows(ORDER_REVIEWS, self.exports(ORDER_REVIEWS))
@@ -84,32 +95,36 @@ class FeedSales(RawSales):
     `orders` are read several times and should be stored or materialized.
     """
 
-    def __init__(self, sales: RawSales, orders: DataFrame, count: int, with_reviews: bool = True):
+    def __init__(self, sales: RawSales, orders: DataFrame, count: int):
         super().__init__(sales.exports, sales.tables)
         self._changed = orders
         self._count = count
-        self._with_reviews = with_reviews
 
     @cached_property
     def orders(self) -> DataFrame:
         customers = restrict(self.tables(CUSTOMERS), self._changed, "customer_id", self._count)
         return with_customer(self._changed, customers)
 
+    @cached_property
+    def raw_items(self) -> DataFrame:
+        """All records of the orders' items."""
+        return materialize(self._named(ORDER_ITEMS))
+
+    @cached_property
+    def raw_reviews(self) -> DataFrame:
+        """All records of the orders' reviews. The first one decides, and may name another order."""
+        ids = materialize(self._named(ORDER_REVIEWS).select("review_id"))
+        return materialize(restrict(self.exports(ORDER_REVIEWS), ids, "review_id", ids.count()))
+
     @cached_property
     def items(self) -> DataFrame:
-        raw = materialize(self._named(ORDER_ITEMS))
-        count = raw.count()
+        raw, count = self.raw_items, self.raw_items.count()
         products = restrict(self.tables(PRODUCTS), raw, "product_id", count)
         return _valid_items(raw, products, restrict(self.tables(SELLERS), raw, "seller_id", count))
 
     @cached_property
     def reviews(self) -> DataFrame:
-        if not self._with_reviews:
-            return literal_rows(self._changed.sparkSession, [], ORDER_REVIEWS.schema)
-        # A review's first record decides, and that one may name a different order.
-        ids = materialize(self._named(ORDER_REVIEWS).select("review_id"))
-        records = restrict(self.exports(ORDER_REVIEWS), ids, "review_id", ids.count())
-        return first_valid_rows(ORDER_REVIEWS, records)
+        return first_valid_rows(ORDER_REVIEWS, self.raw_reviews)
 
     @cached_property
     def payments(self) -> DataFrame:
@@ -141,6 +156,10 @@ def with_catalogue(items: DataFrame, products: DataFrame, sellers: DataFrame) ->
     return lookup(lookup(items, goods, "product_id"), origins, "seller_id")
 
 
+def _first_per_order(items: DataFrame) -> DataFrame:
+    return dedup_keep_first(items, ["order_id"], ["item_seq"])
+
+
 def _valid_items(raw: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     joined = with_catalogue(raw, products, sellers)
     added = [name for name in joined.columns if name not in raw.columns]

@@ -20,5 +20,10 @@ def as_orders(updates: DataFrame) -> DataFrame:
 
 
 def latest_orders(updates: DataFrame) -> DataFrame:
-    """Each order as its latest update left it; of simultaneous updates, the highest id wins."""
-    return group_last(as_orders(updates), ["order_id"], ["changed_at", "update_id"])
+    """Each order as its latest update left it."""
+    return newest_per_order(as_orders(updates))
+
+
+def newest_per_order(versions: DataFrame) -> DataFrame:
+    """Each order's last changed row; of simultaneous changes, the highest id wins."""
+    return group_last(versions, ["order_id"], ["changed_at", "update_id"])

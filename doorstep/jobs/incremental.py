@@ -1,18 +1,30 @@
-"""Applying the change feed to stored orders and documents, writing only what changes."""
+"""Applying the change feed to stored orders and documents, writing only what changes.
+
+The warehouse remembers each order's newest update. Every job here first merges its updates into
+that record and then brings the orders that they name in line with it. The feed may therefore come
+in slices, in any order and with repeats, and a job that was stopped can simply be run again.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.etl.conform import find_faults
+from doorstep.etl.conform import find_faults, rename_select, screen
 from doorstep.etl.documents import order_documents
 from doorstep.etl.sales import FeedSales, RawSales
-from doorstep.etl.updates import latest_orders, usable_updates
-from doorstep.operators.joins import broadcast_if_small, fk_filter, restrict
-from doorstep.schema import CUSTOMERS, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, TableSource, TableSpec
+from doorstep.etl.updates import as_orders, newest_per_order
+from doorstep.operators.joins import broadcast_if_small, restrict
+from doorstep.schema import (
+    CUSTOMERS,
+    LINE_NO,
+    ORDER_ITEMS,
+    ORDER_REVIEWS,
+    ORDERS,
+    TableSource,
+    TableSpec,
+)
 from doorstep.session import concurrently, materialize
-from doorstep.sources.tables import StoredTable
 from doorstep.sources.warehouse import Warehouse
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -22,70 +34,80 @@ def upsert_orders(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Merge each order's latest usable update into the stored orders, and quarantine the unusable.
 
     Returns the merged table with the `action` taken on each row. Only inserted and updated rows
-    are written. The table does not remember when a row last changed, so `updates` should reach back
-    as far as an update can be delayed; merging the same ones again changes nothing.
+    are written.
     """
-    table = warehouse.table(ORDERS)
-    customers = restrict(warehouse.read(CUSTOMERS), updates, "customer_id", updates.count())
-    checked = materialize(find_faults(ORDERS, updates, lambda _: customers))
-    warehouse.quarantine("order_updates").replace(checked.where("reason IS NOT NULL"))
-
-    incoming = materialize(latest_orders(checked.where("reason IS NULL")).select(*ORDERS.columns))
-    size = incoming.count()
-    before = restrict(table.read(), incoming, "order_id", size).select(
-        "order_id", F.struct(*ORDERS.columns).alias("before")
-    )
-    action = (
-        F.when(F.col("before").isNull(), INSERTED)
-        .when(F.col("before") != F.struct(*ORDERS.columns), UPDATED)
-        .alias("action")
-    )
-    changes = materialize(
-        incoming.join(before, "order_id", "left")
-        .select(*ORDERS.columns, action)
-        .where("action IS NOT NULL")
-    )
-    table.merge(changes)
-    actions = broadcast_if_small(changes.select("order_id", "action"), size)
-    return table.read().join(actions, "order_id", "left").fillna({"action": UNCHANGED})
+    changes = _merge_orders(warehouse, _accept(warehouse, warehouse.read(CUSTOMERS), updates))
+    actions = broadcast_if_small(changes.select("order_id", "action"), changes.count())
+    return warehouse.read(ORDERS).join(actions, "order_id", "left").fillna({"action": UNCHANGED})
 
 
-def refresh_documents(collection: StoredTable, sales: RawSales, updates: DataFrame) -> DataFrame:
+def refresh_documents(warehouse: Warehouse, sales: RawSales, updates: DataFrame) -> DataFrame:
     """Rebuild the documents of the orders in the feed, and return the collection afterwards.
 
     Items and reviews come from the exports, so those that arrived ahead of their order now count.
-    An order that no longer qualifies loses its document. Inserts, replacements and deletions are
-    published as one merge, so a refresh that was stopped can just be repeated.
+    An order that no longer qualifies loses its document.
     """
-    _merge_documents(collection, _sales_of_feed(sales, updates))
-    return collection.read()
+    orders = _accept(warehouse, sales.tables(CUSTOMERS), updates)
+    _merge_documents(warehouse, FeedSales(sales, orders, orders.count()))
+    return warehouse.documents.read()
 
 
-def apply_feed(warehouse: Warehouse, exports: TableSource, updates: DataFrame) -> None:
-    """Bring the orders, their items and reviews, and the documents up to date with the feed.
+def update_tables(warehouse: Warehouse, exports: TableSource, updates: DataFrame) -> FeedSales:
+    """Merge the feed into the orders, load their items and reviews, and return those sales.
 
-    A full rebuild from the tables gives the same documents afterwards. It is safe to repeat.
+    Rows that had waited in a quarantine for their order leave it.
     """
-    upsert_orders(warehouse, updates)
-    changed = _sales_of_feed(RawSales(exports, warehouse.read), updates)
+    orders = _accept(warehouse, warehouse.read(CUSTOMERS), updates)
+    _merge_orders(warehouse, orders)
+    changed = FeedSales(RawSales(exports, warehouse.read), orders, orders.count())
+    children = {ORDER_ITEMS: changed.raw_items, ORDER_REVIEWS: changed.raw_reviews}
+    concurrently(warehouse.spark, (partial(_reload, warehouse, *pair) for pair in children.items()))
+    return changed
 
-    def merge_children(spec: TableSpec, rows: DataFrame) -> None:
-        warehouse.table(spec).merge(fk_filter(rows, changed.orders, "order_id"))
 
-    merges = (
-        partial(merge_children, ORDER_ITEMS, changed.items),
-        partial(merge_children, ORDER_REVIEWS, changed.reviews),
-        partial(_merge_documents, warehouse.documents, changed),
+def apply_feed(warehouse: Warehouse, exports: TableSource, updates: DataFrame) -> None:
+    """Bring the tables and the documents up to date, so that a full rebuild would agree."""
+    _merge_documents(warehouse, update_tables(warehouse, exports, updates))
+
+
+def _accept(warehouse: Warehouse, customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Record the updates, and return the orders that they name as the newest ever seen left them."""
+    customers = restrict(customers, updates, "customer_id", updates.count())
+    checked = materialize(find_faults(ORDERS, updates, lambda _: customers))
+    usable, latest = as_orders(checked.where("reason IS NULL")), warehouse.latest_updates
+    if latest.exists():
+        usable = usable.unionByName(latest.matching(usable, checked.count()))
+    newest = materialize(newest_per_order(usable))
+    writes = (
+        partial(latest.merge, newest),
+        partial(warehouse.revise_quarantine, "order_updates", checked, "update_id"),
+    )
+    concurrently(warehouse.spark, writes)
+    return newest.select(*ORDERS.columns)
+
+
+def _merge_orders(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Write the orders that differ from the stored ones, and return them with their `action`."""
+    table, values = warehouse.table(ORDERS), F.struct(*ORDERS.columns)
+    before = table.matching(orders, orders.count()).select("order_id", values.alias("before"))
+    action = F.when(F.col("before").isNull(), INSERTED).when(F.col("before") != values, UPDATED)
+    changes = materialize(
+        orders.join(before, "order_id", "left")
+        .select(*ORDERS.columns, action.alias("action"))
+        .where("action IS NOT NULL")
     )
-    concurrently(warehouse.spark, merges)
+    table.merge(changes)
+    return changes
 
 
-def _sales_of_feed(sales: RawSales, updates: DataFrame) -> FeedSales:
-    customers = restrict(sales.tables(CUSTOMERS), updates, "customer_id", updates.count())
-    changed = materialize(latest_orders(usable_updates(updates, customers)))
-    return FeedSales(sales, changed, changed.count())
+def _reload(warehouse: Warehouse, spec: TableSpec, raw: DataFrame) -> None:
+    """Judge some keys anew, given all their records, against the parents as they now are."""
+    count = raw.count()
+    screened = screen(spec, raw, lambda parent: warehouse.table(parent).matching(raw, count))
+    warehouse.table(spec).merge(rename_select(spec, screened.where("reason IS NULL")))
+    warehouse.revise_quarantine(spec.name, screened, LINE_NO)
 
 
-def _merge_documents(collection: StoredTable, changed: FeedSales) -> None:
+def _merge_documents(warehouse: Warehouse, changed: FeedSales) -> None:
     changes = changed.orders.select("order_id").join(order_documents(changed), "order_id", "left")
-    collection.merge(changes, delete_when="delivery IS NULL")
+    warehouse.documents.merge(changes, delete_when="delivery IS NULL")

@@ -9,26 +9,13 @@ from pyspark.sql import functions as F
 from doorstep.etl.conform import rename_select, screen
 from doorstep.etl.order_csv import OK, parse_order_csv
 from doorstep.operators.frames import union_all
-from doorstep.schema import (
-    CUSTOMERS,
-    LINE_NO,
-    ORDER_ITEMS,
-    ORDER_REVIEWS,
-    ORDERS,
-    PRODUCTS,
-    SELLERS,
-    TABLES,
-    TEXT,
-    TableSource,
-    TableSpec,
-)
+from doorstep.operators.profiling import column_census
+from doorstep.schema import LINE_NO, LOAD_STAGES, ORDERS, TABLES, TEXT, TableSource, TableSpec
 from doorstep.session import concurrently, materialize
 from doorstep.sources.csv import DEFAULT_PATTERN, csv_exports
+from doorstep.sources.versions import VersionedFolder
 from doorstep.sources.warehouse import Warehouse
 
-LOAD_STAGES = ((CUSTOMERS, SELLERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS, ORDER_REVIEWS))
-"""Tables that can load side by side, after those of the stages before."""
-
 
 def create_tables(warehouse: Warehouse) -> None:
     """Declare the tables that are absent, empty but with their types and comments."""
@@ -42,22 +29,41 @@ def create_tables(warehouse: Warehouse) -> None:
 
 
 def register_tables(warehouse: Warehouse, namespace: str) -> None:
-    """Make the tables' present contents available to SQL as `<namespace>.orders` and so on."""
-    spark = warehouse.spark
-    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])
+    """Declare absent tables, and make all six known to SQL as `<namespace>.orders` and so on.
+
+    The names follow every later load, merge and reset. Registering again changes no row.
+    """
+    warehouse.spark.sql(
+        "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?) LOCATION ?",
+        [namespace, VersionedFolder(warehouse.spark, f"{warehouse.location}/namespace").path],
+    )
+    create_tables(warehouse)
     for spec in TABLES:
-        name, folder = f"{namespace}.{spec.name}", warehouse.table(spec).compact()
-        if spark.catalog.tableExists(name):
-            spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, folder])
-        else:
-            spark.catalog.createTable(name, folder, "parquet", spec.schema, spec.comment)
+        warehouse.table(spec).expose_as(f"{namespace}.{spec.name}", spec.comment)
+
+
+def describe_tables(spark: SparkSession, namespace: str) -> DataFrame:
+    """Every column of the registered tables with its type and counts, as SQL sees them."""
+    return union_all(
+        column_census(spark.table(f"{namespace}.{spec.name}")).select(
+            F.lit(spec.name).alias("table_name"), "*"
+        )
+        for spec in TABLES
+    )
+
+
+def publish_tables(warehouse: Warehouse, exports: TableSource, namespace: str) -> DataFrame:
+    """Register the tables under `namespace`, load them, and describe them through their names."""
+    register_tables(warehouse, namespace)
+    load_all(warehouse, exports)
+    return describe_tables(warehouse.spark, namespace)
 
 
 def load_table(
     warehouse: Warehouse, spec: TableSpec, raw: DataFrame, parents: TableSource | None = None
 ) -> None:
     """Replace one table and its quarantine. Parents are the stored ones unless given."""
-    screened = materialize(screen(spec, raw, parents or warehouse.read))
+    screened = screen(spec, raw, parents or warehouse.read)
     accepted = rename_select(spec, screened.where("reason IS NULL"))
     rejected = screened.where("reason IS NOT NULL")
     writes = (
@@ -106,13 +112,19 @@ def loaded_orders(warehouse: Warehouse) -> int:
     return warehouse.table(ORDERS).count() if warehouse.load_report.exists() else 0
 
 
-def reset(warehouse: Warehouse) -> None:
-    """Empty the six tables, keeping their columns and types, and drop the documents."""
-    warehouse.load_report.drop()
-    warehouse.documents.drop()
-    for spec in TABLES:
-        warehouse.quarantine(spec.name).drop()
-    concurrently(warehouse.spark, (warehouse.table(spec).truncate for spec in TABLES))
+def reset(warehouse: Warehouse) -> list[str]:
+    """Empty the six tables, keeping their columns and types, and drop all that derives from them.
+
+    Returns the folders that still hold the old rows. Those that an earlier run wrote are left for
+    their owner to remove.
+    """
+    tables = [warehouse.table(spec) for spec in TABLES]
+    quarantines = map(warehouse.quarantine, ["order_updates", *(spec.name for spec in TABLES)])
+    derived = [warehouse.load_report, warehouse.documents, warehouse.latest_updates, *quarantines]
+    for table in derived:
+        table.drop()
+    concurrently(warehouse.spark, (table.truncate for table in tables))
+    return [folder for table in (*tables, *derived) for folder in table.superseded()]
 
 
 def _count_stored_rows(warehouse: Warehouse) -> DataFrame:

@@ -156,3 +156,19 @@ def null_profile(rows: DataFrame, weight: str | None = None) -> DataFrame:
 
 def _weight(name: str | None) -> Column:
     return F.col(name) if name else F.lit(1)
+
+
+def column_census(rows: DataFrame) -> DataFrame:
+    """Per column, in one scan: its position and type, and its rows, nulls and distinct values."""
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(name)).alias("null_count"),
+            F.count_distinct(name).alias("distinct_count"),
+        )
+        for position, (name, kind) in enumerate(rows.dtypes, start=1)
+    ]
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

@@ -4,23 +4,32 @@ Tables and columns are reported under their raw names, so findings can go to the
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.etl import rules
 from doorstep.operators.frames import union_all
-from doorstep.operators.joins import orphans
+from doorstep.operators.joins import orphans, restrict
 from doorstep.schema import LINE_NO, TABLES, Field, TableSource, TableSpec
+from doorstep.session import concurrently, materialize
 
 
 def check_primary_keys(exports: TableSource) -> DataFrame:
-    """Keys that hold a null or repeat. More than one of `versions` means the copies conflict."""
+    """Keys that hold a null or repeat. More than one of `versions` means the copies conflict.
+
+    The offending keys are found first, so that only their rows are shuffled whole.
+    """
 
     def offenders(spec: TableSpec) -> DataFrame:
         text_key, *sequence = spec.raw_key
+        # In a struct, a null key matches like any other.
+        raw = exports(spec).withColumn("key", F.struct(*spec.raw_key))
+        counts = raw.groupBy("key", rules.has_key(spec).alias("complete")).count()
+        offending = materialize(counts.where("count > 1 OR NOT complete"))
         return (
-            exports(spec)
+            restrict(raw, offending, "key", offending.count())
             .groupBy(*(field.raw_name for field in spec.fields))
             .agg(F.count("*").alias("copies"), F.min(LINE_NO).alias(LINE_NO))
             .groupBy(*spec.raw_key)
@@ -29,7 +38,6 @@ def check_primary_keys(exports: TableSource) -> DataFrame:
                 F.min(LINE_NO).alias("first_line_no"),
                 F.count("*").alias("versions"),
             )
-            .where((F.col("row_count") > 1) | ~rules.has_key(spec))
             .selectExpr(
                 f"'{spec.raw_name}' AS table_name",
                 f"{text_key} AS key_id",
@@ -40,7 +48,8 @@ def check_primary_keys(exports: TableSource) -> DataFrame:
             )
         )
 
-    return union_all(map(offenders, TABLES))
+    spark = exports(TABLES[0]).sparkSession
+    return union_all(concurrently(spark, (partial(offenders, spec) for spec in TABLES)))
 
 
 def check_foreign_keys(exports: TableSource) -> DataFrame:
