@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from doorstep.etl.lines import is_delivered, is_late
 from doorstep.etl.updates import as_orders
 from doorstep.functions.times import elapsed_seconds
-from doorstep.operators.joins import restrict
 from doorstep.operators.ordering import running_minima
 from doorstep.reports.deliveries import BAD_SCORE
 from doorstep.streaming.core import StreamJob
@@ -31,7 +30,7 @@ class ProblemAlerts(StreamJob):
         self.updates = updates
         self.raw_reviews = raw_reviews
         whole_row = ["order_id", "time", "update_id", "review_id", "review_score"]
-        self.signals = self._table("signals", self.SIGNALS, whole_row)
+        self.signals = self._lookup_table("signals", self.SIGNALS, whole_row)
         self.alerts = self._table("alerts", self.ALERTS, ["order_id", "review_id"])
 
     def changes(self) -> DataFrame:
@@ -39,8 +38,7 @@ class ProblemAlerts(StreamJob):
 
     def apply(self, changes: DataFrame, row_count: int, batch_id: int) -> None:
         self.signals.merge(changes)
-        touched = restrict(self.signals.read(), changes, "order_id", row_count)
-        self.alerts.merge(match_signals(touched))
+        self.alerts.merge(match_signals(self.signals.matching(changes, row_count)))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

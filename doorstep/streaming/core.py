@@ -4,8 +4,10 @@ No job sets a watermark, because changes may arrive weeks late and must still co
 checkpoint replays a batch that was cut short, and every job's writes are safe to repeat, so a
 restart neither loses nor doubles anything.
 
-Static tables are joined per batch rather than in the stream. A stream-to-static join would shuffle
-the whole table for every batch and could not split a hot key.
+A stream-to-static join would shuffle the whole table for every batch and could not split a hot key.
+Instead a job copies what it needs of static tables into hash buckets when it is created, keeps its
+own lookup tables likewise, and each batch reads only the buckets of its keys. A job sees later
+changes to the static tables once it is restarted.
 """
 
 from abc import ABC, abstractmethod
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from doorstep.schema import ORDER_REVIEWS, ORDER_UPDATE_SCHEMA
 from doorstep.session import default_settings, temporary_folder
+from doorstep.sources.buckets import BucketedTable
 from doorstep.sources.tables import StoredTable
 
 FILES_PER_BATCH = 1_000
@@ -93,6 +96,11 @@ class StreamJob(ABC):
         table.create_if_absent()
         return table
 
+    def _lookup_table(self, name: str, schema: StructType | str, key: Sequence[str]) -> StoredTable:
+        table = BucketedTable(self.spark, f"{self.location}/{name}", schema, key)
+        table.create_if_absent()
+        return table
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Once written out, the batch can be read repeatedly without touching the state store, and
         # by the job's own session, whose adaptive execution a stateful stream would switch off.

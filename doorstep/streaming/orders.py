@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from doorstep.etl.lines import is_delivered, is_late, is_open
 from doorstep.etl.updates import as_orders, latest_orders
 from doorstep.functions.times import elapsed_days
-from doorstep.operators.joins import broadcast_if_small, lookup, restrict
+from doorstep.operators.joins import broadcast_if_small, lookup
+from doorstep.sources.buckets import lookup_table
 from doorstep.streaming.core import StreamJob
 from doorstep.streaming.totals import StoredTotals
 
@@ -52,7 +53,8 @@ class DailyLateCounts(StreamJob):
     def __init__(self, updates: DataFrame, customers: DataFrame, location: str):
         super().__init__(updates.sparkSession, location)
         self.updates = updates
-        self.states = customers.selectExpr("customer_id", "state AS customer_state")
+        states = customers.selectExpr("customer_id", "state AS customer_state")
+        self.states = lookup_table(states, "customer_id")
         self.counts = StoredTotals(
             self.spark,
             f"{self.location}/daily_late_counts",
@@ -73,7 +75,7 @@ class DailyLateCounts(StreamJob):
         return counted.dropDuplicates(["update_id"])
 
     def apply(self, changes: DataFrame, row_count: int, batch_id: int) -> None:
-        states = restrict(self.states, changes, "customer_id", row_count)
+        states = self.states.matching(changes, row_count)
         self.counts.add(lookup(changes, states, "customer_id", "left"), row_count, batch_id)
 
     def result(self) -> DataFrame:

@@ -2,40 +2,42 @@
 
 from pyspark.sql import DataFrame
 
-from doorstep.etl.conform import find_faults, rename_select
-from doorstep.etl.rules import has_key
-from doorstep.operators.dedup import group_first
-from doorstep.operators.joins import restrict
+from doorstep.etl.conform import NULL_KEY, REPEATED_KEY, rename_select, screen
 from doorstep.schema import LINE_NO, ORDER_REVIEWS
-from doorstep.session import materialize
+from doorstep.sources.buckets import lookup_table
 from doorstep.streaming.core import StreamJob
 
 
 class ReviewLoader(StreamJob):
-    """Keeps `order_reviews` equal to what a batch load of all records so far would give.
+    """Keeps `order_reviews` and its quarantine equal to a batch load of all records so far.
 
-    A review's first record decides, even if it arrives after a copy. It may then take the copy's
-    place, or send the review to the quarantine.
+    A review's first record decides, even if it arrives after a copy. Each batch is therefore
+    screened together with the first records so far of the reviews that it names.
     """
 
     def __init__(self, raw_reviews: DataFrame, orders: DataFrame, location: str):
         super().__init__(orders.sparkSession, location)
         self.raw_reviews = raw_reviews
-        self.orders = orders
-        rejected = ORDER_REVIEWS.raw_schema.add("reason", "string")
-        self.reviews = self._table(ORDER_REVIEWS.name, ORDER_REVIEWS.schema, ORDER_REVIEWS.key)
-        self.quarantine = self._table("quarantine", rejected, ORDER_REVIEWS.raw_key)
+        self.orders = lookup_table(orders.select("order_id"), "order_id")
+        spec = ORDER_REVIEWS
+        self.reviews = self._table(spec.name, spec.schema, spec.key)
+        self.quarantine = self._table("quarantine", spec.raw_schema.add("reason", "string"), [LINE_NO])
+        self.firsts = self._lookup_table("first_records", spec.raw_schema, spec.raw_key)
 
     def changes(self) -> DataFrame:
-        keyed = self.raw_reviews.where(has_key(ORDER_REVIEWS))
-        return group_first(keyed, ORDER_REVIEWS.raw_key, [LINE_NO])
+        return self.raw_reviews
 
     def apply(self, changes: DataFrame, row_count: int, batch_id: int) -> None:
-        orders = restrict(self.orders, changes, "order_id", row_count)
-        checked = materialize(find_faults(ORDER_REVIEWS, changes, lambda _: orders))
-        loaded_form = rename_select(ORDER_REVIEWS, checked, keep=["reason"])
+        records = changes.unionByName(self.firsts.matching(changes, row_count))
+        screened = screen(
+            ORDER_REVIEWS, records, lambda _: self.orders.matching(records, 2 * row_count)
+        )
+        firsts = screened.where(f"reason IS NULL OR reason NOT IN {NULL_KEY, REPEATED_KEY}")
+        loaded_form = rename_select(ORDER_REVIEWS, firsts, keep=["reason"])
+        self.quarantine.merge(screened, delete_when="reason IS NULL")
         self.reviews.merge(loaded_form, delete_when="reason IS NOT NULL")
-        self.quarantine.merge(checked, delete_when="reason IS NULL")
+        # These go last: until then a replayed batch still finds the records that it displaces.
+        self.firsts.merge(firsts)
 
     def result(self) -> DataFrame:
         return self.reviews.read()

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.etl.documents import order_documents
-from doorstep.etl.sales import FeedSales, RawSales
+from doorstep.etl.documents import nest_order
+from doorstep.etl.lines import attach_payments, clean
+from doorstep.etl.sales import RawSales, with_customer
 from doorstep.etl.updates import as_orders
 from doorstep.ml.features import purchase_time_rows
 from doorstep.ml.models import Scorer
 from doorstep.operators.dedup import dedup_keep_first
-from doorstep.operators.joins import restrict
+from doorstep.schema import CUSTOMERS, ORDER_REVIEWS
+from doorstep.sources.buckets import lookup_table
 from doorstep.streaming.core import StreamJob
 
 
@@ -17,7 +19,8 @@ class OrderScores(StreamJob):
     """Scores each order as its first `created` update describes it, with a saved model.
 
     The features are derived by the code that builds the training documents, so a score here
-    equals the model's batch score for the same order.
+    equals the model's batch score for the same order. Each order's first item and payments are
+    joined ahead of time, so a batch only looks up its orders and customers.
     """
 
     SCHEMA = """
@@ -27,22 +30,26 @@ class OrderScores(StreamJob):
     def __init__(self, updates: DataFrame, sales: RawSales, model_path: str, location: str):
         super().__init__(updates.sparkSession, location)
         self.updates = updates
-        self.sales = sales
+        self.customers = lookup_table(sales.tables(CUSTOMERS), "customer_id")
+        self.baskets = lookup_table(attach_payments(sales.first_items, sales.payments), "order_id")
         self.scorer = Scorer.load(self.spark, model_path)
-        self.scores = self._table("order_scores", self.SCHEMA, ["order_id"])
+        self.scores = self._lookup_table("order_scores", self.SCHEMA, ["order_id"])
 
     def changes(self) -> DataFrame:
         return as_orders(self.updates).where(F.col("order_status") == "created")
 
     def apply(self, changes: DataFrame, row_count: int, batch_id: int) -> None:
-        placed = FeedSales(self.sales, changes, row_count, with_reviews=False)
-        scored = restrict(self.scores.read(), changes, "order_id", row_count)
+        placed = with_customer(changes, self.customers.matching(changes, row_count))
+        scored = self.scores.matching(changes, row_count)
         unscored = (
-            dedup_keep_first(placed.orders, ["order_id"], ["update_id"])
+            dedup_keep_first(placed, ["order_id"], ["update_id"])
             .join(scored.selectExpr("order_id", "update_id AS scored_from"), "order_id", "left")
             .where("scored_from IS NULL OR update_id < scored_from")
         )
-        documents = order_documents(placed, unscored, keep=["update_id"])
+        lines = unscored.join(self.baskets.matching(changes, row_count), "order_id")
+        absent = (field for field in ORDER_REVIEWS.fields if field.name not in lines.columns)
+        unreviewed = lines.withColumns({f.name: F.lit(None).cast(f.type) for f in absent})
+        documents = nest_order(clean(unreviewed), keep=["update_id"])
         self.scores.merge(self.scorer.score(purchase_time_rows(documents, keep=["update_id"])))
 
     def result(self) -> DataFrame:

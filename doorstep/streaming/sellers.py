@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.etl.documents import first_items
 from doorstep.etl.lines import is_delivered, is_late
 from doorstep.etl.sales import RawSales
 from doorstep.etl.updates import latest_orders, usable_updates
-from doorstep.operators.joins import restrict
 from doorstep.reports.deliveries import MIN_SELLER_ORDERS
 from doorstep.schema import CUSTOMERS
 from doorstep.session import materialize
-from doorstep.sources.tables import StoredTable
+from doorstep.sources.buckets import BucketedTable, lookup_table
 from doorstep.streaming.core import StreamJob
 from doorstep.streaming.totals import StoredTotals
 
@@ -39,7 +37,8 @@ class LateSellers(StreamJob):
         self.updates = updates
         self.sales = sales
         self.min_orders = min_orders
-        self.contributions = StoredTable(
+        self.customers = lookup_table(sales.tables(CUSTOMERS).select("customer_id"), "customer_id")
+        self.contributions = BucketedTable(
             self.spark, f"{self.location}/contributions", self.CONTRIBUTIONS, ["order_id"]
         )
         self.totals = StoredTotals(
@@ -52,9 +51,9 @@ class LateSellers(StreamJob):
         return self.updates
 
     def apply(self, changes: DataFrame, row_count: int, batch_id: int) -> None:
-        customers = restrict(self.sales.tables(CUSTOMERS), changes, "customer_id", row_count)
+        customers = self.customers.matching(changes, row_count)
         latest = _counted(latest_orders(usable_updates(changes, customers)))
-        before = restrict(self.contributions.read(), changes, "order_id", row_count).selectExpr(
+        before = self.contributions.matching(changes, row_count).selectExpr(
             "order_id", "seller_id", "struct(orders, late_orders, version) AS before"
         )
         newer = materialize(
@@ -79,8 +78,7 @@ class LateSellers(StreamJob):
     def _start_from_loaded_orders(self) -> None:
         loaded = _counted(self.sales.orders).select("order_id", "orders", "late_orders")
         self.contributions.replace(
-            first_items(self.sales.items)
-            .join(loaded, "order_id", "left")
+            self.sales.first_items.join(loaded, "order_id", "left")
             .fillna(0, ["orders", "late_orders"])
             .withColumn("version", F.lit(None))
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep.operators.joins import restrict
-from doorstep.sources.tables import StoredTable
+from doorstep.sources.buckets import BucketedTable
 
 
 class StoredTotals:
@@ -15,7 +15,7 @@ class StoredTotals:
         self.keys = StructType.fromDDL(key_schema).names
         self.counters = counters
         schema = ", ".join([key_schema, *(f"{name} bigint" for name in (*counters, "batch_id"))])
-        self.table = StoredTable(spark, path, schema, self.keys)
+        self.table = BucketedTable(spark, path, schema, self.keys)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch_id")
@@ -29,7 +29,8 @@ class StoredTotals:
         # In a struct, a null key matches like any other.
         key = F.struct(*self.keys)
         steps = steps.select(*self.keys, *self.counters).withColumn("_key", key)
-        stored = restrict(self.table.read().withColumn("_key", key), steps, "_key", step_count)
+        nearby = self.table.matching(steps, step_count).withColumn("_key", key)
+        stored = restrict(nearby, steps, "_key", step_count)
         totals = self._sums(
             steps.unionByName(stored, allowMissingColumns=True),
             F.bool_or(F.col("batch_id").eqNullSafe(batch_id)).alias("_moved"),

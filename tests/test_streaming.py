@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from doorstep.etl.conform import screen
 from doorstep.etl.documents import order_documents
 from doorstep.etl.sales import RawSales, with_customer
 from doorstep.etl.updates import as_orders
@@ -17,7 +18,17 @@ from doorstep.jobs.training import save_purchase_time_model
 from doorstep.ml.features import purchase_time_rows
 from doorstep.operators.frames import literal_rows
 from doorstep.plans import inputs
-from doorstep.schema import CUSTOMERS, ORDER_UPDATE_SCHEMA, ORDERS, PRODUCTS, SELLERS
+from doorstep.schema import (
+    CUSTOMERS,
+    LINE_NO,
+    ORDER_REVIEWS,
+    ORDER_UPDATE_SCHEMA,
+    ORDERS,
+    PRODUCTS,
+    SELLERS,
+)
+from doorstep.session import materialize
+from doorstep.sources import buckets
 from doorstep.sources.parquet import parquet_exports, read_order_updates
 from doorstep.sources.tables import StoredTable
 from doorstep.streaming.alerts import ProblemAlerts, match_signals
@@ -26,14 +37,22 @@ from doorstep.streaming.orders import DailyLateCounts, OrderStates, OverdueOrder
 from doorstep.streaming.reviews import ReviewLoader
 from doorstep.streaming.scoring import OrderScores
 from doorstep.streaming.sellers import LateSellers
-from tests.support import NO_COALESCING, QUICK_FOREST, assert_same_rows, settings, sql_rows
+from tests.support import (
+    NO_COALESCING,
+    QUICK_FOREST,
+    assert_same_rows,
+    recorded_plans,
+    settings,
+    sql_rows,
+)
 
 LATEST = "row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, update_id DESC) = 1"
 LATE = "customer_delivery_timestamp > estimated_delivery_date"
 
 
 @pytest.fixture(autouse=True)
-def two_state_stores(spark):
+def two_state_stores_and_several_buckets(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 200)
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
@@ -96,10 +115,10 @@ def replay(spark, messy_dir, tmp_path):
 
 
 def test_reviews_load_as_in_the_batch(replay, sales, messy_dir):
-    job = replay(lambda _, reviews, at: ReviewLoader(reviews, sales.tables(ORDERS), at), 2)
+    job = replay(lambda _, reviews, at: ReviewLoader(reviews, sales.tables(ORDERS), at), 3)
     assert_same_rows(job.result(), sql_rows(messy_dir, "FROM loaded_reviews"))
-    rejected = sql_rows(messy_dir, "FROM first_reviews ANTI JOIN loaded_reviews USING (review_id)")
-    assert_same_rows(job.quarantine.read().drop("reason"), rejected)
+    screened = screen(ORDER_REVIEWS, sales.exports(ORDER_REVIEWS), sales.tables)
+    assert_same_rows(job.quarantine.read(), screened.where("reason IS NOT NULL"))
 
 
 def test_order_states(replay, messy_dir):
@@ -198,3 +217,8 @@ def test_streamed_scores_equal_batch_scores(spark, replay, sales, messy_dir, tmp
     flat = purchase_time_rows(order_documents(sales, placed, ["update_id"]), ["update_id"])
     assert job.result().count() > 100
     assert_same_rows(job.result(), job.scorer.score(flat).select(*job.result().columns))
+
+    batch = materialize(as_orders(firsts))
+    with recorded_plans(spark) as plans:
+        job.apply(batch, batch.count(), batch_id=9)
+    assert not [plan for plan in plans if LINE_NO in plan], "A batch read an export."
