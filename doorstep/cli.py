@@ -10,21 +10,21 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.etl.sales import RawSales, Sales
-from doorstep.jobs import documents, end_to_end, incremental, load, reports, training, validate
+from doorstep.jobs import documents, end_to_end, load, reports, training, validate
 from doorstep.jobs.backfill import UNKNOWN_MONTH, MonthlyHistory
 from doorstep.ml.examples import NotEnoughData
 from doorstep.ml.metrics import classification_report
 from doorstep.ml.models import Forest
 from doorstep.ml.split import TEST
 from doorstep.plans.catalogue import all_queries
-from doorstep.quality.integrity import table_row_counts
-from doorstep.schema import CUSTOMERS, ORDER_UPDATE_SCHEMA, ORDERS, TableSource
+from doorstep.schema import CUSTOMERS, ORDERS, TableSource
 from doorstep.session import build_session
 from doorstep.sources.csv import DEFAULT_PATTERN, csv_exports
 from doorstep.sources.tables import publish
 from doorstep.sources.warehouse import Warehouse
 from doorstep.streaming.alerts import ProblemAlerts
 from doorstep.streaming.core import review_feed, update_feed
+from doorstep.streaming.feed import WarehouseFeed
 from doorstep.streaming.orders import DailyLateCounts, OrderStates, OverdueOrders
 from doorstep.streaming.reviews import ReviewLoader
 from doorstep.streaming.scoring import OrderScores
@@ -67,8 +67,7 @@ class Inputs:
 
     @cached_property
     def exports(self) -> TableSource:
-        multiline = not self.options.no_line_breaks
-        return csv_exports(self.spark, self.option("csv"), self.options.pattern, multiline)
+        return csv_exports(self.spark, self.option("csv"), self.options.pattern)
 
     @property
     def sales(self) -> Sales:
@@ -154,11 +153,30 @@ def score(inputs: Inputs) -> None:
     _show(scores.orderBy(scores.probability.desc()))
 
 
+def drift(inputs: Inputs) -> None:
+    """Publish how far each month's orders are from all earlier ones, and show the farthest."""
+    distances = training.monitor_drift(inputs.warehouse.documents, inputs.path("drift"))
+    _show(distances.orderBy(distances.distance.desc()))
+
+
 def update(inputs: Inputs) -> None:
-    """Apply the change feed to the stored tables and documents."""
-    updates = inputs.spark.read.schema(ORDER_UPDATE_SCHEMA).parquet(inputs.option("updates"))
-    incremental.apply_feed(inputs.warehouse, inputs.exports, updates)
-    _show(table_row_counts(inputs.warehouse.read))
+    """Apply the new files of the change feed to the stored tables and documents."""
+    _show(WarehouseFeed(inputs.update_feed, inputs.warehouse, inputs.exports).catch_up())
+
+
+def reconcile(inputs: Inputs) -> None:
+    """Publish where the stored documents depart from the stored tables."""
+    collection, output = inputs.warehouse.documents, inputs.path("reconciliation")
+    findings = documents.reconcile_documents(inputs.sales, collection, output)
+    _show(findings.groupBy("finding", "field").count())
+    if not findings.isEmpty():
+        raise CommandFailed("The documents are out of date.")
+
+
+def register(inputs: Inputs) -> None:
+    """Make the six tables known to SQL under a namespace, and describe them."""
+    load.register_tables(inputs.warehouse, inputs.options.namespace)
+    _show(load.describe_tables(inputs.spark, inputs.options.namespace))
 
 
 def backfill(inputs: Inputs) -> None:
@@ -176,8 +194,8 @@ def export(inputs: Inputs) -> None:
 
 
 def reset(inputs: Inputs) -> None:
-    """Empty the six tables and drop the documents."""
-    load.reset(inputs.warehouse)
+    """Empty the six tables, drop the documents, and list the folders that can now be removed."""
+    print(*load.reset(inputs.warehouse), sep="\n")
 
 
 def stream(inputs: Inputs) -> None:
@@ -201,9 +219,6 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--warehouse", help="where tables, documents, reports and models are kept")
     shared.add_argument("--csv", help="the folder of CSV exports")
     shared.add_argument("--pattern", default=DEFAULT_PATTERN, help="an export's file name or glob")
-    shared.add_argument(
-        "--no-line-breaks", action="store_true", help="no CSV field has one, so files can be split"
-    )
     shared.add_argument("--updates", help="the folder in which order updates land as Parquet")
     shared.add_argument("--reviews", help="the folder in which raw reviews land as Parquet")
     shared.add_argument("--output", help="where to publish an export or a query's result")
@@ -214,12 +229,14 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     parsers = {}
     stages = (run, ingest, check, build, report, analyze)
-    for command in (*stages, train, score, update, backfill, export, reset, stream, query):
+    upkeep = (register, update, reconcile, backfill, export, reset)
+    for command in (*stages, train, score, drift, *upkeep, stream, query):
         about = inspect.getdoc(command)
         parsers[command] = commands.add_parser(command.__name__, parents=[shared], help=about)
         parsers[command].set_defaults(command=command)
     for command in (run, analyze, train):
         parsers[command].add_argument("--trees", type=int, default=Forest.trees)
+    parsers[register].add_argument("namespace")
     parsers[backfill].add_argument("--first", default="", metavar="YYYY-MM")
     parsers[backfill].add_argument("--last", default=UNKNOWN_MONTH, metavar="YYYY-MM")
     parsers[backfill].add_argument("--replace", action="store_true", help="redo finished months")

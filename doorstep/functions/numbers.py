@@ -48,3 +48,11 @@ def great_circle_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column)
     along = F.pow(F.sin(F.radians(lng_b - lng_a) / 2), 2)
     haversine = across + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * along
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+
+
+def plain_decimal(value: Column) -> Column:
+    """A double below 10^20 as the shortest text that reads back as it, without an exponent."""
+    attempts = [F.format_string(f"%.{digits - 1}e", value) for digits in (15, 16, 17)]
+    shortest = F.coalesce(*(F.when(text.try_cast("double") == value, text) for text in attempts))
+    exact = shortest.try_cast("decimal(38, 18)")
+    return F.coalesce(F.call_function("format_number", exact, F.lit("0." + "#" * 18)), shortest)

@@ -1,4 +1,4 @@
-"""Building the document collection, reading from it and exporting it."""
+"""Building the document collection, auditing it, reading from it and exporting it."""
 
 import logging
 from collections.abc import Iterable
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from doorstep.etl.documents import order_documents
 from doorstep.etl.sales import Sales
 from doorstep.operators.nested import nested_project
+from doorstep.quality.reconciliation import document_findings
 from doorstep.schema import DOCUMENT_SCHEMA
 from doorstep.sources.json_lines import json_scan, json_sink
-from doorstep.sources.tables import StoredTable
+from doorstep.sources.tables import StoredTable, publish
 
 logger = logging.getLogger(__name__)
 
@@ -41,6 +42,11 @@ def build_documents(sales: Sales, collection: StoredTable) -> DataFrame:
     return collection.read()
 
 
+def reconcile_documents(sales: Sales, collection: StoredTable, output: str) -> DataFrame:
+    """Publish where the collection departs from what `sales` give now, changing neither."""
+    return publish(document_findings(collection.read(), order_documents(sales)), output)
+
+
 def document_scan(collection: StoredTable, paths: Iterable[str]) -> DataFrame:
     """Fetch only the listed dotted paths of the stored documents, keeping their nesting."""
     return nested_project(collection.read(), paths)

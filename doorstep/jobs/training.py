@@ -15,6 +15,7 @@ from doorstep.etl.documents import order_documents
 from doorstep.etl.lines import is_open
 from doorstep.etl.sales import Sales
 from doorstep.ml import metrics, state_models
+from doorstep.ml.drift import feature_drift
 from doorstep.ml.enrichment import ENRICHED_FEATURES, enriched_features
 from doorstep.ml.examples import Examples, prepare, require_trainable
 from doorstep.ml.features import (
@@ -117,6 +118,11 @@ def score_open_orders(sales: Sales, model_path: str, output: str) -> DataFrame:
     return publish(scored.select(*columns), output)
 
 
+def monitor_drift(collection: StoredTable, output: str) -> DataFrame:
+    """Publish how far each month's stored documents have moved from all earlier ones."""
+    return publish(feature_drift(collection.read()), output)
+
+
 def _purchase_time_scorer(examples: Examples, learner: Learner) -> Scorer:
     model = fit(learner, examples.train, examples.train_sizes, PURCHASE_TIME_FEATURES)
     return Scorer(model, examples.codes)

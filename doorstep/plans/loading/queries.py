@@ -1,5 +1,7 @@
 """Loading the exports into tables, and accounting for what is left out."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.etl import conform
@@ -69,6 +71,12 @@ def validate_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate.validate_tables(warehouse)
 
 
+def publish_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the six tables under a new SQL namespace, and describe them through their names."""
+    warehouse, exports = inputs.empty_warehouse(spark), parquet_exports(spark, data_dir)
+    return load.publish_tables(warehouse, exports, f"doorstep_{uuid.uuid4().hex}")
+
+
 def database_extract(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Append the loaded orders to the database at `url` and extract the delivered ones again.
 

@@ -69,6 +69,11 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.split_summary(stratified_split(spark, data_dir))
 
 
+def monitor_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's purchase-time features and late share are from all earlier months'."""
+    return training.monitor_drift(inputs.stored_documents(spark, data_dir), scratch_folder(spark))
+
+
 @no_rows_if_untrainable(_SCORES)
 def train_late_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explore the documents, fit the forest on all ten features, evaluate it and score them all."""

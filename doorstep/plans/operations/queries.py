@@ -9,9 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.etl.sales import Sales
-from doorstep.jobs import incremental, load
+from doorstep.jobs import documents, incremental, load
 from doorstep.jobs.backfill import MonthlyHistory, months_of
-from doorstep.jobs.documents import build_documents
 from doorstep.jobs.end_to_end import Progress, StageEnded, TablesStored, run_steps
 from doorstep.operators.frames import literal_rows
 from doorstep.plans import inputs
@@ -75,9 +74,18 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents, then rebuild only those of the orders in the change feed."""
-    collection, sales = inputs.empty_warehouse(spark).documents, inputs.sales(spark, data_dir)
-    build_documents(sales, collection)
-    return incremental.refresh_documents(collection, sales, read_order_updates(spark, data_dir))
+    warehouse, sales = inputs.empty_warehouse(spark), inputs.sales(spark, data_dir)
+    documents.build_documents(sales, warehouse.documents)
+    return incremental.refresh_documents(warehouse, sales, read_order_updates(spark, data_dir))
+
+
+def reconcile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a warehouse, apply the change feed to its tables only, and audit the stale documents."""
+    warehouse, exports = inputs.empty_warehouse(spark), parquet_exports(spark, data_dir)
+    _fill(warehouse, exports)
+    incremental.update_tables(warehouse, exports, read_order_updates(spark, data_dir))
+    sales, output = Sales(warehouse.read, exports), f"{warehouse.location}/reconciliation"
+    return documents.reconcile_documents(sales, warehouse.documents, output)
 
 
 def apply_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,21 +93,21 @@ def apply_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, exports = inputs.empty_warehouse(spark), parquet_exports(spark, data_dir)
     _fill(warehouse, exports)
     incremental.apply_feed(warehouse, exports, read_order_updates(spark, data_dir))
-    documents = warehouse.documents.read().selectExpr("'order_documents'", "count(*)")
-    return table_row_counts(warehouse.read).union(documents)
+    collection = warehouse.documents.read().selectExpr("'order_documents'", "count(*)")
+    return table_row_counts(warehouse.read).union(collection)
 
 
 def backfill_documents_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill half of the months and stop, resume for the rest, then rewrite the first month."""
-    documents = inputs.stored_documents(spark, data_dir).read()
-    history, months = MonthlyHistory(spark, scratch_folder(spark)), months_of(documents)
-    history.backfill(documents, max_months=len(months) // 2)
-    history.backfill(documents)
+    stored = inputs.stored_documents(spark, data_dir).read()
+    history, months = MonthlyHistory(spark, scratch_folder(spark)), months_of(stored)
+    history.backfill(stored, max_months=len(months) // 2)
+    history.backfill(stored)
     if months:
-        history.backfill(documents, first=months[0], last=months[0], replace=True)
+        history.backfill(stored, first=months[0], last=months[0], replace=True)
     return history.summary()
 
 
 def _fill(warehouse: Warehouse, exports: TableSource) -> None:
     load.load_all(warehouse, exports)
-    build_documents(Sales(warehouse.read, exports), warehouse.documents)
+    documents.build_documents(Sales(warehouse.read, exports), warehouse.documents)

@@ -7,11 +7,14 @@ from string import Template
 def standalone(query: str, after_feed: bool = False) -> str:
     """Put the relations of `relations.sql` before a query, so that it needs only the exports.
 
-    With `after_feed`, they describe the data once the change feed is merged into the orders.
+    With `after_feed`, they describe the data once the change feed is merged into the orders. In
+    either case `later_documents` are the documents of that later state.
     """
     relations = Template((files(__package__) / "relations.sql").read_text("utf-8"))
-    orders = "merged_orders" if after_feed else "exported_orders"
-    return f"{relations.substitute(orders=orders)}SELECT * FROM (\n{query}\n)"
+    named = relations.substitute(orders="merged_orders" if after_feed else "exported_orders")
+    if "later_documents" in query:
+        named += f", later_documents AS ({standalone('FROM order_documents', after_feed=True)})\n"
+    return f"{named}SELECT * FROM (\n{query}\n)"
 
 
 def statement(name: str, after_feed: bool = False) -> str:

@@ -49,12 +49,18 @@ def test_a_day_of_operations(spark, doorstep, sample_dir, tmp_path):
         ("backfill", "--first", "2021-02", "--last", "2021-03"): "Finished 2021-02 2021-03\n",
         ("export", "--output", f"{tmp_path}/json"): f"Exported {count} documents",
         ("update", "--updates", str(feed)): "order_items",
+        ("reconcile",): "finding",
+        ("register", "market"): "customer_unique_id",
+        ("drift",): "baseline_orders",
         ("check",): "orphan_items",
     }
     for command, shown in commands.items():
         status, output = doorstep(*command)
         assert (status, shown in output) == (0, True), command
     assert stored("order_documents").count() > count
+    written = stored("order_documents").folder.latest()
+    assert doorstep("update", "--updates", str(feed))[0] == 0
+    assert stored("order_documents").folder.latest() == written
 
     assert doorstep("reset")[0] == 0
     status, output = doorstep("report")

@@ -99,3 +99,10 @@ def test_great_circle_distances(spark):
     rows = [(1.5, 2.5, 1.5, 2.5), (0.0, 0.0, 90.0, 0.0), (8.0, 0.0, -8.0, 180.0), (None, 0, 0, 0)]
     km = evaluate(spark, numbers.great_circle_km, "a double, b double, c double, d double", rows)
     assert km == [0.0, pytest.approx(6371 * math.pi / 2), pytest.approx(6371 * math.pi), None]
+
+
+def test_plain_decimals_are_the_shortest_that_read_back(spark):
+    values = [0.0, 4500.0, -0.5, 1e-6, 0.1 + 0.2, 1e7, 2e17, 999_999.99**3, 123_456_789.125]
+    expected = [np.format_float_positional(value, trim="-") for value in values]
+    rows = [(value,) for value in (*values, None)]
+    assert evaluate(spark, numbers.plain_decimal, "x double", rows) == [*expected, None]

@@ -10,17 +10,27 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from doorstep.etl.conform import screen
 from doorstep.etl.documents import order_documents
 from doorstep.etl.sales import Sales
 from doorstep.jobs import documents, end_to_end, incremental, load, reports, validate
 from doorstep.jobs.backfill import MonthlyHistory, months_of, purchase_month
 from doorstep.plans.sql import statement
-from doorstep.schema import CUSTOMERS, LINE_NO, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
+from doorstep.schema import CUSTOMERS, LINE_NO, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, PRODUCTS, TABLES
 from doorstep.sources.csv import csv_exports
 from doorstep.sources.parquet import parquet_exports, read_order_updates
 from doorstep.sources.tables import StoredTable
 from doorstep.sources.warehouse import Warehouse
-from tests.support import QUICK_FOREST, assert_matches_sql, assert_same_rows, sql_rows
+from tests.support import QUICK_FOREST, assert_matches_sql, assert_same_rows, physical_plan, sql_rows
+
+DIGEST_COLUMNS = {
+    "delivery_split": ("label", "mean_days"),
+    "top_late_states": ("customer_state", "mean_extra_days"),
+    "worst_categories": ("category", "mean_score"),
+    "problem_orders": ("order_id", "review.score"),
+    "delivery_day_buckets": ("bucket", "NULL"),
+    "late_sellers_by_count": ("seller_id", "late_pct"),
+}
 
 
 @pytest.fixture(scope="module")
@@ -98,11 +108,23 @@ def test_registered_tables_follow_a_warehouse_given_by_relative_path(spark, ware
     load.register_tables(warehouse, "shop")
     assert spark.catalog.getTable("shop.orders").description == ORDERS.comment
     assert spark.table("shop.orders").count() == warehouse.table(ORDERS).count() > 0
-    warehouse.table(ORDERS).truncate()
+    assert spark.table("shop.order_items").dtypes == warehouse.read(ORDER_ITEMS).dtypes
+
+    changes = warehouse.read(ORDERS).where("order_status != 'delivered'")
+    warehouse.table(ORDERS).merge(changes.withColumn("approved_at", F.lit(None)), "order_status < 'p'")
+    merged = warehouse.read(ORDERS)
+    assert_same_rows(spark.table("shop.orders"), merged)
     load.register_tables(warehouse, "shop")
+    assert_same_rows(spark.table("shop.orders"), merged)
+    load.reset(Warehouse(spark, warehouse.location))
     assert spark.table("shop.orders").count() == 0
 
 
+def test_stored_items_are_reduced_to_one_per_order_before_they_are_joined(warehouse):
+    plan = physical_plan(Sales(warehouse.read).first_items)
+    assert plan.rindex("Join ") < plan.index("WindowGroupLimit")
+
+
 def test_validation_finds_orphans_and_sorts_the_master_view(spark, warehouse):
     for parent, child in ((CUSTOMERS, ORDERS), (PRODUCTS, ORDER_ITEMS)):
         key = F.col(parent.key[0])
@@ -124,7 +146,10 @@ def test_the_standard_reports_are_published_and_can_be_rerun(spark, warehouse, m
     for name, size in sizes.items():
         written = StoredTable(spark, f"{tmp_path}/{name}").read()
         assert_matches_sql(written, messy_dir, statement(f"reports/{name}"))
-        assert written.count() == size
+        item, metric = DIGEST_COLUMNS[name]
+        listed = [(row.position, row.item, row.metric) for row in digest if row.report == name]
+        assert_same_rows(written.selectExpr("position", item, f"double({metric})"), listed)
+        assert len(listed) == size
     totals = StoredTable(spark, f"{tmp_path}/totals").read().first()
     for name in ("delivery_split", "delivery_day_buckets"):
         assert sum(row.orders for row in digest if row.report == name) == totals.documents
@@ -142,6 +167,57 @@ def test_applying_the_feed_equals_a_rebuild_even_twice(spark, warehouse, exports
     assert again.select("action").distinct().collect() == [("unchanged",)]
 
 
+def test_slices_of_the_feed_in_any_order_equal_one_pass(spark, warehouse, exports, messy_dir):
+    def power_cut(*_):
+        raise OSError("power cut")
+
+    updates = read_order_updates(spark, messy_dir)
+    first, second, third = (updates.where(F.pmod(F.hash("update_id"), 3) == n) for n in range(3))
+    incremental.apply_feed(warehouse, exports, third)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(incremental, "_reload", power_cut)
+        incremental.apply_feed(warehouse, exports, first)
+    for later in (second, first.union(third)):
+        incremental.apply_feed(warehouse, exports, later)
+
+    stored = {
+        "loaded_orders": warehouse.read(ORDERS),
+        "loaded_items": warehouse.read(ORDER_ITEMS),
+        "loaded_reviews": warehouse.read(ORDER_REVIEWS),
+        "order_documents": warehouse.documents.read(),
+    }
+    for name, rows in stored.items():
+        assert_same_rows(rows, sql_rows(messy_dir, f"FROM {name}", after_feed=True))
+    for spec in (ORDER_ITEMS, ORDER_REVIEWS):
+        rejected, raw = warehouse.quarantine(spec.name).read(), exports(spec)
+        assert_same_rows(rejected, screen(spec, raw, warehouse.read).where("reason IS NOT NULL"))
+        assert warehouse.table(spec).count() + rejected.count() == raw.count()
+    unusable = """
+        SELECT update_id FROM updates
+        WHERE (customer_id IN (SELECT customer_id FROM loaded_customers)) IS NOT TRUE
+           OR length(order_id) > 50 OR length(order_status) > 30"""
+    quarantined = warehouse.quarantine("order_updates").read().select("update_id")
+    assert_same_rows(quarantined, sql_rows(messy_dir, unusable))
+
+
+def test_the_audit_names_each_stale_leaf_and_changes_nothing(warehouse, exports, tmp_path):
+    sales, collection = Sales(warehouse.read, exports), warehouse.documents
+    assert documents.reconcile_documents(sales, collection, str(tmp_path / "audit")).isEmpty()
+    one = collection.read().orderBy("order_id").limit(1)
+    order_id, city = one.select("order_id", "seller.city").first()
+    altered = {
+        "product": F.col("product").withField("volume_cm3", F.lit(2.5e17)),
+        "seller": F.col("seller").withField("city", F.lit(" elsewhere")),
+    }
+    collection.merge(one.withColumns(altered))
+    before = collection.read().inputFiles()
+    findings = documents.reconcile_documents(sales, collection, str(tmp_path / "audit")).collect()
+    volume, seller = sorted(findings)
+    assert volume[:4] == (order_id, "product.volume_cm3", "differs", "250000000000000000")
+    assert seller == (order_id, "seller.city", "differs", " elsewhere", city)
+    assert sorted(collection.read().inputFiles()) == sorted(before)
+
+
 def test_a_backfill_resumes_and_replaces_single_months(spark, warehouse, tmp_path):
     stored, history = warehouse.documents.read(), MonthlyHistory(spark, str(tmp_path / "history"))
     first, second, third, *rest = months_of(stored)
