@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from doorstep.jobs import training
 from doorstep.ml import state_models
+from doorstep.ml.enrichment import ENRICHED_FEATURES
 from doorstep.ml.examples import NotEnoughData, prepare, require_trainable
 from doorstep.ml.features import (
     ALL_FEATURES,
@@ -74,12 +75,14 @@ def test_the_split_ignores_layout_and_favours_no_range_of_ids(spark):
     assert all(150 < size < 250 for _, size in per_thousand)
 
 
-def test_the_default_forest_has_two_hundred_differently_seeded_trees(spark):
-    parts = Forest().estimators(len(ALL_FEATURES))
+@pytest.mark.parametrize(("rows", "part_count"), [(1_000, 8), (1_000_000, 1)])
+def test_the_default_forest_has_two_hundred_differently_seeded_trees(spark, rows, part_count):
+    parts = Forest().estimators(len(ALL_FEATURES), rows)
+    assert len(parts) == part_count
     assert sum(part.getNumTrees() for part in parts) == 200
     assert len({part.getSeed() for part in parts}) == len(parts)
     for part in parts:
-        assert (part.getMaxDepth(), part.getMinInstancesPerNode()) == (12, 5)
+        assert (part.getMaxDepth(), part.getMinInstancesPerNode(), part.getMaxBins()) == (12, 5, 128)
         assert part.getFeatureSubsetStrategy() == "3"
 
 
@@ -94,6 +97,47 @@ def test_the_late_model_learns_and_writes_its_evaluation(spark, sample_dir, coll
         assert not stored(spark, tmp_path, analysis.__name__).isEmpty()
 
 
+@pytest.fixture
+def fits(monkeypatch):
+    """Records the learner and features that a query asks for, and fits a quicker forest."""
+    asked = []
+
+    def quick_fit(learner, train, sizes, features):
+        asked.append((learner, tuple(features)))
+        return fit(QUICK_FOREST, train, sizes, features)
+
+    for module in (training, queries):
+        monkeypatch.setattr(module, "fit", quick_fit)
+    return asked
+
+
+@pytest.mark.parametrize(
+    ("query", "learner", "features", "least_auc"),
+    [
+        (queries.train_late_model, Forest(), ALL_FEATURES, 0.8),
+        (queries.train_purchase_time_model, Forest(), PURCHASE_TIME_FEATURES, 0.65),
+        (queries.train_boosted_model, Boosting(), PURCHASE_TIME_FEATURES, 0.65),
+        (queries.train_enriched_model, Forest(), ENRICHED_FEATURES, 0.65),
+    ],
+)
+def test_each_query_fits_its_own_model(spark, sample_dir, fits, query, learner, features, least_auc):
+    assert held_out_auc(query(spark, sample_dir), sample_dir) >= least_auc
+    assert fits == [(learner, tuple(features))]
+
+
+def test_the_review_score_and_the_promise_matter_most(spark, sample_dir, fits):
+    ranked = queries.feature_importance(spark, sample_dir).orderBy("position").collect()
+    assert fits == [(Forest(), ALL_FEATURES)]
+    assert {row.feature for row in ranked[:2]} == {"review_score", "promised_days"}
+
+
+def test_open_orders_with_a_short_promise_score_higher(spark, sample_dir, fits):
+    scores = queries.score_open_orders(spark, sample_dir)
+    means = dict(scores.groupBy(F.col("promised_days") <= 14).avg("probability").collect())
+    assert fits == [(Forest(), PURCHASE_TIME_FEATURES)]
+    assert means[True] > means[False]
+
+
 def test_a_fit_depends_on_the_rows_and_not_on_their_layout(examples):
     def scores(train):
         model = fit(QUICK_FOREST, train, examples.train_sizes, PURCHASE_TIME_FEATURES)

@@ -5,13 +5,21 @@ from pathlib import Path
 
 import pytest
 
-from doorstep import plans
+import doorstep.plans
 from doorstep.plans.catalogue import all_queries
 from doorstep.plans.sql import statement
 from doorstep.session import concurrently
-from tests.support import NO_COALESCING, assert_matches_sql, physical_plan, settings
+from tests.support import (
+    NO_BROADCASTS,
+    NO_COALESCING,
+    assert_matches_sql,
+    physical_plan,
+    recorded_plans,
+    settings,
+)
 
-NAMES = sorted(f"{f.parent.name}/{f.stem}" for f in Path(plans.__file__).parent.glob("*/*.sql"))
+SQL_FILES = Path(doorstep.plans.__file__).parent.glob("*/*.sql")
+NAMES = sorted(f"{file.parent.name}/{file.stem}" for file in SQL_FILES)
 AFTER_FEED = {"operations/refresh_documents", "operations/apply_order_feed"}
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
@@ -23,10 +31,11 @@ def test_on_sample_messy_and_empty_exports(spark, sample_dir, messy_dir, empty_d
     def check(data_dir):
         result = query(spark, data_dir)
         assert_matches_sql(result, data_dir, sql)
-        plan = physical_plan(result)
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        plans.append(physical_plan(result))
 
-    concurrently(spark, [partial(check, folder) for folder in (sample_dir, messy_dir, empty_dir)])
+    with recorded_plans(spark) as plans:
+        concurrently(spark, [partial(check, each) for each in (sample_dir, messy_dir, empty_dir)])
+    assert not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
 
 
 @pytest.mark.parametrize(
@@ -41,7 +50,7 @@ def test_on_sample_messy_and_empty_exports(spark, sample_dir, messy_dir, empty_d
     ],
 )
 def test_with_the_plans_that_large_data_gets(spark, messy_dir, name):
-    with settings(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_COALESCING | NO_BROADCASTS):
         result = all_queries()[Path(name).name](spark, messy_dir)
         assert_matches_sql(result, messy_dir, statement(name))
 
@@ -51,3 +60,10 @@ def test_a_report_scans_only_the_exports_that_it_needs_and_each_once(spark, samp
     assert plan.count("FileScan") == 5
     assert "review_id" not in plan
     assert "payment_value" not in plan
+
+
+def test_the_ledger_joins_each_parent_once(spark, messy_dir):
+    with settings(spark, NO_BROADCASTS), recorded_plans(spark) as plans:
+        all_queries()["reject_ledger"](spark, messy_dir)
+    # Five references to parents, and each of the six tables to its own repeated keys.
+    assert sum(plan.count("Join ") for plan in plans) == 5 + 6
