@@ -1,4 +1,9 @@
-"""Six made-up orders whose documents and reports were worked out by hand."""
+"""A made-up craft market whose documents and reports were worked out by hand.
+
+Order A spans a leap day and is paid in two parts. B has two items and two reviews, and is late by
+seven hours. C comes twice, D has neither review nor payment, E is under way, F has no items, and G
+belongs to an unknown customer.
+"""
 
 from datetime import datetime
 from decimal import Decimal
@@ -13,50 +18,75 @@ from doorstep.ml.features import flatten_features, label_encode
 from doorstep.ml.split import balanced_weights, class_sizes
 from doorstep.quality import audits, integrity
 from doorstep.reports import deliveries, exploration, lines, orders
+from doorstep.schema import TABLES
 from doorstep.sources.parquet import parquet_exports
 from doorstep.sources.warehouse import Warehouse
 from tests import datasets
 from tests.support import assert_same_rows
 
-CUSTOMER_STATES = {"c1": "SP", "c2": "RJ", "c3": "MG", "c4": "PR", "c5": "BA"}
-SELLER_STATES = {"s1": "SP", "s2": "RS", "s3": "GO"}
+# Record, person and state.
+CUSTOMERS = [
+    ("ana-1", "ana", "NW"),
+    ("ana-2", "ana", "NW"),
+    ("bo-1", "bo", "SE"),
+    ("cy-1", "cy", "SE"),
+    ("di-1", "di", "EA"),
+    ("bo-1", "bo", "XX"),
+]
+SELLER_STATES = {"kiln": "NW", "loom": "SE", "forge": "EA"}
 # Category, weight, length, height and width.
 PRODUCTS = {
-    "p1": ("electronics", 300, 20, 10, 15),
-    "p2": ("furniture_decor", 4_500, 80, 60, 40),
-    "p3": ("health_beauty", 150, 12, 8, 5),
-    "p4": ("computers_accessories", 820, 25, 15, 10),
-    "p5": ("toys", 200, 30, 20, 20),
-}
-# Customer, purchase, delivery, estimated day and score. The order without a delivery is canceled.
-ORDERS = {
-    "o1": ("c1", "03-12 10:30", "03-19 14:00", "03-21", 5),
-    "o2": ("c2", "04-05 09:15", "04-18 16:00", "04-15", 2),
-    "o3": ("c3", "05-20 14:00", "05-27 11:00", "05-30", 5),
-    "o4": ("c4", "06-01 08:00", "06-20 17:00", "06-12", 1),
-    "o5": ("c5", "07-10 16:00", None, "07-25", 3),
-    "o6": ("c1", "08-03 11:00", "08-10 13:00", "08-15", None),
+    "mug": ("Cerámica ", 400, 10, 10, 12),
+    "rug": ("home textiles", 2_600, 120, 15, 15),
+    "knife": ("cutlery", 250, 30, 2, 5),
+    "kite": (None, None, 50, 4, None),
 }
+# Order, customer, status, purchase, delivery and estimated day.
+ORDERS = [
+    ("A", "ana-1", "delivered", "02-26 18:00", "03-02 09:00", "03-05"),
+    ("B", "bo-1", "delivered", "04-01 08:00", "04-11 07:00", "04-11"),
+    ("C", "cy-1", "delivered", "05-10 12:00", "06-04 12:00", "05-24"),
+    ("C", "cy-1", "canceled", "05-10 12:00", None, "05-24"),
+    ("D", "ana-2", "delivered", "07-01 23:30", "07-17 00:10", "07-20"),
+    ("E", "di-1", "shipped", "08-15 10:00", None, "08-30"),
+    ("F", "di-1", "delivered", "09-01 10:00", "09-03 10:00", "09-10"),
+    ("G", "nobody", "delivered", "09-05 10:00", "09-25 10:00", "09-10"),
+    ("H", "cy-1", "delivered", "10-01 06:00", "10-04 05:59", "10-06"),
+]
 # Order, position, product, seller and price.
 ITEMS = [
-    ("o1", 1, "p1", "s1", "189.90"),
-    ("o2", 1, "p2", "s2", "650.00"),
-    ("o2", 2, "p3", "s1", "89.90"),
-    ("o3", 1, "p4", "s3", "420.00"),
-    ("o4", 1, "p5", "s2", "120.00"),
-    ("o4", 2, "p1", "s1", "189.90"),
-    ("o5", 1, "p3", "s3", "89.90"),
-    ("o6", 1, "p2", "s2", "620.00"),
+    ("A", 1, "mug", "kiln", "14.00"),
+    ("A", 2, "mug", "kiln", "14.00"),
+    ("B", 2, "knife", "forge", "55.50"),
+    ("B", 1, "rug", "loom", "210.00"),
+    ("B", 1, "rug", "loom", "1.00"),
+    ("C", 1, "rug", "loom", "199.00"),
+    ("D", 1, "kite", "loom", "31.25"),
+    ("E", 1, "knife", "forge", "60.00"),
+    ("G", 1, "mug", "kiln", "14.00"),
+    ("H", 1, "knife", "forge", "48.00"),
+]
+# Review, order and score.
+REVIEWS = [
+    ("v1", "A", 4),
+    ("v3", "B", 5),
+    ("v2", "B", 2),
+    ("v4", "C", 1),
+    ("v5", "F", 3),
+    ("v6", "H", 5),
+]
+# Order, type, installments and value.
+PAYMENTS = [
+    ("A", "voucher", 1, "10.00"),
+    ("A", "card", 3, "26.00"),
+    ("B", None, 0, "273.50"),
+    ("C", "transfer", 2, "203.00"),
+    ("H", "card", 1, "52.00"),
 ]
 
 
 def at(time):
-    return time and datetime.fromisoformat(f"2018-{time}")
-
-
-def order_row(key, customer, bought, arrived, due, _score):
-    status = "delivered" if arrived else "canceled"
-    return key, customer, status, at(bought), None, None, at(arrived), at(f"{due} 23:59:59")
+    return time and datetime.fromisoformat(f"2024-{time}")
 
 
 def ranked(report):
@@ -73,16 +103,16 @@ def warehouse(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def sales(spark, warehouse, tmp_path_factory):
     raw = {
-        "raw_customers": [(c, f"person {c}", "1", "town", s) for c, s in CUSTOMER_STATES.items()],
+        "raw_customers": [(key, person, "1", "town", state) for key, person, state in CUSTOMERS],
         "raw_sellers": [(seller, "2", "port", state) for seller, state in SELLER_STATES.items()],
         "raw_products": [(p, kind, 1, 1, 1, *sizes) for p, (kind, *sizes) in PRODUCTS.items()],
-        "raw_orders": [order_row(key, *values) for key, values in ORDERS.items()],
-        "raw_order_items": [(*item, None, Decimal(price), 10) for *item, price in ITEMS],
-        "raw_order_reviews": [
-            (f"r{key}", key, score, None, None, None, None)
-            for key, (*_, score) in ORDERS.items()
-            if score
+        "raw_orders": [
+            (*order, at(bought), None, None, at(arrived), at(due))
+            for *order, bought, arrived, due in ORDERS
         ],
+        "raw_order_items": [(*item, None, Decimal(price), 4) for *item, price in ITEMS],
+        "raw_order_reviews": [(*review, None, None, None, None) for review in REVIEWS],
+        "raw_order_payments": [(*payment, Decimal(value)) for *payment, value in PAYMENTS],
     }
     exports = parquet_exports(spark, datasets.write(raw, tmp_path_factory.mktemp("exports")))
     load_all(warehouse, exports)
@@ -94,93 +124,97 @@ def documents(sales, warehouse):
     return build_documents(sales, warehouse.documents)
 
 
-def test_tables_and_lines(sales):
-    assert [n for _, n in integrity.table_row_counts(sales.tables).collect()] == [5, 8, 5, 6, 5, 3]
-    assert (order_lines(sales).count(), delivered_lines(sales).count()) == (8, 7)
-    gates = [("orders", 6, 1_000), ("deliveries", 5, 500), ("model_rows", 5, 50)]
+def test_tables_and_quarantines(sales, warehouse):
+    assert [n for _, n in integrity.table_row_counts(sales.tables).collect()] == [5, 8, 6, 7, 4, 3]
+    rejected = {
+        (spec.name, row[1], row.reason)
+        for spec in TABLES
+        for row in warehouse.quarantine(spec.name).read().collect()
+    }
+    assert rejected == {
+        ("customers", "bo-1", "repeated_key"),
+        ("orders", "C", "repeated_key"),
+        ("orders", "G", "missing_parent"),
+        ("order_items", "B", "repeated_key"),
+        ("order_items", "G", "missing_parent"),
+    }
+
+
+def test_lines(sales):
+    assert (order_lines(sales).count(), delivered_lines(sales).count()) == (10, 9)
+    gates = [("orders", 7, 1_000), ("deliveries", 6, 500), ("model_rows", 5, 50)]
     assert_same_rows(integrity.volume_gates(sales), [(*gate, False) for gate in gates])
-    assert_same_rows(audits.cleaning_audit(sales), [(7, 1, 5, 5)])
-    late_rates = [("lines", 7, 4, 400 / 7), ("documents", 5, 2, 40.0)]
+    assert_same_rows(audits.cleaning_audit(sales), [(9, 1, 3, 4)])
+    late_rates = [("lines", 9, 5, 500 / 9), ("documents", 5, 2, 40.0)]
     assert_same_rows(lines.late_summary(sales), late_rates)
 
 
 def test_documents(documents):
     assert_same_rows(
-        documents.select("order_id", "seller.id", "delivery.*", "review.score"),
+        documents.select("order_id", "seller.id", "payment.*", "delivery.*", "review.score"),
         [
-            ("o1", "s1", 9, 7, False, 5),
-            ("o2", "s2", 10, 13, True, 2),
-            ("o3", "s3", 10, 6, False, 5),
-            ("o4", "s2", 11, 19, True, 1),
-            ("o6", "s2", 12, 7, False, 0),
+            ("A", "kiln", "voucher", 36.0, 3, 7, 4, False, 4),
+            ("B", "loom", "unknown", 273.5, 1, 9, 9, True, 2),
+            ("C", "loom", "transfer", 203.0, 2, 13, 25, True, 1),
+            ("D", "loom", "unknown", 0.0, 1, 18, 15, False, 0),
+            ("H", "forge", "card", 52.0, 1, 4, 2, False, 5),
         ],
     )
-    assert documents.where("order_id = 'o6'").first().asDict(recursive=True) == {
-        "order_id": "o6",
+    assert documents.where("order_id = 'D'").first().asDict(recursive=True) == {
+        "order_id": "D",
         "status": "delivered",
-        "purchased_at": "2018-08-03 11:00:00",
-        "customer": {"id": "person c1", "city": "town", "state": "SP"},
-        "seller": {"id": "s2", "city": "port", "state": "RS"},
-        "product": {
-            "id": "p2",
-            "category": "furniture_decor",
-            "weight_g": 4_500,
-            "volume_cm3": 192_000,
-        },
+        "purchased_at": "2024-07-01 23:30:00",
+        "customer": {"id": "ana", "city": "town", "state": "NW"},
+        "seller": {"id": "loom", "city": "port", "state": "SE"},
+        "product": {"id": "kite", "category": "sin_categoria", "weight_g": 0, "volume_cm3": 0},
         "payment": {"type": "unknown", "value": 0, "installments": 1},
-        "delivery": {"promised_days": 12, "actual_days": 7, "late": False},
+        "delivery": {"promised_days": 18, "actual_days": 15, "late": False},
         "review": {"score": 0, "title": "sin_reseña", "text": ""},
     }
+    rug = documents.where("order_id = 'B'").first().product
+    assert rug == ("rug", "home_textiles", 2_600, 27_000)
 
 
 def test_reports_on_orders(sales):
     assert ranked(orders.late_by_status(sales.orders)) == [
-        ("delivered", 5, 5, 2, "40.00"),
-        ("canceled", 1, 0, 0, None),
+        ("delivered", 6, 6, 2, "33.33"),
+        ("shipped", 1, 0, 0, None),
     ]
     assert ranked(orders.category_review_scores(sales)) == [
-        ("toys", 1, "1.00"),
-        ("furniture_decor", 1, "2.00"),
-        ("health_beauty", 2, "2.50"),
-        ("electronics", 2, "3.00"),
-        ("computers_accessories", 1, "5.00"),
-    ]
-    assert ranked(orders.state_ticket(sales)) == [
-        ("SP", 2, "404.95"),
-        ("BA", 1, "89.90"),
-        ("MG", 1, "420.00"),
-        ("PR", 1, "154.95"),
-        ("RJ", 1, "369.95"),
+        ("home textiles", 3, "2.67"),
+        ("Cerámica ", 2, "4.00"),
+        ("cutlery", 3, "4.00"),
+        (None, 0, None),
     ]
+    tickets = ranked(orders.state_ticket(sales))
+    assert tickets == [("SE", 3, "128.13"), ("NW", 2, "19.75"), ("EA", 1, "60.00")]
     statuses = ranked(orders.status_review_scores(sales))
-    assert statuses == [("delivered", 5, "2.67"), ("canceled", 1, "3.00")]
+    assert statuses == [("delivered", 5, "3.50"), ("shipped", 1, None)]
 
 
 def test_reports_on_documents(documents):
     split = ranked(deliveries.delivery_split(documents))
-    assert split == [(False, "A tiempo", 3, 20 / 3), (True, "Tardío", 2, 16.0)]
-    assert ranked(deliveries.top_late_states(documents)) == [("PR", 1, 8.0), ("RJ", 1, 3.0)]
-    assert ranked(deliveries.worst_categories(documents, k=3)) == [
-        ("toys", 1, 1.0),
-        ("furniture_decor", 1, 2.0),
-        ("computers_accessories", 1, 5.0),
-    ]
-    assert [row[0] for row in ranked(deliveries.problem_orders(documents))] == ["o2", "o4"]
+    assert split == [(False, "A tiempo", 3, 7.0), (True, "Tardío", 2, 17.0)]
+    assert ranked(deliveries.top_late_states(documents)) == [("SE", 2, 6.0)]
+    worst = ranked(deliveries.worst_categories(documents, k=2))
+    assert worst == [("home_textiles", 2, 1.5), ("ceramica", 1, 4.0)]
+    assert [row[0] for row in ranked(deliveries.problem_orders(documents))] == ["B", "C"]
     assert deliveries.document_totals(documents).first() == (5, 2, 2)
-    assert ranked(deliveries.delivery_day_buckets(documents)) == [("0", 1), ("7", 3), ("14", 1)]
+    weekly = ranked(deliveries.delivery_day_buckets(documents))
+    assert weekly == [("0", 2), ("7", 1), ("14", 1), ("21", 1)]
     fine = deliveries.delivery_day_buckets(documents, deliveries.FIVE_DAY_BOUNDS)
-    assert ranked(fine) == [("5", 3), ("10", 1), ("15", 1)]
-    rates = ranked(exploration.state_late_rate(documents))
-    assert rates == [("PR", 1, 1.0), ("RJ", 1, 1.0), ("MG", 1, 0.0), ("SP", 2, 0.0)]
+    assert ranked(fine) == [("0", 2), ("5", 1), ("15", 1), ("20", 1)]
+    assert ranked(exploration.state_late_rate(documents)) == [("SE", 3, 2 / 3), ("NW", 2, 0.0)]
 
 
 def test_sellers_need_enough_orders(documents):
     assert ranked(deliveries.late_sellers_by_count(documents)) == []
-    assert ranked(deliveries.late_sellers_by_rate(documents, min_orders=3)) == [("s2", 3, 2, 2 / 3)]
+    by_rate = ranked(deliveries.late_sellers_by_rate(documents, min_orders=3))
+    assert by_rate == [("loom", 3, 2, 2 / 3)]
     assert ranked(deliveries.late_sellers_by_count(documents, min_orders=1)) == [
-        ("s2", "s2...", "RS", 3, 2, 66.7),
-        ("s1", "s1...", "SP", 1, 0, 0.0),
-        ("s3", "s3...", "GO", 1, 0, 0.0),
+        ("loom", "loom...", "SE", 3, 2, 66.7),
+        ("forge", "forge...", "EA", 1, 0, 0.0),
+        ("kiln", "kiln...", "NW", 1, 0, 0.0),
     ]
 
 
@@ -188,7 +222,7 @@ def test_codes_and_class_weights(documents):
     flat = flatten_features(documents)
     codes = label_encode(flat, ["category"]).orderBy("code").collect()
     assert [(row.code, row.value) for row in codes] == list(
-        enumerate(["computers_accessories", "electronics", "furniture_decor", "toys"])
+        enumerate(["ceramica", "cutlery", "home_textiles", "sin_categoria"])
     )
     weights = flat.select("late", balanced_weights(class_sizes(flat))).distinct()
     assert_same_rows(weights, [(0, 5 / 6), (1, 5 / 4)])
