@@ -71,7 +71,7 @@ def apply_feed(warehouse: Warehouse, exports: TableSource, updates: DataFrame) -
 
 
 def _accept(warehouse: Warehouse, customers: DataFrame, updates: DataFrame) -> DataFrame:
-    """Record the updates, and return the orders that they name as the newest ever seen left them."""
+    """Record the updates, and return the orders that they name in their newest known state."""
     customers = restrict(customers, updates, "customer_id", updates.count())
     checked = materialize(find_faults(ORDERS, updates, lambda _: customers))
     usable, latest = as_orders(checked.where("reason IS NULL")), warehouse.latest_updates

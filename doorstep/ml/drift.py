@@ -23,7 +23,8 @@ def feature_drift(documents: DataFrame) -> DataFrame:
     month = "substring_index(purchased_at, '-', 2) AS month"
     rows = purchase_time_rows(documents, keep=[month]).where("month IS NOT NULL")
     orders = dict(sorted(rows.groupBy("month").count().collect()))
-    compared = list(zip(orders, orders.values(), accumulate([0, *orders.values()]), strict=False))[1:]
+    earlier = accumulate(orders.values(), initial=0)
+    compared = list(zip(orders, orders.values(), earlier, strict=False))[1:]
     months = [name for name, _, _ in compared]
 
     cumulative = running_totals(

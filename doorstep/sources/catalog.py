@@ -16,7 +16,8 @@ class NamedTable(StoredTable):
         """Give the table the qualified `name` in the session's catalog."""
         if not _NAME.fullmatch(name):
             raise ValueError(f"{name} is not a namespace and a name of letters, digits and _.")
-        declared = (f"{f.name} COMMENT {_literal(f.metadata.get('comment', ''))}" for f in self.schema)
+        comments = {field.name: field.metadata.get("comment", "") for field in self.schema}
+        declared = (f"{column} COMMENT {_literal(text)}" for column, text in comments.items())
         self.folder.add_note(_NOTE_PREFIX + name, "")
         self.spark.sql(
             f"""CREATE OR REPLACE VIEW {name} ({", ".join(declared)}) COMMENT {_literal(comment)}

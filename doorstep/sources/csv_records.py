@@ -108,9 +108,8 @@ def _records(lines: DataFrame, pieces: Sequence[Piece]) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     counted = (
-        lines.withColumns(
-            {"own_lines": F.count("*").over(so_far), "own_toggles": F.count_if("toggles").over(so_far)}
-        )
+        lines.withColumn("own_lines", F.count("*").over(so_far))
+        .withColumn("own_toggles", F.count_if("toggles").over(so_far))
         .join(_carried_counts(lines.sparkSession, pieces), ["file", "start"])
         .selectExpr(
             "value",

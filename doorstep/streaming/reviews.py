@@ -19,9 +19,9 @@ class ReviewLoader(StreamJob):
         super().__init__(orders.sparkSession, location)
         self.raw_reviews = raw_reviews
         self.orders = lookup_table(orders.select("order_id"), "order_id")
-        spec = ORDER_REVIEWS
+        spec, rejected = ORDER_REVIEWS, ORDER_REVIEWS.raw_schema.add("reason", "string")
         self.reviews = self._table(spec.name, spec.schema, spec.key)
-        self.quarantine = self._table("quarantine", spec.raw_schema.add("reason", "string"), [LINE_NO])
+        self.quarantine = self._table("quarantine", rejected, [LINE_NO])
         self.firsts = self._lookup_table("first_records", spec.raw_schema, spec.raw_key)
 
     def changes(self) -> DataFrame:

@@ -21,7 +21,13 @@ from doorstep.sources.csv import csv_exports
 from doorstep.sources.parquet import parquet_exports, read_order_updates
 from doorstep.sources.tables import StoredTable
 from doorstep.sources.warehouse import Warehouse
-from tests.support import QUICK_FOREST, assert_matches_sql, assert_same_rows, physical_plan, sql_rows
+from tests.support import (
+    QUICK_FOREST,
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    sql_rows,
+)
 
 DIGEST_COLUMNS = {
     "delivery_split": ("label", "mean_days"),
@@ -111,7 +117,8 @@ def test_registered_tables_follow_a_warehouse_given_by_relative_path(spark, ware
     assert spark.table("shop.order_items").dtypes == warehouse.read(ORDER_ITEMS).dtypes
 
     changes = warehouse.read(ORDERS).where("order_status != 'delivered'")
-    warehouse.table(ORDERS).merge(changes.withColumn("approved_at", F.lit(None)), "order_status < 'p'")
+    changes = changes.withColumn("approved_at", F.lit(None))
+    warehouse.table(ORDERS).merge(changes, delete_when="order_status < 'p'")
     merged = warehouse.read(ORDERS)
     assert_same_rows(spark.table("shop.orders"), merged)
     load.register_tables(warehouse, "shop")

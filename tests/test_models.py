@@ -82,7 +82,8 @@ def test_the_default_forest_has_two_hundred_differently_seeded_trees(spark, rows
     assert sum(part.getNumTrees() for part in parts) == 200
     assert len({part.getSeed() for part in parts}) == len(parts)
     for part in parts:
-        assert (part.getMaxDepth(), part.getMinInstancesPerNode(), part.getMaxBins()) == (12, 5, 128)
+        assert (part.getMaxDepth(), part.getMinInstancesPerNode()) == (12, 5)
+        assert part.getMaxBins() == 128
         assert part.getFeatureSubsetStrategy() == "3"
 
 
@@ -120,7 +121,7 @@ def fits(monkeypatch):
         (queries.train_enriched_model, Forest(), ENRICHED_FEATURES, 0.65),
     ],
 )
-def test_each_query_fits_its_own_model(spark, sample_dir, fits, query, learner, features, least_auc):
+def test_each_query_fits_its_model(spark, sample_dir, fits, query, learner, features, least_auc):
     assert held_out_auc(query(spark, sample_dir), sample_dir) >= least_auc
     assert fits == [(learner, tuple(features))]
 
