@@ -36,19 +36,15 @@ class CharacterJaccard:
     bands: int = 24
     rows_per_band: int = 7
 
-    def signatures(self, texts: list[str]) -> np.ndarray:
+    def shingles(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         characters = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-        lengths = np.fromiter(map(len, texts), np.int64)
-        shingles, counts = hash_shingles(characters, lengths, self.shingle_chars)
-        return one_permutation_minhash(shingles, counts, self.bands * self.rows_per_band)
+        return hash_shingles(characters, np.fromiter(map(len, texts), np.int64), self.shingle_chars)
 
-    def shingles(self, text: str) -> set[str]:
-        width = self.shingle_chars
-        return {text[start : start + width] for start in range(max(len(text) - width + 1, 1))}
+    def weights(self, repeats: np.ndarray) -> np.ndarray:
+        return np.ones(len(repeats))
 
-    def similarity(self, left: set[str], right: set[str]) -> float:
-        shared = len(left & right)
-        return shared / (len(left) + len(right) - shared)
+    def signatures(self, texts: list[str]) -> np.ndarray:
+        return one_permutation_minhash(*self.shingles(texts), self.bands * self.rows_per_band)
 
 
 def dedup_lines(
@@ -74,6 +70,7 @@ def dedup_lines(
     if count_as:
         row = row.withField(count_as, F.coalesce(F.array_size("numbers"), F.lit(0)))
     split = marked.withColumn("lines", F.split("row.text", "\n"))
+    # A later filter on the text cannot pass this step, and so cannot repeat the split per line.
     return split.select(F.inline(F.array(row)))
 
 
@@ -87,7 +84,8 @@ def _removals(documents: DataFrame, resemblance: CharacterJaccard) -> DataFrame:
         .withColumn("node", F.xxhash64("text"))
     )
     places = materialize(lines.select("node", F.struct("key", "number").alias("place")))
-    places = with_roots(places, link_similar(lines.select("node", "text"), places.count(), resemblance))
+    forest = link_similar(lines.select("node", "text"), places.count(), resemblance)
+    places = with_roots(places, forest)
     firsts = places.groupBy("root").agg(F.min("place").alias("first"))
     is_repeat = F.col("place") != F.col("first")
     return (

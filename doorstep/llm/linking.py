@@ -2,14 +2,14 @@
 
 Texts that share a band's bucket are candidates. Each is first compared only with the bucket's
 *hub*, its most typical member, which joins a group of any size with one comparison per member.
-Only candidates that are still in different components afterwards are compared with each other.
-The components are therefore exactly those that verifying every candidate pair would give.
+Candidates that are still in different components afterwards are compared with each other, unless
+their sketches prove them too different. The components are therefore exactly those that verifying
+every candidate pair would give.
 """
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
-from typing import Any, Protocol
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from doorstep.llm import corpus
 from doorstep.llm.arrays import draw, hash_windows, ranges, run_heads, run_lengths
 from doorstep.llm.components import connected_components, with_roots
-from doorstep.llm.tasks import chunks, decodable, limit_batches
+from doorstep.llm.resemblance import SKETCH, Resemblance, may_be_similar, similarities, sketches
+from doorstep.llm.tasks import chunks, decodable, limit_batches, map_texts
 from doorstep.operators.joins import lookup
 from doorstep.session import materialize
 
@@ -30,23 +31,6 @@ MEMBERS_PER_SLICE = 256
 """Members of one bucket that a task pairs with that bucket's outsiders."""
 
 
-class Resemblance(Protocol):
-    """A similarity of texts and a signature whose values agree with that probability."""
-
-    threshold: float
-    bands: int
-    rows_per_band: int
-
-    def signatures(self, texts: list[str]) -> np.ndarray:
-        """One row of `bands * rows_per_band` unsigned values per text."""
-
-    def shingles(self, text: str) -> Any:
-        """What `similarity` needs of a text."""
-
-    def similarity(self, left: Any, right: Any) -> float:
-        """The exact similarity."""
-
-
 def link_similar(texts: DataFrame, count: int, resemblance: Resemblance) -> DataFrame:
     """The forest of near copies among `count` rows of `node` and `text`; see `with_roots`.
 
@@ -60,11 +44,13 @@ def link_similar(texts: DataFrame, count: int, resemblance: Resemblance) -> Data
         .agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
     )
     wanted = corpus.join_sized(texts, nodes.select("node"), "node", nodes.count() * 32, "left_semi")
-    candidates = materialize(wanted.dropDuplicates(["node"]))
+    sketch = map_texts(texts.sparkSession, partial(sketches, resemblance=resemblance), SKETCH)
+    candidates = materialize(wanted.dropDuplicates(["node"]).withColumn("sketch", sketch))
 
     spokes = _compare(_hub_pairs(nodes), candidates, resemblance)
     forest = connected_components(spokes.where("similar").select("left", "right"))
-    untried = _open_pairs(with_roots(nodes, forest)).join(spokes, ["left", "right"], "left_anti")
+    still_open = _open_pairs(with_roots(nodes, forest), candidates, resemblance.threshold)
+    untried = still_open.join(spokes, ["left", "right"], "left_anti")
     bridges = _compare(untried, candidates, resemblance).where("similar").select("left", "right")
     return connected_components(forest.union(bridges))
 
@@ -74,7 +60,7 @@ def _shared_buckets(texts: DataFrame, count: int, resemblance: Resemblance) -> D
 
     Nearly all buckets have one, so entries cross the shuffle in packed parcels rather than as rows.
     """
-    bands = resemblance.bands
+    bands, rows = resemblance.bands, resemblance.rows_per_band
     parts = max(math.ceil(count * bands / ENTRIES_PER_PART), 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,8 +69,8 @@ def _shared_buckets(texts: DataFrame, count: int, resemblance: Resemblance) -> D
             nodes, firsts = np.unique(batch["node"].to_numpy(), return_index=True)
             distinct = batch["text"].take(firsts).to_pylist()
             for chunk in chunks(distinct):
-                banded = resemblance.signatures(distinct[chunk]).reshape(len(nodes[chunk]), bands, -1)
-                buckets = draw(hash_windows(banded, banded.shape[-1])[..., 0], np.arange(bands))
+                banded = resemblance.signatures(distinct[chunk]).reshape(-1, bands, rows)
+                buckets = draw(hash_windows(banded, rows)[..., 0], np.arange(bands))
                 entries = [buckets.ravel().view(np.int64), np.repeat(nodes[chunk], bands)]
                 held.append(np.column_stack(entries))
             if sum(map(len, held)) >= ENTRIES_PER_PART:
@@ -138,7 +124,7 @@ def _hub_pairs(nodes: DataFrame) -> DataFrame:
     return _distinct_pairs(lookup(members.drop("company"), hubs, "bucket").where("node != other"))
 
 
-def _open_pairs(nodes: DataFrame) -> DataFrame:
+def _open_pairs(nodes: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """The candidates in different components. One of the two is outside its bucket's largest."""
     members = nodes.select("node", "root", F.explode("buckets").alias("bucket"))
     divided = (
@@ -152,16 +138,21 @@ def _open_pairs(nodes: DataFrame) -> DataFrame:
         )
         .where("components > 1")
     )
-    members = materialize(lookup(members, divided, "bucket"))
+    members = lookup(members, divided, "bucket")
+    members = materialize(members.join(candidates.select("node", "sketch"), "node"))
     outsiders = members.where("root != largest").select(
         "bucket",
         F.col("node").alias("other"),
         F.col("root").alias("other_root"),
+        F.col("sketch").alias("other_sketch"),
         F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
     )
     sliced = members.withColumn("slice", F.pmod("node", "slices"))
-    paired = sliced.join(outsiders, ["bucket", "slice"])
-    return _distinct_pairs(paired.where("root = largest OR root < other_root"))
+    return _distinct_pairs(
+        sliced.join(outsiders, ["bucket", "slice"])
+        .where("root = largest OR root < other_root")
+        .where(may_be_similar(F.col("sketch"), F.col("other_sketch"), threshold))
+    )
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
@@ -173,11 +164,9 @@ def _compare(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Da
     """Add whether the exact similarity of `left` and `right` makes them `similar`."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=4)(resemblance.shingles)
         for batch in batches:
-            sides = (map(shingles, batch[side].to_pylist()) for side in ("left_text", "right_text"))
-            similarities = np.fromiter(map(resemblance.similarity, *sides), float)
-            similar = pa.array(similarities >= resemblance.threshold)
+            sides = batch["left_text"].to_pylist(), batch["right_text"].to_pylist()
+            similar = pa.array(similarities(*sides, resemblance) >= resemblance.threshold)
             yield batch.select(["left", "right"]).append_column("similar", similar)
 
     for side in ("left", "right"):

@@ -8,8 +8,6 @@ shingle is one shingle. Texts without words match only their exact copies, null
 texts are recognized by a 64-bit hash, so among 10^10 about one in 10^9 is mistaken for a copy.
 """
 
-import math
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +19,10 @@ from doorstep.llm.arrays import draw, hash_shingles, owners, run_heads, run_leng
 from doorstep.llm.components import with_roots
 from doorstep.llm.linking import link_similar
 from doorstep.llm.minhash import dart_minhash
-from doorstep.llm.words import WORD_CHARACTER, split_words, word_list
+from doorstep.llm.words import WORD_CHARACTER, split_words
 from doorstep.operators.joins import lookup
 from doorstep.session import materialize
 
-Weighted = dict[tuple[bytes, ...], float]
-
 
 @dataclass(frozen=True)
 class WeightedJaccard:
@@ -42,9 +38,15 @@ class WeightedJaccard:
     bands: int = 40
     rows_per_band: int = 8
 
-    def signatures(self, texts: list[str]) -> np.ndarray:
+    def shingles(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        shingles, counts = hash_shingles(words.hashes(), words.counts, self.shingle_words)
+        return hash_shingles(words.hashes(), words.counts, self.shingle_words)
+
+    def weights(self, repeats: np.ndarray) -> np.ndarray:
+        return 1 + np.log(repeats)
+
+    def signatures(self, texts: list[str]) -> np.ndarray:
+        shingles, counts = self.shingles(texts)
         text = owners(counts)
         order = np.argsort(draw(shingles, text))
         heads = run_heads(shingles[order], text[order])
@@ -53,17 +55,7 @@ class WeightedJaccard:
         once = repeats > 0
         distinct = np.bincount(text[once], minlength=len(texts))
         size = self.bands * self.rows_per_band
-        return dart_minhash(shingles[once], 1 + np.log(repeats[once]), distinct, size)
-
-    def shingles(self, text: str) -> Weighted:
-        words = word_list(text)
-        shifted = (words[step:] for step in range(min(self.shingle_words, len(words))))
-        repeats = Counter(zip(*shifted, strict=False))
-        return {shingle: 1 + math.log(count) for shingle, count in repeats.items()}
-
-    def similarity(self, left: Weighted, right: Weighted) -> float:
-        shared = math.fsum(min(weight, right.get(key, 0)) for key, weight in left.items())
-        return shared / (math.fsum(left.values()) + math.fsum(right.values()) - shared)
+        return dart_minhash(shingles[once], self.weights(repeats[once]), distinct, size)
 
 
 def duplicate_classes(
@@ -106,5 +98,5 @@ def _classes(documents: DataFrame, resemblance: WeightedJaccard) -> DataFrame:
     rows = materialize(texts.select("key", "node"))
     worded = texts.where(F.col("text").rlike(WORD_CHARACTER)).select("node", "text")
     rows = with_roots(rows, link_similar(worded, rows.count(), resemblance))
-    classes = rows.groupBy("root").agg(F.min("key").alias("first"), F.count("*").alias("class_size"))
-    return lookup(rows, classes, "root")
+    summary = F.min("key").alias("first"), F.count("*").alias("class_size")
+    return lookup(rows, rows.groupBy("root").agg(*summary), "root")

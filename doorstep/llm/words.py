@@ -43,13 +43,8 @@ class Words(NamedTuple):
         return self._replace(lengths=np.minimum(self.lengths, length))
 
 
-def word_list(text: str) -> list[bytes]:
-    """The lower-cased words of one text."""
-    return text.lower().encode().translate(_WORD_BYTES).split()
-
-
 def split_words(texts: Sequence[str]) -> Words:
-    """The words that `word_list` gives, for several texts."""
+    """The lower-cased words of the texts."""
     return _split([text.lower().encode() for text in texts], _WORD_BYTES)
 
 

@@ -1,7 +1,11 @@
 """Small corpora for the tests, and brute-force helpers. Every text in here is made up."""
 
+import math
 import random
+import re
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Sequence
+from functools import cache
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +68,32 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return frame.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
 
 
+def word_list(text: str) -> list[str]:
+    """The lower-cased words of a text."""
+    return re.findall("[a-z0-9\x80-\U0010ffff]+", text.lower())
+
+
+@cache
+def word_shingles(text: str) -> dict:
+    """The runs of five words with their weights."""
+    words = word_list(text)
+    runs = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+    return {run: 1 + math.log(count) for run, count in runs.items() if run}
+
+
+@cache
+def character_shingles(line: str) -> dict:
+    """The runs of five characters, each of weight 1."""
+    return {line[at : at + 5]: 1 for at in range(max(len(line) - 4, 1))}
+
+
+def jaccard(*sets: dict) -> float:
+    """The weighted Jaccard similarity of two sets; 0 if they share nothing."""
+    small, large = sorted(sets, key=len)
+    shared = sum(min(weight, large.get(key, 0)) for key, weight in small.items())
+    return shared and shared / (sum(small.values()) + sum(large.values()) - shared)
+
+
 def components(nodes: Iterable[Hashable], linked: Callable[..., bool]) -> dict:
     """Each node's component as a set, found by trying all pairs."""
     found = {node: frozenset([node]) for node in nodes}

@@ -1,14 +1,24 @@
 """Line and document deduplication against comparing all pairs."""
 
 import random
-from functools import cache
 
 import pytest
 
 from doorstep.llm import linking
 from doorstep.llm.line_dedup import dedup_lines
 from doorstep.llm.near_dedup import WeightedJaccard, drop_near_duplicates, duplicate_classes
-from tests.llm.corpora import components, documents, lowest, odd_rows, prose, reword
+from doorstep.llm.resemblance import similarities
+from tests.llm.corpora import (
+    character_shingles,
+    components,
+    documents,
+    jaccard,
+    lowest,
+    odd_rows,
+    prose,
+    reword,
+    word_shingles,
+)
 from tests.support import assert_same_rows
 
 
@@ -36,13 +46,8 @@ def test_one_line_of_each_component_stays(spark):
     rows = [(n, "\n".join(pool[n::30])) for n in range(30)]
     rows += [(None, "ok"), (30, rows[0][1]), *odd_rows()]
 
-    @cache
-    def shingles(line):
-        return {line[at : at + 5] for at in range(max(len(line) - 4, 1))}
-
     def similar(left, right):
-        shared = len(shingles(left) & shingles(right))
-        return 5 * shared >= 4 * (len(shingles(left)) + len(shingles(right)) - shared)
+        return jaccard(character_shingles(left), character_shingles(right)) >= 0.8
 
     lines = {line.strip() for _, text in rows for line in (text or "").split("\n")} - {""}
     component, seen, cleaned = components(lines, similar), set(), {}
@@ -63,19 +68,17 @@ def test_one_line_of_each_component_stays(spark):
 
 @pytest.fixture(scope="module")
 def corpus_and_classes():
-    source, measure = random.Random(3), WeightedJaccard()
-    texts = variants(source, 150)
-    texts += [texts[0].replace("a", "A").replace(" ", ",\n"), "Tiny text", "tiny, TEXT!", "?!", "!?"]
+    texts = variants(random.Random(3), 150)
+    texts += [texts[0].replace("a", "A").replace(" ", ",\n")]
+    texts += ["Tiny text", "tiny, TEXT!", "?!", "!?"]
     rows = [*enumerate(texts), (None, texts[1]), *odd_rows()]
-    shingles = cache(measure.shingles)
 
     def similar(left, right):
-        left, right = sorted((shingles(left), shingles(right)), key=len)
-        return bool(left) and measure.similarity(left, right) >= 0.8
+        return jaccard(word_shingles(left), word_shingles(right)) >= 0.8
 
     component = components({text or "" for _, text in rows}, similar)
-    classes = [[n for n, other in rows if (other or "") in component[text or ""]] for _, text in rows]
-    return rows, classes
+    groups = (component[text or ""] for _, text in rows)
+    return rows, [[doc_id for doc_id, text in rows if (text or "") in group] for group in groups]
 
 
 def test_classes_equal_those_of_all_pairs(spark, corpus_and_classes):
@@ -95,9 +98,6 @@ def test_exactly_one_row_of_each_class_stays(spark, corpus_and_classes):
 
 
 def test_similarity_is_jaccard_with_a_bounded_say_for_repeats():
-    def similarity(*texts):
-        return WeightedJaccard().similarity(*map(WeightedJaccard().shingles, texts))
-
-    assert similarity("a b c d e f g h", "a b c d e f g h i") == 4 / 5
-    source = random.Random(0)
-    assert similarity(*(prose(source, 30) + " la" * 5_000 for _ in range(2))) < 0.2
+    assert similarities(["a b c d e f g h"], ["a b c d e f g h i"], WeightedJaccard()) == 4 / 5
+    refrains = ([prose(random.Random(seed), 30) + " la" * 5_000] for seed in range(2))
+    assert similarities(*refrains, WeightedJaccard()) < 0.2

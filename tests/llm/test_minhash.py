@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,9 +12,18 @@ from doorstep.llm.components import connected_components
 from doorstep.llm.line_dedup import CharacterJaccard
 from doorstep.llm.minhash import dart_minhash
 from doorstep.llm.near_dedup import WeightedJaccard
-from doorstep.llm.words import split_shapes, split_words, word_list
+from doorstep.llm.resemblance import may_be_similar, similarities, sketches
+from doorstep.llm.words import split_shapes, split_words
 from doorstep.operators.frames import literal_rows
-from tests.llm.corpora import components, prose, reword
+from tests.llm.corpora import (
+    character_shingles,
+    components,
+    jaccard,
+    prose,
+    reword,
+    word_list,
+    word_shingles,
+)
 from tests.support import assert_same_rows
 
 
@@ -39,8 +49,7 @@ def test_signatures_agree_as_often_as_texts_are_similar(resemblance, words):
     lefts = [prose(source, words) + " la" * source.randrange(12) for _ in range(150)]
     rights = [reword(source, text, 1 + words // 40) for text in lefts]
     agreement = (resemblance.signatures(lefts) == resemblance.signatures(rights)).mean(axis=1)
-    shingled = (map(resemblance.shingles, side) for side in (lefts, rights))
-    errors = agreement - list(map(resemblance.similarity, *shingled))
+    errors = agreement - similarities(lefts, rights, resemblance)
     assert abs(errors.mean()) < 0.015
     assert errors.std() < 0.06
 
@@ -52,6 +61,23 @@ def test_a_signature_does_not_depend_on_the_other_texts(resemblance):
     assert np.array_equal(resemblance.signatures(texts), alone)
 
 
+@pytest.mark.parametrize(
+    ("resemblance", "shingles"),
+    [(CharacterJaccard(), character_shingles), (WeightedJaccard(), word_shingles)],
+)
+def test_similarities_are_exact_and_sketches_reject_no_similar_pair(spark, resemblance, shingles):
+    source = random.Random(12)
+    lefts = [prose(source, source.randint(12, 90)) + " la" * (n % 9) for n in range(600)]
+    rights = [reword(source, text, source.randrange(8)) for text in lefts]
+    exact = similarities(lefts, rights, resemblance)
+    assert np.allclose(exact, list(map(jaccard, map(shingles, lefts), map(shingles, rights))))
+    pairs = pa.table({"a": sketches(lefts, resemblance), "b": sketches(rights, resemblance)})
+    frame = spark.createDataFrame(pairs)
+    passed = frame.select(may_be_similar(frame.a, frame.b, 0.8)).toArrow()[0].to_numpy()
+    assert passed[exact >= 0.8].all()
+    assert passed[exact < 0.7].mean() < 0.02
+
+
 def test_darts_respect_fractional_weights():
     left, right = np.array([0.25, 3.5, 1.0]), np.array([1.75, 2.0, 1.0])
     elements = np.tile(np.array([11, 22, 33], np.uint64), 2)
