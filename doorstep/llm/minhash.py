@@ -25,7 +25,7 @@ def one_permutation_minhash(elements: np.ndarray, counts: np.ndarray, size: int)
     first filled one in a random sequence of its own that is the same for all sets.
     """
     bins = (((elements & 0xFFFFFFFF) * size) >> 32).view(np.int64)
-    lowest = np.full(len(counts) * size, _EMPTY)
+    lowest = np.full(len(counts) * size, _EMPTY, np.uint64)
     np.minimum.at(lowest, np.repeat(np.arange(len(counts)) * size, counts) + bins, elements)
     signatures, seeds = lowest.copy(), mix(np.arange(size, dtype=np.uint64))
     empty = np.flatnonzero((lowest == _EMPTY) & np.repeat(counts > 0, size))
@@ -60,7 +60,7 @@ def dart_minhash(
     mass = np.bincount(owners(counts), weights)
     steps = np.ceil(size * math.log(size + 1) / 2 / mass[sets]).astype(np.int64)
 
-    earliest = np.full((len(counts), size), _EMPTY)
+    earliest = np.full((len(counts), size), _EMPTY, np.uint64)
     active, volley = np.arange(len(strips)), 0
     while len(active):
         strip = np.repeat(active, steps[active])
