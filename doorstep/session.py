@@ -30,6 +30,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -84,9 +86,15 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared scratch folder, where they outlive any executor."""
+    """Compute `rows` once into the shared scratch folder, where they outlive any executor.
+
+    The shuffle files behind them are of no more use then, and Spark is told to free them at once.
+    """
     scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    # A frame takes this setting when it is made, so the caller's own frame is not affected.
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        same_rows = rows.where("true")
+    return same_rows.checkpoint()
 
 
 def concurrently(
