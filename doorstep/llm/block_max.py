@@ -35,7 +35,8 @@ class BlockMaxIndex:
         order = np.argsort(cells, kind="stable")
         self.slots, self.values = slot[order], rows.values[order]
         sizes = np.bincount(cells, minlength=width * blocks)
-        self.sizes, self.starts = sizes.reshape(width, blocks), starts_of(sizes).reshape(width, blocks)
+        self.sizes = sizes.reshape(width, blocks)
+        self.starts = starts_of(sizes).reshape(width, blocks)
         self.maxima = np.zeros((width, blocks))
         np.maximum.at(self.maxima, (rows.columns, block), rows.values)
 

@@ -42,5 +42,5 @@ def keyed(documents: DataFrame) -> DataFrame:
 
 def without(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose key is not in the stored table `keys`."""
-    size = keys.count() * KEY_BYTES
-    return join_sized(keyed(documents), keys.select("key"), "key", size, "left_anti").select("row.*")
+    keys, size = keys.select("key"), keys.count() * KEY_BYTES
+    return join_sized(keyed(documents), keys, "key", size, "left_anti").select("row.*")

@@ -5,7 +5,7 @@ links from all of its shards are united. Every vector then searches its shards f
 widening the search for as long as it finds vectors in range, and what it finds is verified in
 double precision. Last, the links of a sample are audited against brute force.
 
-A shard too dense to be split is cut into slices, each with a graph, and the pairs between slices are
+A shard too dense to be split is cut into slices, each with a graph, and pairs between slices are
 compared exactly. Tasks return link counts and a spanning forest, never the pairs themselves.
 
 Vectors are compared only if their labels are equal and not null and they have the same length.
@@ -56,7 +56,7 @@ def embedding_components(embeddings: DataFrame, settings: GraphSearch = GraphSea
     """Per row of `vec_id`, `embedding` and `label`: its links and its component.
 
     `n_links` counts the vectors linked directly, `component_id` is the lowest id that links lead
-    to, and `kept` marks the rows that have it. `recall` is the audit's result, the same in all rows.
+    to, and `kept` marks the rows that have it. `recall` is the audit's result, equal in all rows.
     """
     limit_batches(embeddings.sparkSession)
     vector = F.col("embedding").cast("array<double>")
@@ -109,8 +109,8 @@ def _index(vectors: DataFrame, settings: GraphSearch) -> DataFrame:
 
     def build(members: pa.Table) -> pa.Table:
         members = members.sort_by("node")
-        nodes, points = members["node"].to_numpy(), unit_vectors(members["vector"])
-        edges = build_graph(points.astype(np.float32), settings.degree, settings.beam, settings.alpha)
+        nodes, points = members["node"].to_numpy(), np.float32(unit_vectors(members["vector"]))
+        edges = build_graph(points, settings.degree, settings.beam, settings.alpha)
         neighbours = pa.array([nodes[row] for row in edges], pa.list_(pa.int64()))
         return pa.table({"node": nodes, "neighbours": neighbours})
 
@@ -142,14 +142,14 @@ def _search(index: DataFrame, settings: GraphSearch) -> DataFrame:
         members = members.sort_by("node")
         nodes, points = members["node"].to_numpy(), unit_vectors(members["vector"])
         if members["low"][0] == members["high"][0]:
-            linked = _search_graph(nodes, points, members["neighbours"].combine_chunks(), settings)
+            linked = _search_graph(nodes, points, members["neighbours"], settings)
         else:
             is_low = members["slice"].to_numpy() == members["low"][0].as_py()
             linked = np.zeros((len(nodes), len(nodes)), bool)
-            linked[np.ix_(is_low, ~is_low)] = points[is_low] @ points[~is_low].T >= settings.threshold
+            cosines = points[is_low] @ points[~is_low].T
+            linked[np.ix_(is_low, ~is_low)] = cosines >= settings.threshold
         # A pair that shares several shards counts in the lowest of them.
-        shards = members["shards"].combine_chunks()
-        member, shard = owners(shards.value_lengths().to_numpy()), shards.flatten().to_numpy()
+        member, shard = _unnested(members["shards"])
         for lower in np.unique(shard[shard < members["shard"][0].as_py()]):
             linked[np.ix_(member[shard == lower], member[shard == lower])] = False
         left, right = np.nonzero(linked)
@@ -167,10 +167,10 @@ def _search(index: DataFrame, settings: GraphSearch) -> DataFrame:
 
 
 def _search_graph(
-    nodes: np.ndarray, points: np.ndarray, neighbours: pa.Array, settings: GraphSearch
+    nodes: np.ndarray, points: np.ndarray, neighbours: pa.ChunkedArray, settings: GraphSearch
 ) -> np.ndarray:
     """The verified pairs of one slice that either side finds, as an upper triangular matrix."""
-    sources, targets = owners(neighbours.value_lengths().to_numpy()), neighbours.flatten().to_numpy()
+    sources, targets = _unnested(neighbours)
     places = np.searchsorted(nodes[:-1], targets)
     edges = np.zeros((len(nodes), len(nodes)), bool)
     edges[sources[nodes[places] == targets], places[nodes[places] == targets]] = True
@@ -185,6 +185,12 @@ def _search_graph(
     return linked
 
 
+def _unnested(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of every element."""
+    joined = lists.combine_chunks()
+    return owners(joined.value_lengths().to_numpy()), joined.flatten().to_numpy()
+
+
 def _audit(vectors: DataFrame, found: DataFrame, settings: GraphSearch) -> float:
     """The mean share of their true links that were found, over the sampled vectors with any."""
     is_probe = exact_sample(vectors, vectors.count(), settings.audit_size, "node", seed=0)
@@ -196,10 +202,11 @@ def _audit(vectors: DataFrame, found: DataFrame, settings: GraphSearch) -> float
         for batch in batches:
             spaces = batch["space"].to_numpy()
             for space in np.intersect1d(spaces, probe_spaces):
-                rows, probes = batch.filter(spaces == space), shared.value.filter(probe_spaces == space)
+                rows = batch.filter(spaces == space)
+                probes = shared.value.filter(probe_spaces == space)
                 cosines = unit_vectors(probes["vector"]) @ unit_vectors(rows["vector"]).T
-                nodes = probes["node"].to_numpy()
-                linked = (cosines >= settings.threshold) & (nodes[:, None] != rows["node"].to_numpy())
+                nodes, others = probes["node"].to_numpy(), rows["node"].to_numpy()
+                linked = (cosines >= settings.threshold) & (nodes[:, None] != others)
                 yield pa.record_batch({"node": nodes, "due": linked @ rows["copies"].to_numpy()})
 
     recall = (

@@ -102,8 +102,10 @@ def search(
 
 
 def _compare(
-    cosines: np.ndarray, queries: np.ndarray, points: np.ndarray, query: np.ndarray, point: np.ndarray
+    cosines: np.ndarray, queries: np.ndarray, points: np.ndarray, *cells: np.ndarray
 ) -> None:
+    """Fill in the cosines at the given rows and columns."""
+    query, point = cells
     cosines[query, point] = np.einsum("ij,ij->i", queries.take(query, 0), points.take(point, 0))
 
 

@@ -83,8 +83,8 @@ def fit_quality(
     # The right singular vectors are the eigenvectors of the small matrix of term products.
     _, directions = np.linalg.eigh(weighted.T @ weighted)
     basis = directions[:, ::-1][:, : min(dimensions, len(weighted))]
-    vectors = _unit((weighted @ basis).astype(float))
-    return QualityModel(idf[:, None] * basis, vectors, examples["label"].to_numpy()[order], neighbours)
+    vectors, known = _unit((weighted @ basis).astype(float)), examples["label"].to_numpy()[order]
+    return QualityModel(idf[:, None] * basis, vectors, known, neighbours)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

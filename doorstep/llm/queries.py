@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a folder of Parquet tables, with results that are easy to audit."""
+"""Each corpus operator applied to a folder of Parquet tables, with results easy to audit."""
 
 import os
 from importlib.resources import files
@@ -115,16 +115,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(documents, model).select(*_predictions(held_out))
 
 
-def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+def toxicity_model(documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """A model learned from the folder's labels of these documents, without the held-out fold."""
-    labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_TEST_FOLD))
-    return toxicity.fit_toxicity(documents, labels)
+    labels = read_table(documents.sparkSession, data_dir, "labels")
+    return toxicity.fit_toxicity(documents, labels.where(~in_fold(*TOXICITY_TEST_FOLD)))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and the labelled examples that it most resembles."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = toxicity.score_toxicity(documents, toxicity_model(spark, documents, data_dir))
+    scored = toxicity.score_toxicity(documents, toxicity_model(documents, data_dir))
     return scored.select(*_predictions(in_fold(*TOXICITY_TEST_FOLD)), "evidence")
 
 

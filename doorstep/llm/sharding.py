@@ -45,11 +45,11 @@ def measure(documents: DataFrame, tokens: Column | None = None) -> DataFrame:
     texts have size 1 and form one group.
     """
     text = corpus.text_or_empty()
-    counted = F.regexp_count(text, F.lit(r"\S+")) if tokens is None else F.coalesce(tokens, F.lit(0))
+    counted = F.regexp_count(text, F.lit(r"\S+")) if tokens is None else tokens
     return documents.withColumns(
         {
             "size": F.octet_length(text).cast("long") + 1,
-            "tokens": counted.cast("long"),
+            "tokens": F.zeroifnull(counted).cast("long"),
             "group": F.xxhash64(text),
         }
     )

@@ -202,7 +202,7 @@ def _learn_vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
 
 
 def _significant_terms(examples: DataFrame, limit: int) -> pa.Table:
-    """Terms whose holders are so often toxic that, of all terms, less than one would be by chance."""
+    """Terms whose holders are toxic so often that less than one term would be so by chance."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

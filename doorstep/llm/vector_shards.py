@@ -40,9 +40,7 @@ def overlapping_shards(
     seldom lacks a common shard. `overlap` is how near, in standard deviations of such a pair's
     offset across a border. A cluster too dense to be split stays whole, whatever its size.
     """
-    members = vectors.select(
-        "node", "vector", F.col("space").alias("shard"), F.lit(None).cast("long").alias("parent_size")
-    )
+    members = vectors.selectExpr("node", "vector", "space AS shard", "bigint(NULL) AS parent_size")
     shrank = F.coalesce(F.col("size") < _SHRINKS_TO * F.col("parent_size"), F.lit(True))
     finished = []
     while True:

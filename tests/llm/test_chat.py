@@ -42,7 +42,9 @@ def digest(text):
 def test_each_layout_is_recognized_by_its_fields(spark):
     given = records(spark, [(n, 0, json.dumps(record)) for n, (record, _) in enumerate(RECORDS)])
     expected = [
-        (n, 0, step, *turn) for n, (_, turns) in enumerate(RECORDS) for step, turn in enumerate(turns)
+        (n, 0, step, *turn)
+        for n, (_, turns) in enumerate(RECORDS)
+        for step, turn in enumerate(turns)
     ]
     assert_same_rows(canonical_turns(given.union(records(spark, [(99, 0, None)]))), expected)
 

@@ -46,7 +46,8 @@ def sparse(matrix):
 def test_the_block_max_index_finds_the_exact_neighbours(block_rows):
     source = np.random.default_rng(0)
     # Small whole numbers make the products exact and many of them equal.
-    rows, asked = (source.integers(1, 4, (n, 40)) * (source.random((n, 40)) < 0.06) for n in (300, 80))
+    vectors = source.integers(1, 4, (380, 40)) * (source.random((380, 40)) < 0.06)
+    rows, asked = np.split(vectors, [300])
     found, products = BlockMaxIndex(sparse(rows), 40, block_rows).nearest(sparse(asked), 20)
     best = np.argsort(-(asked @ rows.T), axis=1, kind="stable")[:, :20]
     assert np.array_equal(products, np.take_along_axis(asked @ rows.T, best, axis=1))

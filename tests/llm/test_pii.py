@@ -13,22 +13,22 @@ from doorstep.llm.pii import RECOGNIZERS, find_pii, redact_pii
 from tests.llm.corpora import documents, odd_rows
 from tests.support import assert_same_rows
 
-BITS = [*"a_@.-+() 0", "255", "256", "007", "1.2.3.4", "x@y.z", "4111 1111 1111 1111", "+4912345678"]
+BITS = [*"a_@.-+() 0", "255", "256", "007", "1.2.3.4", "x@y.z", "4111 111111111111", "+491234567"]
 
 
 def digits(text):
     return [int(digit) for digit in re.findall("[0-9]", text)]
 
 
-def passes_luhn(text):
-    values = (digit * (1 + place % 2) for place, digit in enumerate(reversed(digits(text))))
-    return sum(value - 9 * (value > 9) for value in values) % 10 == 0
+def is_card(text):
+    values = [digit * (1 + place % 2) for place, digit in enumerate(reversed(digits(text)))]
+    return 13 <= len(values) <= 19 and sum(value - 9 * (value > 9) for value in values) % 10 == 0
 
 
 PLAIN = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and passes_luhn(found)),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
 }
 

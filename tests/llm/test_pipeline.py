@@ -36,8 +36,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     columns = write_tables(spark, tmp_path, rows + odd_rows(), labels, [(1, question)])
     packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
 
-    left = set(range(204))
-    for (name, _), removed in zip(corpus_pipeline.STAGES, [toxic, {200}, {202}, {203}], strict=False):
+    left, removals = set(range(204)), [toxic, {200}, {202}, {203}]
+    for (name, _), removed in zip(corpus_pipeline.STAGES, removals, strict=False):
         kept = spark.read.parquet(f"{tmp_path}/out/{name}")
         left -= removed
         assert kept.dtypes == columns
