@@ -19,7 +19,7 @@ from doorstep.session import scratch_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from their labelled part finds toxic."""
-    return drop_toxic(docs, toxicity_model(spark, docs, sf_dir), DECISION_THRESHOLD)
+    return drop_toxic(docs, toxicity_model(docs, sf_dir), DECISION_THRESHOLD)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's documents and return the last one's result.
 
     Each result is written as Parquet under the stage's name, in `output_dir` or else in a new part
-    of the shared scratch folder, and read again. A lost executor thus costs at most part of a stage.
+    of the shared scratch folder, and read again. A lost executor costs at most part of a stage.
     """
     folder = output_dir or scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
