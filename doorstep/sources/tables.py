@@ -1,6 +1,6 @@
 """Parquet tables that are replaced, merged into, emptied and dropped in one visible step."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,11 +113,14 @@ class StoredTable:
                 pass
             self._after_write()
 
-    def superseded(self, for_seconds: float = 0) -> list[str]:
-        """Folders that no reader has newly opened for so long, for a retention policy to remove."""
-        bases = (version for version in self.folder.published() if version.kind != _CHANGES)
-        base = next((version for version in bases if self.folder.age(version) >= for_seconds), None)
-        return [v.path for v in self.folder.started() if v.number < base.number] if base else []
+    def superseded(self) -> list[str]:
+        """Folders that no new reader will open, for a retention policy to remove."""
+        base = next(self._bases(), None)
+        return [v.path for v in self.folder.started() if base and v.number < base.number]
+
+    def _bases(self) -> Iterator[Version]:
+        """The versions that made all before them obsolete, newest first."""
+        return (version for version in self.folder.published() if version.kind != _CHANGES)
 
     def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         *merges, snapshot = self._require_live()
@@ -147,7 +150,8 @@ class StoredTable:
 
     def _after_write(self) -> None:
         retention = float(self.spark.conf.get(RETENTION_SETTING, RETENTION_SECONDS))
-        self.folder.remove_own(self.superseded(for_seconds=retention))
+        if settled := next((v for v in self._bases() if self.folder.age(v) >= retention), None):
+            self.folder.remove_own(before=settled)
 
     def _live(self) -> list[Version]:
         """The merges in force, newest first, followed by the snapshot under them."""

@@ -8,7 +8,8 @@ that it wrote itself. Each path must have one writer at a time.
 
 import re
 import time
-from collections.abc import Iterable, Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -17,8 +18,6 @@ from pyspark.sql import SparkSession
 _MARKER = "_PUBLISHED"
 _FOLDER_NAME = re.compile(r"(\d{8})-([a-z]+)")
 
-_written_here: set[str] = set()
-
 
 class Version(NamedTuple):
     number: int
@@ -26,6 +25,10 @@ class Version(NamedTuple):
     path: str
 
 
+_written_here: defaultdict[str, deque[Version]] = defaultdict(deque)
+"""Per folder, the versions that this process made and has not yet removed, oldest first."""
+
+
 class VersionedFolder:
     """A folder of versions, such as `00000003-snapshot`, on any file system that Spark can use."""
 
@@ -55,7 +58,7 @@ class VersionedFolder:
         newest = next(self.started(), None)
         number = newest.number + 1 if newest else 1
         version = Version(number, kind, f"{self.path}/{number:08d}-{kind}")
-        _written_here.add(version.path)
+        _written_here[self.path].append(version)
         yield version
         self._files.create(self._hadoop_path(version.path, _MARKER), False).close()
 
@@ -70,11 +73,11 @@ class VersionedFolder:
         marker = self._files.getFileStatus(self._hadoop_path(version.path, _MARKER))
         return max(time.time() - marker.getModificationTime() / 1000, 0)
 
-    def remove_own(self, paths: Iterable[str]) -> None:
-        """Remove those of the versions that this process wrote, and leave all others."""
-        for path in _written_here.intersection(paths):
-            self._files.delete(self._hadoop_path(path), True)
-            _written_here.discard(path)
+    def remove_own(self, before: Version) -> None:
+        """Remove the earlier versions that this process wrote, and leave all others."""
+        own = _written_here[self.path]
+        while own and own[0].number < before.number:
+            self._files.delete(self._hadoop_path(own.popleft().path), True)
 
     def notes(self, prefix: str) -> list[str]:
         """The names of the notes that start with `prefix`, without it."""
