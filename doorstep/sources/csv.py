@@ -11,7 +11,7 @@ from doorstep.operators.joins import lookup
 from doorstep.operators.ordering import running_totals
 from doorstep.schema import LINE_NO, UNPARSED, TableSource, TableSpec
 from doorstep.session import materialize
-from doorstep.sources.csv_records import FIRST_LINE, RAGGED, read_records, survey_pieces
+from doorstep.sources.csv_records import FIRST_LINE, RAGGED, read_records, scan_pieces
 
 DEFAULT_PATTERN = "{name}.csv"
 
@@ -54,7 +54,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if missing := [name for name in wanted if name not in headers]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
     needs_numbers = wanted != schema.names
-    pieces = survey_pieces(spark, path)
+    pieces = scan_pieces(spark, path)
     if any(piece.has_breaks for piece in pieces):
         texts = read_records(spark, path, pieces, headers, wanted)
         if needs_numbers:

@@ -40,7 +40,7 @@ class Piece(NamedTuple):
     has_breaks: bool
 
 
-def survey_pieces(spark: SparkSession, path: str) -> list[Piece]:
+def scan_pieces(spark: SparkSession, path: str) -> list[Piece]:
     """The pieces of the files in order; there are as many as Spark plans tasks for."""
     line = F.col("value")
     has_break = (F.col("toggles") & line.rlike(_OPENS_FIELD)) | _without_return(line).contains("\r")
@@ -75,16 +75,17 @@ def read_records(
         .when(conforms, False)
         .otherwise(F.raise_error(F.concat(F.lit("A CSV header does not conform: "), record)))
     )
-    return materialize(
+    parsed = materialize(
         _records(_lines(spark, path), pieces)
         .withColumn("fields", fields)
-        .where(is_data)
         .select(
             *(value.alias(name) for name, value in values.items()),
             F.when(F.size("fields") != len(headers), record).alias(RAGGED),
             F.col("number").alias(FIRST_LINE),
+            is_data.alias("_is_data"),
         )
     )
+    return parsed.where("_is_data").drop("_is_data")
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:

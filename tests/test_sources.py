@@ -14,7 +14,7 @@ from doorstep.operators.frames import literal_rows
 from doorstep.plans.documents.queries import export_documents_json, scan_document_fields
 from doorstep.schema import ORDERS, PAYMENTS, TABLES, UNPARSED
 from doorstep.sources.csv import csv_scan, csv_sink
-from doorstep.sources.csv_records import survey_pieces
+from doorstep.sources.csv_records import scan_pieces
 from doorstep.sources.jdbc import embedded_database, jdbc_scan, range_slices, table_append
 from doorstep.sources.parquet import parquet_exports
 from tests.datasets import AWKWARD_TEXTS
@@ -86,7 +86,7 @@ def test_files_with_line_breaks_are_split_and_read_intact(spark, tmp_path, endin
             writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
             writer.writerows([("text", "n", "again"), *((t, n, t) for n, t in enumerate(texts))])
     with settings(spark, SMALL_SPLITS):
-        assert len(survey_pieces(spark, str(tmp_path))) > 20
+        assert len(scan_pieces(spark, str(tmp_path))) > 20
         rows = scan(spark, tmp_path, "line_no long, n int, text string, again string")
     in_file_order = rows.orderBy("line_no").drop("line_no").collect()
     assert in_file_order == 2 * [(n, text, text, None) for n, text in enumerate(texts)]
