@@ -207,7 +207,7 @@ def _significant_terms(examples: DataFrame, limit: int) -> pa.Table:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, labels = batch["text"].to_pylist(), batch["label"].to_numpy()
-            for chunk in chunks(texts, chars=2_000_000):
+            for chunk in chunks(texts, chars=500_000):
                 text, terms = _terms(texts[chunk])
                 _, once = np.unique(draw(terms, text), return_index=True)
                 terms, term = np.unique(terms[once].view(np.int64), return_inverse=True)
