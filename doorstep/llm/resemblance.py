@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from doorstep.llm.arrays import owners, run_heads, run_lengths
 from doorstep.llm.tasks import chunks
 
-_PARITIES = [f"parity_{number}" for number in range(32)]
-_BITS = 64 * len(_PARITIES)
+_BITS = 2_048
 
-SKETCH = ", ".join(["mass double", *(f"{name} bigint" for name in _PARITIES)])
+SKETCH = "mass double, parities array<bigint>"
 """A set's total weight, and the parity of its number of shingles in each of 2,048 hash bins."""
 
 
@@ -61,9 +60,9 @@ def sketches(texts: list[str], resemblance: Resemblance) -> pa.Array:
     elements, weights, text = _weighted_sets(texts, resemblance)
     bins = text * _BITS + (elements & (_BITS - 1)).view(np.int64)
     odd = np.bincount(bins, minlength=len(texts) * _BITS) & 1
-    parities = np.packbits(odd.astype(bool)).view(np.int64).reshape(len(texts), -1).T
-    masses = np.bincount(text, weights, len(texts))
-    return pa.StructArray.from_arrays([masses, *parities], ["mass", *_PARITIES])
+    parities = np.packbits(odd.astype(bool)).view(np.int64).reshape(len(texts), -1)
+    fields = [np.bincount(text, weights, len(texts)), list(parities)]
+    return pa.StructArray.from_arrays(fields, ["mass", "parities"])
 
 
 def may_be_similar(left: Column, right: Column, threshold: float) -> Column:
@@ -72,7 +71,8 @@ def may_be_similar(left: Column, right: Column, threshold: float) -> Column:
     Sets that reach it differ by at most (1 - t) / (1 + t) of their joint weight. They differ by at
     least the gap between their weights, and by one shingle per bin of unequal parity.
     """
-    unequal = sum(F.bit_count(left[name].bitwiseXOR(right[name])) for name in _PARITIES)
+    flips = F.zip_with(left["parities"], right["parities"], lambda a, b: a.bitwiseXOR(b))
+    unequal = F.aggregate(flips, F.lit(0), lambda so_far, bits: so_far + F.bit_count(bits))
     difference = F.greatest(unequal, F.abs(left["mass"] - right["mass"]))
     allowed = (left["mass"] + right["mass"]) * (1 - threshold) / (1 + threshold)
     return difference <= allowed + 1e-6
