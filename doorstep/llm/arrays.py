@@ -25,11 +25,13 @@ def draw(seeds: np.ndarray, numbers: np.ndarray) -> np.ndarray:
 def hash_windows(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of `width` consecutive values along the last axis."""
     count = values.shape[-1] - width + 1
-    hashes = values[..., :count].astype(np.uint64)
+    values = values.astype(np.uint64, copy=False)
+    hashes = values[..., :count] * _INCREMENT
     for step in range(1, width):
-        hashes *= _INCREMENT
         hashes += values[..., step : step + count]
-    return mix(hashes)
+        hashes *= _INCREMENT
+    hashes ^= hashes >> 32
+    return hashes
 
 
 def hash_shingles(values: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, ...]:

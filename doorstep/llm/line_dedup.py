@@ -10,6 +10,7 @@ repeat both id and text are one document and get the same result. Equal lines ar
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from doorstep.llm import corpus
 from doorstep.llm.arrays import hash_shingles
 from doorstep.llm.components import with_roots
 from doorstep.llm.linking import link_similar
-from doorstep.llm.minhash import one_permutation_minhash
+from doorstep.llm.minhash import lending_order, one_permutation_minhash
 from doorstep.operators.joins import lookup
 from doorstep.session import materialize
 
@@ -44,7 +45,11 @@ class CharacterJaccard:
         return np.ones(len(repeats))
 
     def signatures(self, texts: list[str]) -> np.ndarray:
-        return one_permutation_minhash(*self.shingles(texts), self.bands * self.rows_per_band)
+        return one_permutation_minhash(*self.shingles(texts), self._lenders)
+
+    @cached_property
+    def _lenders(self) -> np.ndarray:
+        return lending_order(self.bands * self.rows_per_band)
 
 
 def dedup_lines(

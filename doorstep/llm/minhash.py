@@ -18,24 +18,34 @@ _DARTS = np.searchsorted(
 ).astype(np.int8)
 
 
-def one_permutation_minhash(elements: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+def lending_order(size: int) -> np.ndarray:
+    """For each of `size` bins, all bins in a random order of its own: one row per rank."""
+    return np.argsort(draw(mix(np.arange(size, dtype=np.uint64)), np.arange(size)[:, None]), axis=0)
+
+
+def one_permutation_minhash(
+    elements: np.ndarray, counts: np.ndarray, lenders: np.ndarray
+) -> np.ndarray:
     """Signatures whose values agree with the probability of the sets' Jaccard similarity.
 
-    Each element falls in one of `size` bins, which keeps its lowest. An empty bin borrows from the
-    first filled one in a random sequence of its own that is the same for all sets.
+    Each element falls in one bin, which keeps its lowest. An empty bin borrows from the first
+    filled one in its `lending_order` (Shrivastava, 2017).
     """
-    bins = (((elements & 0xFFFFFFFF) * size) >> 32).view(np.int64)
+    size = len(lenders)
+    cells = (elements & 0xFFFFFFFF).view(np.int64)
+    cells *= size
+    cells >>= 32
+    cells += np.repeat(np.arange(len(counts)) * size, counts)
     lowest = np.full(len(counts) * size, _EMPTY, np.uint64)
-    np.minimum.at(lowest, np.repeat(np.arange(len(counts)) * size, counts) + bins, elements)
-    signatures, seeds = lowest.copy(), mix(np.arange(size, dtype=np.uint64))
-    empty = np.flatnonzero((lowest == _EMPTY) & np.repeat(counts > 0, size))
-    tried = 0
-    while len(empty):
-        attempts = np.arange(tried, 2 * tried + 1)
-        lenders = (draw(seeds, attempts[:, None]) % size).view(np.int64) - np.arange(size)
-        offered = lowest[empty + lenders[:, empty % size]]
-        signatures[empty] = offered[(offered != _EMPTY).argmax(axis=0), np.arange(len(empty))]
-        empty, tried = empty[signatures[empty] == _EMPTY], 2 * tried + 1
+    np.minimum.at(lowest, cells, elements)
+    signatures, empty = lowest.copy(), np.flatnonzero(lowest == _EMPTY)
+    bins = empty % size
+    for steps in lenders - np.arange(size):
+        if not len(empty):
+            break
+        signatures[empty] = offered = lowest[empty + steps[bins]]
+        refused = np.flatnonzero(offered == _EMPTY)
+        empty, bins = empty[refused], bins[refused]
     return signatures.reshape(-1, size)
 
 
