@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm import corpus
-from doorstep.llm.arrays import draw, hash_windows, ranges, run_heads, run_lengths
+from doorstep.llm.arrays import draw, hash_windows, mix, ranges, run_heads, run_lengths, starts_of
 from doorstep.llm.components import connected_components, with_roots
 from doorstep.llm.resemblance import SKETCH, Resemblance, may_be_similar, similarities, sketches
 from doorstep.llm.tasks import chunks, decodable, limit_batches, map_texts
@@ -27,6 +27,9 @@ from doorstep.session import materialize
 ENTRIES_PER_PART = 400_000
 """Band entries, of 16 bytes each, that a task holds at once."""
 
+WITNESSES = 8
+"""Entries of one bucket that a task sends to the bucket's owner at a time."""
+
 MEMBERS_PER_SLICE = 256
 """Members of one bucket that a task pairs with that bucket's outsiders."""
 
@@ -56,7 +59,7 @@ def link_similar(texts: DataFrame, count: int, resemblance: Resemblance) -> Data
 
 
 def _shared_buckets(texts: DataFrame, count: int, resemblance: Resemblance) -> DataFrame:
-    """The distinct `bucket` and `node` of all buckets with two or more nodes.
+    """The distinct `bucket` and `node` of the buckets that several nodes share.
 
     Nearly all buckets have one, so entries cross the shuffle in packed parcels rather than as rows.
     """
@@ -89,32 +92,46 @@ def _shared_buckets(texts: DataFrame, count: int, resemblance: Resemblance) -> D
 
 
 def _by_bucket(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Entries sorted by bucket without adjacent repeats, and the number in each bucket."""
+    """Entries sorted by bucket, and the number in each bucket."""
     entries = entries.take(np.argsort(entries[:, 0]), axis=0)
-    entries = entries.compress(run_heads(*entries.T), axis=0)
     return entries, run_lengths(run_heads(entries[:, 0]))
 
 
 def _parcels(entries: np.ndarray, parts: int) -> pa.RecordBatch:
     """Address entries to the part that owns their bucket.
 
-    Two entries prove to the owner that a bucket is shared. Any more need no decision and go to
-    negative parts by node, which spreads a hot bucket over all tasks.
+    A few `WITNESSES` show the owner that a bucket is shared. Any more entries need no decision and
+    go to negative parts by node, which spreads a hot bucket over all tasks.
     """
     entries, sizes = _by_bucket(entries)
-    address = np.where(ranges(0, sizes) < 2, entries[:, 0] % parts, ~(entries[:, 1] % parts))
-    order = np.argsort(address)
+    address = (entries[:, 0].view(np.uint64) % parts).view(np.int64)
+    crowded = sizes > WITNESSES
+    surplus = ranges(starts_of(sizes)[crowded] + WITNESSES, sizes[crowded] - WITNESSES)
+    address[surplus] = ~(entries[surplus, 1] % parts)
+    order = np.argsort(address.astype(np.min_scalar_type(-parts)), kind="stable")
     heads = np.flatnonzero(run_heads(address[order]))
     parcels = [parcel.tobytes() for parcel in np.split(entries.take(order, axis=0), heads[1:])]
     return pa.record_batch({"part": address[order[heads]], "entries": parcels})
 
 
 def _drop_lone_entries(parcels: pa.Table) -> pa.Table:
+    """Keep a part's shared buckets. One that is wholly here is renamed after its members.
+
+    A pair that shares a dozen bands thus ends up in one bucket.
+    """
     entries = np.frombuffer(b"".join(parcels["entries"].to_pylist()), np.int64).reshape(-1, 2)
-    if parcels["part"][0].as_py() >= 0:
-        entries, sizes = _by_bucket(entries)
-        entries = entries[np.repeat(sizes > 1, sizes)]
-    return pa.table({"bucket": entries[:, 0], "node": entries[:, 1]})
+    if parcels["part"][0].as_py() < 0:
+        return pa.table({"bucket": entries[:, 0], "node": entries[:, 1]})
+    entries, sizes = _by_bucket(entries)
+    crowded = entries[np.repeat(sizes >= WITNESSES, sizes)]
+    whole = entries[np.repeat((sizes > 1) & (sizes < WITNESSES), sizes)]
+    whole = whole[np.lexsort(whole.T[::-1])]
+    whole = whole[run_heads(*whole.T)]
+    sizes = run_lengths(run_heads(whole[:, 0]))
+    names = np.add.reduceat(mix(whole[:, 1].view(np.uint64)), starts_of(sizes))
+    whole[:, 0] = np.repeat(names.view(np.int64), sizes)
+    shared = np.concatenate([crowded, whole[np.repeat(sizes > 1, sizes)]])
+    return pa.table({"bucket": shared[:, 0], "node": shared[:, 1]})
 
 
 def _hub_pairs(nodes: DataFrame) -> DataFrame:
