@@ -24,6 +24,8 @@ from doorstep.llm.minhash import lending_order, one_permutation_minhash
 from doorstep.operators.joins import lookup
 from doorstep.session import materialize
 
+_BLANKS = " \t\r"
+
 
 @dataclass(frozen=True)
 class CharacterJaccard:
@@ -66,39 +68,42 @@ def dedup_lines(
     removals = materialize(_removals(documents, resemblance))
     size = removals.agg(F.sum(corpus.KEY_BYTES + 4 * F.size("numbers"))).first()[0] or 0
     marked = corpus.join_sized(corpus.keyed(documents), removals, "key", size, "left")
-    if drop_emptied:
-        marked = marked.where("emptied IS NOT TRUE")
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "numbers")
     rebuilt = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     text = F.when(F.isnull("numbers"), F.col("row.text")).otherwise(rebuilt)
     row = F.col("row").withField("text", text)
     if count_as:
         row = row.withField(count_as, F.coalesce(F.array_size("numbers"), F.lit(0)))
-    split = marked.withColumn("lines", F.split("row.text", "\n"))
-    # A later filter on the text cannot pass this step, and so cannot repeat the split per line.
-    return split.select(F.inline(F.array(row)))
+    is_cut = F.isnotnull("numbers")
+    # Filters cannot pass `inline`. Below it, one on the text would repeat the split for every line.
+    cut = marked.withColumn("lines", F.when(is_cut, F.split("row.text", "\n"))).select(
+        F.inline(F.array(F.struct(row.alias("row"), is_cut.alias("is_cut"))))
+    )
+    if drop_emptied:
+        cut = cut.where(~F.col("is_cut") | F.col("row.text").rlike(f"[^{_BLANKS}\n]"))
+    return cut.select("row.*")
 
 
 def _removals(documents: DataFrame, resemblance: CharacterJaccard) -> DataFrame:
-    """Per document that loses lines: its `key`, their `numbers`, and whether it is `emptied`."""
+    """Per document that loses lines: its `key` and their `numbers`."""
     lines = (
         documents.select(corpus.document_key(), "text")
         .select("key", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-        .withColumn("text", F.btrim("text", F.lit(" \t\r")))
+        .withColumn("text", F.btrim("text", F.lit(_BLANKS)))
         .where("text != ''")
         .withColumn("node", F.xxhash64("text"))
     )
     places = materialize(lines.select("node", F.struct("key", "number").alias("place")))
     forest = link_similar(lines.select("node", "text"), places.count(), resemblance)
-    places = with_roots(places, forest)
+    # Most lines are like no other, and are set aside before anything is ordered.
+    repeated = places.groupBy("node").count().where("count > 1").select("node")
+    alike = repeated.union(forest.select(F.explode(F.array("node", "root")))).distinct()
+    alike = materialize(with_roots(alike, forest))
+    places = corpus.join_sized(places, alike, "node", alike.count() * corpus.KEY_BYTES)
     firsts = places.groupBy("root").agg(F.min("place").alias("first"))
-    is_repeat = F.col("place") != F.col("first")
     return (
         lookup(places, firsts, "root")
+        .where("place != first")
         .groupBy(F.col("place.key").alias("key"))
-        .agg(
-            F.collect_set(F.when(is_repeat, F.col("place.number"))).alias("numbers"),
-            F.bool_and(is_repeat).alias("emptied"),
-        )
-        .where(F.size("numbers") > 0)
+        .agg(F.collect_set("place.number").alias("numbers"))
     )
