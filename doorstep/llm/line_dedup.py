@@ -10,10 +10,11 @@ repeat both id and text are one document and get the same result. Equal lines ar
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm import corpus
@@ -89,7 +90,7 @@ def _removals(documents: DataFrame, resemblance: CharacterJaccard) -> DataFrame:
     lines = (
         documents.select(corpus.document_key(), "text")
         .select("key", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-        .withColumn("text", F.btrim("text", F.lit(_BLANKS)))
+        .withColumn("text", _trimmed(F.col("text")))
         .where("text != ''")
         .withColumn("node", F.xxhash64("text"))
     )
@@ -107,3 +108,9 @@ def _removals(documents: DataFrame, resemblance: CharacterJaccard) -> DataFrame:
         .groupBy(F.col("place.key").alias("key"))
         .agg(F.collect_set("place.number").alias("numbers"))
     )
+
+
+def _trimmed(line: Column) -> Column:
+    # `btrim` walks the whole line, so it is kept to the few that need it.
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
