@@ -36,7 +36,10 @@ def chunks(texts: Sequence[str], chars: int = CHUNK_CHARS) -> Iterator[slice]:
 
 
 def map_texts(
-    spark: SparkSession, compute: Callable[[list[str]], pa.Array], returns: str
+    spark: SparkSession,
+    compute: Callable[[list[str]], pa.Array],
+    returns: str,
+    chunk_chars: int = CHUNK_CHARS,
 ) -> Column:
     """A column with `compute`'s value for each `text`; what `compute` holds is broadcast."""
     limit_batches(spark)
@@ -47,7 +50,7 @@ def map_texts(
         loaded = cloudpickle.loads(shared.value)
         for batch in batches:
             texts = batch.to_pylist()
-            yield pa.concat_arrays([loaded(texts[chunk]) for chunk in chunks(texts)])
+            yield pa.concat_arrays([loaded(texts[chunk]) for chunk in chunks(texts, chunk_chars)])
 
     # Without the mark, Catalyst would copy the call into each filter on its result.
     return over_texts.asNondeterministic()(decodable("text"))

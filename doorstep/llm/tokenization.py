@@ -1,10 +1,11 @@
 """Token ids of whole texts, from a tokenizer file of the `tokenizers` library."""
 
-import re
 import struct
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -13,13 +14,17 @@ from doorstep.llm.tasks import map_texts
 ID_BYTES = 4
 """Ids are stored as little-endian unsigned 32-bit integers, one after another."""
 
-_CACHED_WORDS, _CACHED_CHARS = 500_000, 40
+CHUNK_CHARS = 5_000_000
+"""Text whose distinct words are looked up together."""
+
+_CACHE_BYTES = 24 << 20
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(0xC0, 0x100)])))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,!?]*)")
-_PROBE = f"It's  a Probe, (of 2024)!?\n\nNaïve\tcafés. <|endoftext|> 東京 {_LETTERS} "
+_PLAIN_WORD = f"^[{_LETTERS}]+$"
+_MARKS = '.,:;!?")*#$%&'
+_PROBE = f"It's  a Probe, (of 2024)!?\n\nNaïve\tcafés. <|endoftext|> 東京 {_LETTERS}{_MARKS} "
 
 
-class Encoder(dict):
+class Encoder:
     """Encodes texts, remembering the ids of recent words where the tokenizer allows it.
 
     Most words of a corpus repeat, so this is many times faster than encoding each text afresh. It
@@ -28,35 +33,50 @@ class Encoder(dict):
     """
 
     def __init__(self, path: str, end_id: int):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.end = _packed([end_id])
         self.spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
-        self.by_word = self._word_by_word(_PROBE) == self._whole(_PROBE)
+        self.folds_case = ascii_uppercase.translate(self.spelling) == ascii_lowercase
+        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.by_word = self._word_by_word([_PROBE]).to_pylist() == [self._whole(_PROBE)]
 
     def encode(self, texts: list[str]) -> pa.Array:
         """The ids of each text, followed by the end id."""
-        ids = self._word_by_word if self.by_word else self._whole
-        return pa.array([ids(text) + self.end for text in texts], pa.binary())
-
-    def __missing__(self, word: str) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            ids = self._whole(word)
-        elif plain[2]:
-            ids = self[plain[1]] + self[plain[2]]
-        else:
-            tokens = self.tokenizer.model.tokenize(word.translate(self.spelling))
-            ids = _packed([token.id for token in tokens])
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _CACHED_CHARS:
-            self[word] = ids
-        return ids
-
-    def _word_by_word(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        ids = self._word_by_word(texts) if self.by_word else pa.array(map(self._whole, texts))
+        return pc.binary_join_element_wise(ids, self.end, b"")
+
+    def _word_by_word(self, texts: list[str]) -> pa.Array:
+        """A word of plain letters is known apart from its case and the marks that follow it."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        coded = split.flatten().dictionary_encode()
+        words, stems = coded.dictionary, pc.ascii_rtrim(coded.dictionary, _MARKS)
+        is_plain = pc.match_substring_regex(stems, _PLAIN_WORD)
+        heads = pc.if_else(is_plain, pc.ascii_lower(stems) if self.folds_case else stems, words)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+        ids = self._remembered(pa.concat_arrays([heads, tails]))
+        ids = pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), b"")
+
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Only words that are new go to the tokenizer."""
+        if self.known_words.nbytes + self.known_ids.nbytes > _CACHE_BYTES:
+            self.known_words, self.known_ids = self.known_words[:0], self.known_ids[:0]
+        known = len(self.known_words)
+        coded = pa.concat_arrays([self.known_words, words]).dictionary_encode()
+        new, tokens_of = coded.dictionary[known:], self.tokenizer.model.tokenize
+
+        def ids(word: str, is_plain: bool) -> bytes:
+            if not is_plain:
+                return self._whole(word)
+            return _packed([token.id for token in tokens_of(word.translate(self.spelling))])
+
+        columns = (new, pc.match_substring_regex(new, _PLAIN_WORD))
+        found = map(ids, *(column.to_numpy(zero_copy_only=False) for column in columns))
+        self.known_words = coded.dictionary
+        self.known_ids = pa.concat_arrays([self.known_ids, pa.array(found, pa.binary())])
+        return self.known_ids.take(coded.indices[known:])
 
     def _whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -75,7 +95,8 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
     A null or empty text has only that id. The file is read here and broadcast, so executors need
     no copy of it.
     """
-    ids = map_texts(documents.sparkSession, Encoder(tokenizer_path, end_id).encode, "binary")
+    encoder = Encoder(tokenizer_path, end_id)
+    ids = map_texts(documents.sparkSession, encoder.encode, "binary", CHUNK_CHARS)
     return documents.select("doc_id", ids.alias("ids"))
 
 
