@@ -46,7 +46,12 @@ def seller_state_delay_effects(documents: DataFrame, penalty: float = PENALTY) -
             "pull": F.col("orders") / F.col("seller_weight"),
         }
     )
-    states = _solve_states(cells, state_count, penalty)
+    # Kept by seller, the cells are shuffled in no step. Lost parts are rebuilt from the checkpoint.
+    by_seller = cells.repartition("seller").sortWithinPartitions("seller").persist()
+    try:
+        states = _solve_states(by_seller, state_count, penalty)
+    finally:
+        by_seller.unpersist()
     state_effects = broadcast_if_small(states.select("to", "effect"), state_count)
     sellers = (
         lookup(cells, state_effects, "to")

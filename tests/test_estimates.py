@@ -1,6 +1,7 @@
 """Queries that SQL cannot restate, held against exact values or a direct solution."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from doorstep.plans.logistics import queries as logistics
 from doorstep.plans.models import queries as models
 from doorstep.plans.quality.queries import null_profile
 from doorstep.reports.logistics import approx_heavy_hitters
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, recorded_plans, sql_rows
 
 
 @pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
@@ -112,6 +113,14 @@ def test_delay_effects_converge_where_sellers_and_states_are_confounded(spark):
     assert_solves_ridge_regression(seller_state_delay_effects(documents), orders)
 
 
+def test_no_step_of_the_delay_effects_shuffles_the_cells(spark, messy_dir):
+    with recorded_plans(spark) as plans:
+        logistics.seller_state_delay_effects(spark, messy_dir)
+    steps = [plan for plan in plans if "absorbed" in plan]
+    assert len(steps) > 1
+    assert not re.search(r"hashpartitioning\(seller.*ENSURE_REQUIREMENTS", "\n".join(steps))
+
+
 def odds_ratios_by_newton(rows, names):
     late, values = np.array(rows, dtype=float)[:, 0], np.array(rows, dtype=float)[:, 1:]
     spread = np.where(np.ptp(values, axis=0) > 0, values.std(axis=0), np.inf)
