@@ -8,24 +8,32 @@ index. Closer examples get larger votes, a logistic curve fitted on the examples
 votes turns the result into a probability, and the nearest examples are returned as evidence. No
 document is shuffled.
 
-A text without any term of the vocabulary, such as a null or empty one, has no neighbours and gets
-the rate at which such examples are toxic. Without examples every score is 0. Ties between examples
-are broken in a fixed order, so equal texts get equal scores.
+A text without any term of the vocabulary is compared with all examples over all its words instead.
+Examples that are near copies and have the same label count as one throughout, with their mean
+counts and their lowest id, so a text that is often repeated cannot outweigh the others.
+
+A text that shares no word with any example, such as a null or empty one, has no neighbours and
+scores like one whose neighbours are all clean. Without examples every score is 0. Ties between
+examples are broken in a fixed order, so equal texts get equal scores.
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.llm import corpus
 from doorstep.llm.arrays import draw, owners, ranges, run_heads, starts_of
 from doorstep.llm.block_max import BlockMaxIndex, SparseRows
 from doorstep.llm.examples import labelled_examples
+from doorstep.llm.near_dedup import duplicate_classes
 from doorstep.llm.tasks import chunks, decodable, limit_batches, map_texts
+from doorstep.llm.word_index import WordIndex, count_words
 from doorstep.llm.words import split_words
 from doorstep.session import materialize
 
@@ -40,17 +48,22 @@ POOLED_IDF = 0.22
 
 _NOMINEES = 5
 _CANDIDATES_PER_TERM = 25
-_QUERIES_PER_SEARCH = 256
+_CELLS = "array<struct<column: bigint, value: float>>"
 _VERDICT = "score double, evidence array<struct<doc_id: bigint, label: double, cosine: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted term hashes with their IDF, the indexed examples, and the calibration curve."""
+    """The sorted term hashes with their IDF, the examples in two indexes, and the calibration.
+
+    `word_index` has a row for every example, and `index` one for each of those in `indexed`.
+    """
 
     vocabulary: np.ndarray
     idf: np.ndarray
     index: BlockMaxIndex
+    indexed: np.ndarray
+    word_index: WordIndex
     doc_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
@@ -61,6 +74,16 @@ class ToxicityModel:
         """TF-IDF vectors of length 1."""
         return _tf_idf(_pooled_counts(texts, self.vocabulary), self.idf)
 
+    def nearest(self, texts: list[str], count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's nearest examples and their cosines: by its terms, or else by its words."""
+        vectors = self.embed(texts)
+        rows, cosines = self.index.nearest(vectors, count)
+        rows = np.append(self.indexed, -1)[rows]
+        if len(termless := np.flatnonzero(vectors.lengths == 0)):
+            words = count_words([texts[text] for text in termless])
+            rows[termless], cosines[termless] = self.word_index.nearest(words, count)
+        return rows, cosines
+
     def votes(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """The toxic share of the neighbours' weight, with one clean vote to damp distant ones."""
         weights = cosines**2
@@ -68,7 +91,7 @@ class ToxicityModel:
 
     def verdicts(self, texts: list[str]) -> pa.Array:
         """Each text's `score` and `evidence`."""
-        rows, cosines = self.index.nearest(self.embed(texts), self.neighbours)
+        rows, cosines = self.nearest(texts, self.neighbours)
         scores = _logistic(self.intercept + self.slope * self.votes(rows, cosines))
         shown = (rows >= 0) & (np.arange(self.neighbours) < EVIDENCE)
         fields = [self.doc_ids[rows[shown]], self.labels[rows[shown]], cosines[shown]]
@@ -85,35 +108,26 @@ def fit_toxicity(
     neighbours: int = 15,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` documents whose `toxic` in `labels` is 0 or 1."""
-    examples = labelled_examples(documents, labels, "toxic", max_examples)
+    examples = _group_near_copies(labelled_examples(documents, labels, "toxic", max_examples))
+    firsts = examples.where("doc_id = group")
+    table = firsts.select(F.col("doc_id").cast("long"), "label").toArrow().sort_by("doc_id")
+    doc_ids, known = (column.to_numpy() for column in table.columns)
     vocabulary = _learn_vocabulary(examples, max_terms)
-
-    def counted(texts: list[str]) -> pa.Array:
-        lengths, *cells = _pooled_counts(texts, vocabulary)
-        return _lists(lengths, pa.StructArray.from_arrays(cells, ["term", "count"]))
-
-    terms = map_texts(examples.sparkSession, counted, "array<struct<term: bigint, count: bigint>>")
-    table = examples.select(F.col("doc_id").cast("long"), "label", terms.alias("terms")).toArrow()
-    doc_ids, known, terms = (column.combine_chunks() for column in table.sort_by("doc_id").columns)
-    counts = SparseRows(*map(np.int64, (terms.value_lengths(), *terms.flatten().flatten())))
+    counts = _group_means(examples, lambda texts: _pooled_counts(texts, vocabulary))
     holders = np.bincount(counts.columns, minlength=len(vocabulary) + 1)[:-1]
     idf = np.append(1 + np.log((1 + len(table)) / (1 + holders)), POOLED_IDF)
-    vectors, known = _tf_idf(counts, idf), known.to_numpy()
+    vectors = _tf_idf(counts, idf)
 
     # Rows with the same heaviest term lie together, which makes the blocks' bounds tight.
     row, is_pooled = owners(vectors.lengths), vectors.columns == len(vocabulary)
     heaviest = np.lexsort((-vectors.values, is_pooled, row))[run_heads(row)]
     indexed = row[heaviest[np.argsort(vectors.columns[heaviest], kind="stable")]]
-    vectors = vectors.take(indexed)
-    index = BlockMaxIndex(vectors, len(idf))
-    model = ToxicityModel(
-        vocabulary, idf, index, doc_ids.to_numpy()[indexed], known[indexed], neighbours
-    )
+    index = BlockMaxIndex(vectors.take(indexed), len(idf))
+    word_index = WordIndex(_group_means(examples, count_words))
+    model = ToxicityModel(vocabulary, idf, index, indexed, word_index, doc_ids, known, neighbours)
     if not known.any():
         return model
-    votes = np.zeros(len(known))
-    votes[indexed] = _leave_one_out_votes(model, vectors)
-    intercept, slope = _calibrate(votes, known)
+    intercept, slope = _calibrate(_leave_one_out_votes(model, firsts), known)
     return replace(model, intercept=intercept, slope=slope)
 
 
@@ -133,6 +147,47 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(verdict["score"] < threshold)
 
 
+def _group_near_copies(examples: DataFrame) -> DataFrame:
+    """Add `group`, the lowest id of the near copies with the same label, and a `share` of it."""
+    size = examples.count() * corpus.KEY_BYTES
+    labels = examples.select("doc_id", "label")
+    members = corpus.join_sized(duplicate_classes(examples), labels, "doc_id", size)
+    members = materialize(members.select("doc_id", F.struct("class_id", "label").alias("kind")))
+    groups = members.groupBy("kind").agg(
+        F.min("doc_id").alias("group"), (1 / F.count("*")).alias("share")
+    )
+    members = materialize(corpus.join_sized(members, groups, "kind", size).drop("kind"))
+    return corpus.join_sized(examples, members, "doc_id", size)
+
+
+def _group_means(examples: DataFrame, compute: Callable[[list[str]], SparseRows]) -> SparseRows:
+    """Per group, in the order of their ids, the mean of the rows that `compute` gives its texts."""
+
+    def listed(texts: list[str]) -> pa.Array:
+        lengths, columns, values = compute(texts)
+        cells = pa.StructArray.from_arrays([columns, np.float32(values)], ["column", "value"])
+        return _lists(lengths, cells)
+
+    computed = map_texts(examples.sparkSession, listed, _CELLS).alias("cells")
+    members = defaultdict(list)
+    for batch in examples.select(F.col("group").cast("long"), computed).toArrow().to_batches():
+        for group, cells in zip(batch["group"].to_pylist(), batch["cells"], strict=True):
+            members[group].append([field.to_numpy() for field in cells.values.flatten()])
+    means = [_mean_row(members[group]) for group in sorted(members)]
+    lengths = np.array([len(columns) for columns, _ in means], np.int64)
+    no_cells = np.zeros(0, np.int64), np.zeros(0, np.float32)
+    return SparseRows(lengths, *map(np.concatenate, zip(no_cells, *means, strict=True)))
+
+
+def _mean_row(rows: list[list[np.ndarray]]) -> list[np.ndarray]:
+    """The mean of rows of columns and values. A single row keeps the order of its cells."""
+    if len(rows) == 1:
+        return rows[0]
+    columns, values = map(np.concatenate, zip(*rows, strict=True))
+    columns, places = np.unique(columns, return_inverse=True)
+    return [columns, np.float32(np.bincount(places, values) / len(rows))]
+
+
 def _terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every word, and of every stem of a word that is long enough."""
     words = split_words(texts)
@@ -207,22 +262,29 @@ def _significant_terms(examples: DataFrame, limit: int) -> pa.Table:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, labels = batch["text"].to_pylist(), batch["label"].to_numpy()
+            shares = batch["share"].to_numpy()
             for chunk in chunks(texts, chars=500_000):
                 text, terms = _terms(texts[chunk])
                 _, once = np.unique(draw(terms, text), return_index=True)
                 terms, term = np.unique(terms[once].view(np.int64), return_inverse=True)
-                toxic = np.bincount(term, labels[chunk][text[once]]).astype(float)
-                yield pa.record_batch({"term": terms, "holders": np.bincount(term), "toxic": toxic})
+                holders = np.bincount(term, shares[chunk][text[once]]).astype(float)
+                toxic = np.bincount(term, (shares * labels)[chunk][text[once]]).astype(float)
+                yield pa.record_batch({"term": terms, "holders": holders, "toxic": toxic})
+
+    def total(shares: Column | str) -> Column:
+        # Rounding makes a group's shares add up to 1 in any order.
+        return F.round(F.sum(shares), 8)
 
     limit_batches(examples.sparkSession)
     tallies = materialize(
-        examples.select(decodable("text").alias("text"), "label")
-        .mapInArrow(tally, "term bigint, holders bigint, toxic double")
+        examples.select(decodable("text").alias("text"), "label", "share")
+        .mapInArrow(tally, "term bigint, holders double, toxic double")
         .groupBy("term")
-        .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
+        .agg(total("holders").alias("holders"), total("toxic").alias("toxic"))
         .where("holders > 1")
     )
-    usual = examples.agg((F.sum("label") + 0.5) / (F.count("*") + 1)).first()[0] or 0.5
+    toxic_share = (total(F.col("share") * F.col("label")) + 0.5) / (total("share") + 1)
+    usual = examples.agg(toxic_share).first()[0] or 0.5
     toxic, holders = F.col("toxic"), F.col("holders")
     log_likelihood_ratio = sum(
         F.when(seen > 0, seen * F.log(seen / (holders * rate))).otherwise(0)
@@ -238,16 +300,18 @@ def _significant_terms(examples: DataFrame, limit: int) -> pa.Table:
     )
 
 
-def _leave_one_out_votes(model: ToxicityModel, vectors: SparseRows) -> np.ndarray:
-    """The vote that each indexed example gets from the others."""
-    votes = np.zeros(len(model.labels))
-    for start in range(0, len(votes), _QUERIES_PER_SEARCH):
-        own = np.arange(start, min(start + _QUERIES_PER_SEARCH, len(votes)))
-        rows, cosines = model.index.nearest(vectors.take(own), model.neighbours + 1)
-        others = rows != own[:, None]
-        voting = others & (others.cumsum(axis=1) <= model.neighbours)
-        votes[own] = model.votes(rows, cosines * voting)
-    return votes
+def _leave_one_out_votes(model: ToxicityModel, firsts: DataFrame) -> np.ndarray:
+    """The vote that the first text of each group gets from the other groups."""
+    count = model.neighbours + 1
+
+    def nearest(texts: list[str]) -> SparseRows:
+        rows, cosines = model.nearest(texts, count)
+        return SparseRows(np.full(len(texts), count), rows.ravel(), cosines.ravel())
+
+    rows, cosines = (cells.reshape(-1, count) for cells in _group_means(firsts, nearest)[1:])
+    others = rows != np.arange(len(rows))[:, None]
+    voting = others & (others.cumsum(axis=1) <= model.neighbours)
+    return model.votes(rows, cosines * voting)
 
 
 def _calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -11,8 +11,9 @@ from doorstep.llm.block_max import BlockMaxIndex, SparseRows
 from doorstep.llm.examples import in_fold, labelled_examples
 from doorstep.llm.quality import fit_quality, score_quality
 from doorstep.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from doorstep.llm.word_index import WordIndex, count_words
 from doorstep.operators.frames import literal_rows
-from tests.llm.corpora import documents, insult, odd_rows, prose
+from tests.llm.corpora import documents, insult, odd_rows, prose, reword, word_list
 from tests.support import assert_same_rows
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -91,6 +92,54 @@ def test_toxicity_is_found_calibrated_and_explained(labelled):
     assert_same_rows(drop_toxic(given, model), clean)
 
 
+def fit_texts(spark, toxic, clean):
+    texts = [*toxic, *clean]
+    labels = literal_rows(spark, [(n, 1, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    return fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+
+
+def test_many_near_copies_of_one_toxic_text_do_not_hide_other_insults(spark):
+    # The insults are made up for the test.
+    source = random.Random(12)
+    hot = f"{prose(source, 150)} zorblat zorblat"
+    toxic = [f"{prose(source, 60)} {word}" for word in ("zorblat", "kwyjibo") for _ in range(8)]
+    toxic += [hot, *(reword(source, hot, 1) for _ in range(200))]
+    model = fit_texts(spark, toxic, [prose(source, 60) for _ in range(150)])
+    asked = [f"{prose(source, 60)} {word}" for word in ("kwyjibo", "zorblat", "") for _ in range(9)]
+    scores = model.verdicts(asked).field("score").to_numpy()
+    assert list(scores >= 0.3) == [True] * 18 + [False] * 9
+    assert model.labels.sum() == 17
+
+
+def test_a_text_without_a_telling_term_is_judged_by_all_its_words(spark):
+    # The insults are made up for the test. Each is in two examples, too few to be significant.
+    source = random.Random(13)
+    insults = [f"{n:03}x" for n in range(60)]
+    toxic = [" ".join((insults * 2)[at : at + 12]) for at in range(0, 60, 6)]
+    model = fit_texts(spark, toxic, [prose(source, 60) for _ in range(40)])
+    assert len(model.vocabulary) == 0
+    rude, clean, empty = model.verdicts([" ".join(insults[3:17]), prose(source, 60), ""]).tolist()
+    assert rude["score"] > 0.8
+    assert [neighbour["label"] for neighbour in rude["evidence"]] == [1, 1, 1]
+    assert max(clean["score"], empty["score"]) < 0.1
+    assert (len(clean["evidence"]), empty["evidence"]) == (3, [])
+
+
+def test_the_word_index_finds_the_exact_neighbours():
+    source = random.Random(14)
+    texts = [prose(source, source.randint(0, 40)) for _ in range(200)] + ["", "unseen"]
+    split = [word_list(text) for text in texts]
+    words = sorted(set().union(*split))
+    counts = np.array([[own.count(word) for word in words] for own in split])
+    vectors = np.sqrt(counts) * (1 + np.log(151 / (1 + (counts[:150] > 0).sum(axis=0))))
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    expected = vectors[150:] @ vectors[:150].T
+    best = np.argsort(-expected, axis=1, kind="stable")[:, :15]
+    found, cosines = WordIndex(count_words(texts[:150])).nearest(count_words(texts[150:]), 15)
+    assert np.allclose(cosines, np.take_along_axis(expected, best, axis=1))
+    assert np.array_equal(found, np.where(cosines > 0, best, -1))
+
+
 @pytest.mark.parametrize(
     ("fit", "score"), [(fit_quality, score_quality), (fit_toxicity, score_toxicity)]
 )
