@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm import corpus
-from doorstep.llm.arrays import draw, owners, ranges, run_heads, starts_of
+from doorstep.llm.arrays import draw, owners, run_heads, starts_of
 from doorstep.llm.block_max import BlockMaxIndex, SparseRows
 from doorstep.llm.examples import labelled_examples
 from doorstep.llm.near_dedup import duplicate_classes
@@ -46,8 +46,6 @@ EVIDENCE = 3
 POOLED_IDF = 0.22
 """The weight of the column that pools all of a text's terms, chosen by cross-validation."""
 
-_NOMINEES = 5
-_CANDIDATES_PER_TERM = 25
 _CELLS = "array<struct<column: bigint, value: float>>"
 _VERDICT = "score double, evidence array<struct<doc_id: bigint, label: double, cosine: double>>"
 
@@ -104,7 +102,6 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_terms: int = 4_000,
     neighbours: int = 15,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` documents whose `toxic` in `labels` is 0 or 1."""
@@ -112,7 +109,7 @@ def fit_toxicity(
     firsts = examples.where("doc_id = group")
     table = firsts.select(F.col("doc_id").cast("long"), "label").toArrow().sort_by("doc_id")
     doc_ids, known = (column.to_numpy() for column in table.columns)
-    vocabulary = _learn_vocabulary(examples, max_terms)
+    vocabulary = _significant_terms(examples)
     counts = _group_means(examples, lambda texts: _pooled_counts(texts, vocabulary))
     holders = np.bincount(counts.columns, minlength=len(vocabulary) + 1)[:-1]
     idf = np.append(1 + np.log((1 + len(table)) / (1 + holders)), POOLED_IDF)
@@ -228,36 +225,8 @@ def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     return counts._replace(values=weights / np.sqrt(np.bincount(row, weights**2))[row])
 
 
-def _learn_vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The significant terms that are among the most telling of some toxic example.
-
-    The second condition keeps out the ordinary words of a toxic text that has many near copies.
-    """
-    significant = _significant_terms(examples, max_terms * _CANDIDATES_PER_TERM)
-    terms = significant["term"].to_numpy().view(np.uint64)
-    order = np.argsort(terms)
-    terms, purity = terms[order], significant["purity"].to_numpy()[order]
-
-    def nominate(texts: list[str]) -> pa.Array:
-        (lengths, columns, _), _ = _count_terms(texts, terms)
-        best_first = columns[np.lexsort((-purity[columns], owners(lengths)))]
-        nominees = terms[best_first[ranges(0, lengths) < _NOMINEES]].view(np.int64)
-        return _lists(np.minimum(lengths, _NOMINEES), pa.array(nominees))
-
-    nominated = (
-        examples.where("label > 0")
-        .select(map_texts(examples.sparkSession, nominate, "array<bigint>").alias("terms"))
-        .select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .orderBy(F.desc("count"), "term")
-        .limit(max_terms)
-    )
-    return np.sort(nominated.toArrow()["term"].to_numpy().view(np.uint64))
-
-
-def _significant_terms(examples: DataFrame, limit: int) -> pa.Table:
-    """Terms whose holders are toxic so often that less than one term would be so by chance."""
+def _significant_terms(examples: DataFrame) -> np.ndarray:
+    """All terms whose holders are toxic so often that less than one term would be so by chance."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -290,14 +259,13 @@ def _significant_terms(examples: DataFrame, limit: int) -> pa.Table:
         F.when(seen > 0, seen * F.log(seen / (holders * rate))).otherwise(0)
         for seen, rate in ((toxic, usual), (holders - toxic, 1 - usual))
     )
-    return (
+    significant = (
         tallies.where(toxic > holders * usual)
         .where(log_likelihood_ratio > math.log(tallies.count() + 1))
-        .select("term", ((toxic + 1) / (holders + 1 / usual)).alias("purity"))
-        .orderBy(F.desc("purity"), "term")
-        .limit(limit)
+        .select("term")
         .toArrow()
     )
+    return np.sort(significant["term"].to_numpy().view(np.uint64))
 
 
 def _leave_one_out_votes(model: ToxicityModel, firsts: DataFrame) -> np.ndarray:

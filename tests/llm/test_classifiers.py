@@ -125,6 +125,17 @@ def test_a_text_without_a_telling_term_is_judged_by_all_its_words(spark):
     assert (len(clean["evidence"]), empty["evidence"]) == (3, [])
 
 
+def test_an_insult_that_only_occurs_beside_commoner_ones_is_learned(spark):
+    # The insults are made up for the test.
+    source = random.Random(15)
+    toxic = [f"{prose(source, 60)} zorblat grumbex {'kwyjibo' * (n < 10)}" for n in range(20)]
+    model = fit_texts(spark, toxic, [prose(source, 60) for _ in range(150)])
+    # The word, its two stems and the pooled column.
+    assert model.embed(["zorblat", "grumbex", "kwyjibo"]).lengths.tolist() == [4, 4, 4]
+    (verdict,) = model.verdicts([f"{prose(source, 60)} kwyjibo kwyjibo"]).tolist()
+    assert verdict["score"] > 0.5
+
+
 def test_the_word_index_finds_the_exact_neighbours():
     source = random.Random(14)
     texts = [prose(source, source.randint(0, 40)) for _ in range(200)] + ["", "unseen"]
