@@ -3,7 +3,8 @@
 Distinct vectors are cut into overlapping cluster shards. Each shard builds a graph, and a vector's
 links from all of its shards are united. Every vector then searches its shards from their medoids,
 widening the search for as long as it finds vectors in range, and what it finds is verified in
-double precision. Last, the links of a sample are audited against brute force.
+double precision. Last, the links of a sample are audited against brute force. The rarer lone pairs
+are, the larger that sample grows, up to the whole table.
 
 A shard too dense to be split is cut into slices, each with a graph, and pairs between slices are
 compared exactly. Tasks return link counts and a spanning forest, never the pairs themselves.
@@ -13,12 +14,13 @@ Those that are null, empty or zero, or hold a null or non-finite component, link
 Repeated rows are separate vectors, linked like any other copies.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import owners
@@ -32,14 +34,18 @@ from doorstep.session import materialize
 
 _SINGLE_PRECISION_SLACK = 1e-4
 _ATTEMPTS = 3
+_FEW_LINKS = 4
+_PROBES_PER_PASS, _PROBES_PER_PRODUCT = 16_000, 256
 
 
 @dataclass(frozen=True)
 class GraphSearch:
     """Vectors with a cosine of at least `threshold` are linked.
 
-    If the audit of `audit_size` vectors finds less than `min_recall` of their links, the search is
-    repeated with twice the `beam` and `overlap`, and fails if a third attempt is no better.
+    The audit draws `audit_size` vectors, and then more until `audit_linked` of them have a few true
+    links or none is left. If those, or the ones with many links, have less than `min_recall` of
+    them found, the search is repeated with twice the `beam` and `overlap`, and fails if a third
+    attempt is no better.
     """
 
     threshold: float = 0.93
@@ -50,13 +56,15 @@ class GraphSearch:
     alpha: float = 1.2
     audit_size: int = 1_000
     min_recall: float = 0.95
+    audit_linked: int = 200
 
 
 def embedding_components(embeddings: DataFrame, settings: GraphSearch = GraphSearch()) -> DataFrame:
     """Per row of `vec_id`, `embedding` and `label`: its links and its component.
 
     `n_links` counts the vectors linked directly, `component_id` is the lowest id that links lead
-    to, and `kept` marks the rows that have it. `recall` is the audit's result, equal in all rows.
+    to, and `kept` marks the rows that have it. `recall` is the audit's result, equal in all rows,
+    and null if no two distinct vectors are near copies, which leaves nothing to measure.
     """
     limit_batches(embeddings.sparkSession)
     vector = F.col("embedding").cast("array<double>")
@@ -91,14 +99,15 @@ def embedding_components(embeddings: DataFrame, settings: GraphSearch = GraphSea
         .select("vec_id", "n_links", "component_id")
         .union(unusable.select("vec_id", F.lit(0), F.col("vec_id").alias("component_id")))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
-        .withColumn("recall", F.lit(recall))
+        .withColumn("recall", F.lit(recall).cast("double"))
     )
 
 
-def _audited_links(vectors: DataFrame, settings: GraphSearch) -> tuple[DataFrame, float]:
+def _audited_links(vectors: DataFrame, settings: GraphSearch) -> tuple[DataFrame, float | None]:
     for _ in range(_ATTEMPTS):
         found = materialize(_search(_index(vectors, settings), settings))
-        if (recall := _audit(vectors, found, settings)) >= settings.min_recall:
+        recall = _audit(vectors, found, settings)
+        if recall is None or recall >= settings.min_recall:
             return found, recall
         settings = replace(settings, beam=2 * settings.beam, overlap=2 * settings.overlap)
     raise RuntimeError(f"The graph search reached a recall of only {recall:.3f}.")
@@ -191,9 +200,27 @@ def _unnested(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return owners(joined.value_lengths().to_numpy()), joined.flatten().to_numpy()
 
 
-def _audit(vectors: DataFrame, found: DataFrame, settings: GraphSearch) -> float:
-    """The mean share of their true links that were found, over the sampled vectors with any."""
-    is_probe = exact_sample(vectors, vectors.count(), settings.audit_size, "node", seed=0)
+def _audit(vectors: DataFrame, found: DataFrame, settings: GraphSearch) -> float | None:
+    """The mean share of their true links that were found, or None if no vector has any.
+
+    Vectors with few links and with many are averaged apart and the lower mean counts, so a dense
+    group cannot hide the loss of lone pairs.
+    """
+    total, size, drawn = vectors.count(), 0, F.lit(False)
+    probes, shares = Counter(), Counter()
+    while size < total and (not size or probes["few"] < settings.audit_linked):
+        size += min(max(3 * size, settings.audit_size, 1), _PROBES_PER_PASS)
+        # A larger sample with the same seed contains the smaller one.
+        sample = exact_sample(vectors, total, size, "node", seed=0)
+        for kind, count, share in _probe(vectors, found, sample & ~drawn, settings.threshold):
+            probes[kind] += count
+            shares[kind] += share
+        drawn = sample
+    return min((shares[kind] / probes[kind] for kind in probes), default=None)
+
+
+def _probe(vectors: DataFrame, found: DataFrame, is_probe: Column, threshold: float) -> list[Row]:
+    """For the probes with `few` true links and with `many`: their number and summed found share."""
     sample = vectors.where(is_probe).select("node", "space", "vector").toArrow()
     shared = vectors.sparkSession.sparkContext.broadcast(sample)
 
@@ -202,19 +229,23 @@ def _audit(vectors: DataFrame, found: DataFrame, settings: GraphSearch) -> float
         for batch in batches:
             spaces = batch["space"].to_numpy()
             for space in np.intersect1d(spaces, probe_spaces):
-                rows = batch.filter(spaces == space)
-                probes = shared.value.filter(probe_spaces == space)
-                cosines = unit_vectors(probes["vector"]) @ unit_vectors(rows["vector"]).T
-                nodes, others = probes["node"].to_numpy(), rows["node"].to_numpy()
-                linked = (cosines >= settings.threshold) & (nodes[:, None] != others)
-                yield pa.record_batch({"node": nodes, "due": linked @ rows["copies"].to_numpy()})
-
-    recall = (
-        vectors.mapInArrow(count_links, "node bigint, due bigint")
+                rows, asked = batch.filter(spaces == space), probe_spaces == space
+                points, others = unit_vectors(rows["vector"]), rows["node"].to_numpy()
+                for probes in shared.value.filter(asked).to_batches(_PROBES_PER_PRODUCT):
+                    nodes = probes["node"].to_numpy()
+                    cosines = unit_vectors(probes["vector"]) @ points.T
+                    linked = (cosines >= threshold) & (nodes[:, None] != others)
+                    near, due = linked.sum(axis=1), linked @ rows["copies"].to_numpy()
+                    yield pa.record_batch({"node": nodes, "near": near, "due": due}).filter(due > 0)
+
+    share = F.coalesce(F.sum("links"), F.lit(0)) / F.sum("due")
+    return (
+        vectors.mapInArrow(count_links, "node bigint, near bigint, due bigint")
         .unionByName(found.where(is_probe).select("node", "links"), allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.try_divide(F.coalesce(F.sum("links"), F.lit(0)), F.sum("due")).alias("share"))
-        .agg(F.avg("share"))
-        .first()[0]
+        .agg(F.sum("near").alias("near"), share.alias("share"))
+        .where("near > 0")
+        .groupBy(F.when(F.col("near") <= _FEW_LINKS, "few").otherwise("many"))
+        .agg(F.count("*"), F.sum("share"))
+        .collect()
     )
-    return 1.0 if recall is None else recall

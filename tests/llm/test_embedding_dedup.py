@@ -80,6 +80,25 @@ def test_a_search_that_fails_its_audit_is_widened_and_then_refused(spark, rows,
     assert beams == [3, 6, 12]
 
 
+@pytest.mark.parametrize(("dense", "audit_size"), [(0, 5), (130, 1_000)])
+def test_the_audit_notices_a_lost_pair_that_is_rare_or_beside_a_dense_group(
+    spark, monkeypatch, dense, audit_size
+):
+    source, find = np.random.default_rng(10), embedding_dedup._search
+    vectors = list(unit(source.normal(size=(300, 32))))
+    vectors += [at_cosine(source, vectors[n], 0.99) for n in [0] + [1] * dense]
+    rows = [(n, np.float32(vector).tolist(), 1) for n, vector in enumerate(vectors)]
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *given: find(*given).where("links > 1"))
+    with pytest.raises(RuntimeError, match="recall of only 0.000"):
+        embedding_components(frame(spark, rows), GraphSearch(audit_size=audit_size))
+
+
+def test_recall_is_null_when_there_is_no_link_to_measure(spark):
+    result = embedding_components(frame(spark, [(1, [1.0, 0.0], 1), (2, [0.0, 1.0], 1)]))
+    assert_same_rows(result, [(1, 0, 1, True, None), (2, 0, 2, True, None)])
+    assert result.dtypes[-1] == ("recall", "double")
+
+
 def test_no_embeddings_give_no_rows(spark):
     assert embedding_components(frame(spark, [])).collect() == []
 
