@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.etl.lines import order_lines
-from doorstep.etl.sales import Sales
+from doorstep.etl.sales import JoinedSales, Sales
 from doorstep.operators.frames import union_all
 from doorstep.quality.integrity import orphan_items, orphan_orders, table_row_counts
 from doorstep.reports.orders import category_review_scores, late_by_status, state_ticket
 from doorstep.schema import ORDERS
-from doorstep.session import materialize
 from doorstep.sources.tables import publish_all
 from doorstep.sources.warehouse import Warehouse
 
@@ -20,7 +19,7 @@ def validate_tables(warehouse: Warehouse) -> DataFrame:
     Returns the rows in each table and output. Only an orphan check can fail.
     """
     tables = warehouse.read
-    sales = Sales(tables)
+    sales = JoinedSales(Sales(tables))
     # The keys spread lines of equal or missing purchase times over the sort's partitions.
     by_purchase = [F.asc_nulls_last("purchase_timestamp"), "order_id", "item_seq", "review_id"]
     must_be_empty = {
@@ -28,7 +27,7 @@ def validate_tables(warehouse: Warehouse) -> DataFrame:
         "orphan_items": lambda: orphan_items(tables),
     }
     outputs = must_be_empty | {
-        "order_lines": lambda: materialize(order_lines(sales)).orderBy(*by_purchase),
+        "order_lines": lambda: order_lines(sales).orderBy(*by_purchase),
         "late_by_status": lambda: late_by_status(tables(ORDERS)),
         "category_review_scores": lambda: category_review_scores(sales),
         "state_ticket": lambda: state_ticket(sales),

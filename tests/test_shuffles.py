@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.etl.conform import screen
+from doorstep.jobs.validate import validate_tables
 from doorstep.operators import sieves
-from doorstep.schema import ORDERS
-from tests.support import NO_BROADCASTS, assert_same_rows, settings
+from doorstep.plans import inputs
+from doorstep.schema import ORDERS, TABLES
+from tests.support import NO_BROADCASTS, assert_same_rows, recorded_plans, settings
 
 
 @pytest.fixture(autouse=True)
@@ -38,3 +40,11 @@ def test_screening_stores_only_doubtful_rows_and_judges_all(spark, monkeypatch,
     expected = [(line, reasons.get(line)) for line in range(5_000)]
     assert_same_rows(screened.select("line_no", "reason"), expected)
     assert max(rows.count() for rows in stored) < 2_500
+
+
+def test_validation_joins_the_sellers_once_for_all_its_reports(spark, messy_dir):
+    warehouse = inputs.stored_tables(spark, messy_dir, TABLES)
+    with recorded_plans(spark) as plans:
+        validate_tables(warehouse)
+    steps = [step for plan in plans for step in plan.splitlines()]
+    assert sum("Join " in step and "seller_id" in step for step in steps) == 1
