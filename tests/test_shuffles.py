@@ -8,7 +8,8 @@ from doorstep.jobs.validate import validate_tables
 from doorstep.operators import sieves
 from doorstep.plans import inputs
 from doorstep.schema import ORDERS, TABLES
-from tests.support import NO_BROADCASTS, assert_same_rows, recorded_plans, settings
+from doorstep.sources import tables
+from tests.support import NO_BROADCASTS, assert_same_rows, physical_plan, recorded_plans, settings
 
 
 @pytest.fixture(autouse=True)
@@ -48,3 +49,15 @@ def test_validation_joins_the_sellers_once_for_all_its_reports(spark, messy_dir)
         validate_tables(warehouse)
     steps = [step for plan in plans for step in plan.splitlines()]
     assert sum("Join " in step and "seller_id" in step for step in steps) == 1
+
+
+def test_rows_that_large_merges_cannot_touch_bypass_the_join(spark, monkeypatch, tmp_path):
+    rows = spark.range(1_000).selectExpr("nullif(id, 5) AS key", "id AS value")
+    table = tables.StoredTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    table.replace(rows)
+    table.merge(rows.where("value < 10").withColumn("value", F.lit(-1)), delete_when="key = 0")
+    monkeypatch.setattr(tables, "SIEVE_FROM_BYTES", 0)
+    merged = table.read()
+    assert_same_rows(merged, rows.where("value > 0").selectExpr("key", "if(value < 10, -1, value)"))
+    plan = physical_plan(table.read())
+    assert plan.index("FileScan") < plan.index("Join ")
