@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doorstep.etl.conform import screen
 from doorstep.jobs.validate import validate_tables
-from doorstep.operators import sieves
+from doorstep.operators import joins, sieves
 from doorstep.plans import inputs
 from doorstep.schema import ORDERS, TABLES
 from doorstep.sources import tables
@@ -61,3 +61,17 @@ def test_rows_that_large_merges_cannot_touch_bypass_the_join(spark, monkeypatch,
     assert_same_rows(merged, rows.where("value > 0").selectExpr("key", "if(value < 10, -1, value)"))
     plan = physical_plan(table.read())
     assert plan.index("FileScan") < plan.index("Join ")
+
+
+def test_many_changes_bring_little_more_than_their_own_rows_to_the_join(spark, monkeypatch):
+    offered, join = [], joins.fk_filter
+
+    def recorded(rows, changes, key):
+        offered.append(rows.count())
+        return join(rows, changes, key)
+
+    monkeypatch.setattr(joins, "fk_filter", recorded)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 10)
+    changes = spark.range(0, 10_000, 50)
+    assert_same_rows(joins.restrict(spark.range(10_000), changes, "id", 200), changes)
+    assert 200 <= offered[0] < 600
