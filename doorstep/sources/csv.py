@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from doorstep.functions.text import null_if_missing
-from doorstep.operators.joins import lookup
 from doorstep.operators.ordering import running_totals
 from doorstep.schema import LINE_NO, UNPARSED, TableSource, TableSpec
 from doorstep.session import materialize
@@ -115,4 +114,5 @@ def _number_records(texts: DataFrame) -> DataFrame:
         *piece, (F.col("_end") - F.col("_last")).alias("_shift")
     )
     line_no = (F.col("_place") + F.col("_shift")).cast("string")
-    return lookup(placed, shifts, piece).select(*texts.columns, line_no.alias(LINE_NO))
+    # There is one shift per piece, so the records stay where they are.
+    return placed.join(F.broadcast(shifts), piece).select(*texts.columns, line_no.alias(LINE_NO))

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from doorstep.etl.conform import screen
 from doorstep.jobs.validate import validate_tables
@@ -9,6 +10,7 @@ from doorstep.operators import joins, sieves
 from doorstep.plans import inputs
 from doorstep.schema import ORDERS, TABLES
 from doorstep.sources import tables
+from doorstep.sources.csv import csv_scan
 from tests.support import NO_BROADCASTS, assert_same_rows, physical_plan, recorded_plans, settings
 
 
@@ -75,3 +77,11 @@ def test_many_changes_bring_little_more_than_their_own_rows_to_the_join(spark, m
     changes = spark.range(0, 10_000, 50)
     assert_same_rows(joins.restrict(spark.range(10_000), changes, "id", 200), changes)
     assert 200 <= offered[0] < 600
+
+
+def test_csv_records_are_numbered_where_they_lie(spark, tmp_path):
+    (tmp_path / "names.csv").write_text("name\nc\na\nb\n")
+    rows = csv_scan(spark, str(tmp_path), StructType.fromDDL("line_no bigint, name string"))
+    steps = [step for step in physical_plan(rows).splitlines() if "Join " in step]
+    assert all("BroadcastHashJoin" in step for step in steps)
+    assert_same_rows(rows.select("line_no", "name"), [(1, "c"), (2, "a"), (3, "b")])
