@@ -1,6 +1,6 @@
 """Orders with all of their items, payments and reviews, which the order documents discard."""
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from doorstep.etl.sales import Sales
 from doorstep.operators.joins import fk_filter, lookup
 from doorstep.operators.ordering import running_totals
-from doorstep.schema import LINE_NO
+from doorstep.operators.sieves import may_repeat
+from doorstep.schema import LINE_NO, ORDER_ITEMS, ORDER_REVIEWS
+from doorstep.session import concurrently
 
 
 class _Members(NamedTuple):
@@ -48,19 +50,31 @@ def paged_order_documents(sales: Sales, page_size: int = 100) -> DataFrame:
     size limit. Joining an order's pages in turn gives its full document.
     """
 
-    def paged(members: _Members) -> DataFrame:
+    def paged(members: _Members, order_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lists of the first pages and of all others. Only long lists need ranking for that."""
         narrow = members.rows.select("order_id", *sorted({members.order_by, *members.fields}))
-        ranked = running_totals(narrow, [members.order_by], {"rank": F.lit(1)}, ["order_id"])
+        may_be_long = may_repeat(order_ids, ["order_id"], more_than=page_size)
+        ranked = running_totals(
+            narrow.where(may_be_long), [members.order_by], {"rank": F.lit(1)}, ["order_id"]
+        )
         rows = ranked.withColumn("page", F.expr(f"(rank - 1) div {page_size:d}"))
-        return members._replace(rows=rows).as_lists("order_id", "page")
-
-    lists = _lists(sales)
-    pages = reduce(lambda a, b: a.join(b, ["order_id", "page"], "full"), map(paged, lists))
-    headers = _headers(sales)
-    first_pages = headers.withColumn("page", F.lit(0).cast("long"))
-    documents = first_pages.join(pages, ["order_id", "page"], "left").unionByName(
-        lookup(headers, pages.where("page > 0"), "order_id")
+        first = narrow.where(~may_be_long).union(rows.where("page = 0").select(*narrow.columns))
+        return (
+            members._replace(rows=first.repartition("order_id")).as_lists("order_id"),
+            members._replace(rows=rows.where("page > 0")).as_lists("order_id", "page"),
+        )
+
+    lists, headers = _lists(sales), _headers(sales)
+    order_ids = sales.order_ids(ORDER_ITEMS), sales.payments, sales.order_ids(ORDER_REVIEWS)
+    pagings = (partial(paged, *pair) for pair in zip(lists, order_ids, strict=True))
+    firsts, others = zip(*concurrently(headers.sparkSession, pagings), strict=True)
+    first_pages = reduce(
+        lambda a, b: a.join(b, "order_id", "left"),
+        firsts,
+        headers.selectExpr("order_id", "0L AS page", "* EXCEPT (order_id)"),
     )
+    later_pages = reduce(lambda a, b: a.join(b, ["order_id", "page"], "full"), others)
+    documents = first_pages.unionByName(lookup(headers, later_pages, "order_id"))
     return _with_empty_lists(documents, lists)
 
 

@@ -74,9 +74,9 @@ def export_documents_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with all of its items, payments and reviews as lists."""
-    return full_documents.full_order_documents(inputs.sales(spark, data_dir))
+    return full_documents.full_order_documents(inputs.wide_sales(spark, data_dir))
 
 
 def paged_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full documents in pages of bounded size, for orders too large for one record."""
-    return full_documents.paged_order_documents(inputs.sales(spark, data_dir))
+    return full_documents.paged_order_documents(inputs.wide_sales(spark, data_dir))

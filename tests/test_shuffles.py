@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from doorstep.etl import full_documents
 from doorstep.etl.conform import screen
 from doorstep.jobs.validate import validate_tables
 from doorstep.operators import joins, sieves
@@ -85,3 +86,17 @@ def test_csv_records_are_numbered_where_they_lie(spark, tmp_path):
     steps = [step for step in physical_plan(rows).splitlines() if "Join " in step]
     assert all("BroadcastHashJoin" in step for step in steps)
     assert_same_rows(rows.select("line_no", "name"), [(1, "c"), (2, "a"), (3, "b")])
+
+
+def test_lists_that_fit_one_page_are_not_ranked(spark, messy_dir, monkeypatch):
+    ranked, rank = [], full_documents.running_totals
+
+    def recorded(rows, *arguments):
+        ranked.append(rows.count())
+        return rank(rows, *arguments)
+
+    monkeypatch.setattr(full_documents, "running_totals", recorded)
+    pages = full_documents.paged_order_documents(inputs.wide_sales(spark, messy_dir), 100_000)
+    assert ranked == [0, 0, 0]
+    whole = full_documents.full_order_documents(inputs.sales(spark, messy_dir))
+    assert_same_rows(pages.drop("page"), whole)
