@@ -27,17 +27,17 @@ MODEL_FIELDS = (
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master view: each item with its order, customer, product, seller and reviews."""
-    return lines.order_lines(inputs.sales(spark, data_dir))
+    return lines.order_lines(inputs.wide_sales(spark, data_dir))
 
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master view for delivered orders, with 0 for an unknown weight or volume."""
-    return lines.delivered_lines(inputs.sales(spark, data_dir))
+    return lines.delivered_lines(inputs.wide_sales(spark, data_dir))
 
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines with payments, day counts and late flag, after every cleaning rule."""
-    return lines.cleaned_lines(inputs.sales(spark, data_dir))
+    return lines.cleaned_lines(inputs.wide_sales(spark, data_dir))
 
 
 def payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from doorstep.etl.conform import screen
 from doorstep.jobs.validate import validate_tables
 from doorstep.operators import joins, sieves
 from doorstep.plans import inputs
+from doorstep.plans.documents.queries import cleaned_lines
 from doorstep.schema import ORDERS, TABLES
 from doorstep.sources import tables
 from doorstep.sources.csv import csv_scan
@@ -100,3 +101,9 @@ def test_lists_that_fit_one_page_are_not_ranked(spark, messy_dir, monkeypatch):
     assert ranked == [0, 0, 0]
     whole = full_documents.full_order_documents(inputs.sales(spark, messy_dir))
     assert_same_rows(pages.drop("page"), whole)
+
+
+def test_lines_join_orders_to_customers_once_and_rank_only_possible_repeats(spark, sample_dir):
+    steps = physical_plan(cleaned_lines(spark, sample_dir)).splitlines()
+    assert sum("Join " in step and "customer_id" in step for step in steps) == 1
+    assert any("Filter" in step and "xxhash64(review_id" in step for step in steps)
