@@ -1,6 +1,6 @@
 """The exact nearest texts under TF-IDF cosine over all their words."""
 
-import pickle
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,10 @@ from doorstep.llm.words import split_words
 
 _COMMON_SHARE = 0.1  # From this share of the rows, a matrix column is faster than a posting list.
 _SINGLE_PRECISION_SLACK = 1e-4
+_PIECE_BYTES = 1 << 22
+
+Slices = Iterable[tuple[Iterable[int], SparseRows]]
+"""The numbers of some rows with their word counts, again and again until all rows have come."""
 
 
 def count_words(texts: list[str]) -> SparseRows:
@@ -34,7 +38,19 @@ class WordIndex:
 
     def __init__(self, counts: SparseRows):
         size = len(counts.lengths)
-        self.words, holders = np.unique(counts.columns, return_counts=True)
+        self._fill(size, *np.unique(counts.columns, return_counts=True), [(range(size), counts)])
+
+    @classmethod
+    def from_slices(
+        cls, size: int, words: np.ndarray, holders: np.ndarray, slices: Slices
+    ) -> "WordIndex":
+        """An index of `size` rows that come in slices, given how many hold each sorted word."""
+        index = cls.__new__(cls)
+        index._fill(size, words, holders, slices)
+        return index
+
+    def _fill(self, size: int, words: np.ndarray, holders: np.ndarray, slices: Slices) -> None:
+        self.words = words
         # One more column stands for the words that no row holds.
         holders = np.append(holders, 0)
         self.idf = 1 + np.log((1 + size) / (1 + holders))
@@ -45,11 +61,13 @@ class WordIndex:
         self.rows = np.zeros(self.starts[-1], np.min_scalar_type(size))
         self.values = np.zeros(self.starts[-1], np.float32)
         self.scales, free = np.zeros(size), self.starts.copy()
-        for row, (start, length) in enumerate(zip(starts_of(counts.lengths), counts.lengths)):
-            columns, roots, self.scales[row] = self._look_up(counts, slice(start, start + length))
-            self.matrix[row], rare, values = self._divide(columns, roots)
-            self.rows[free[rare]], self.values[free[rare]] = row, values
-            free[rare] += 1
+        for rows, counts in slices:
+            for row, start, length in zip(rows, starts_of(counts.lengths), counts.lengths):
+                cells = slice(start, start + length)
+                columns, roots, self.scales[row] = self._look_up(counts, cells)
+                self.matrix[row], rare, values = self._divide(columns, roots)
+                self.rows[free[rare]], self.values[free[rare]] = row, values
+                free[rare] += 1
 
     def nearest(self, counts: SparseRows, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the `count` rows with the highest cosines, and those cosines.
@@ -76,12 +94,18 @@ class WordIndex:
             found[query, : len(best)], cosines[query, : len(best)] = close[best], exact[best]
         return found, cosines
 
-    def __getstate__(self) -> tuple[bytes, int]:
-        plain = pickle.dumps(vars(self), pickle.HIGHEST_PROTOCOL)
-        return pa.compress(plain, "zstd", asbytes=True), len(plain)
+    def __getstate__(self) -> dict[str, tuple]:
+        """Each array, compressed piece by piece so that no second copy of it is ever held."""
+        return {
+            name: (array.shape, array.dtype, [_compressed(piece) for piece in _pieces(array)])
+            for name, array in vars(self).items()
+        }
 
-    def __setstate__(self, state: tuple[bytes, int]) -> None:
-        vars(self).update(pickle.loads(pa.decompress(*state, "zstd", asbytes=True)))
+    def __setstate__(self, state: dict[str, tuple]) -> None:
+        for name, (shape, dtype, compressed) in state.items():
+            vars(self)[name] = array = np.empty(shape, dtype)
+            for piece, packed in zip(_pieces(array), compressed, strict=True):
+                piece[:] = np.frombuffer(pa.decompress(packed, len(piece), "zstd"), np.uint8)
 
     def _look_up(self, counts: SparseRows, cells: slice) -> tuple[np.ndarray, np.ndarray, float]:
         """One text's columns, the roots of its counts, and 1 over its TF-IDF vector's length."""
@@ -106,3 +130,13 @@ class WordIndex:
         terms = np.repeat(values, ends - starts)
         terms *= np.concatenate([self.values[postings] for postings in lists])
         return np.bincount(rows, terms, len(self.matrix))
+
+
+def _pieces(array: np.ndarray) -> list[np.ndarray]:
+    """Views of consecutive parts of an array's bytes."""
+    whole = array.reshape(-1).view(np.uint8)
+    return [whole[start : start + _PIECE_BYTES] for start in range(0, len(whole), _PIECE_BYTES)]
+
+
+def _compressed(piece: np.ndarray) -> bytes:
+    return pa.compress(piece, "zstd", asbytes=True)

@@ -1,12 +1,13 @@
 """The two neighbour classifiers: exact search, held-out accuracy, and odd input."""
 
+import pickle
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from doorstep.llm import queries
+from doorstep.llm import queries, toxicity
 from doorstep.llm.block_max import BlockMaxIndex, SparseRows
 from doorstep.llm.examples import in_fold, labelled_examples
 from doorstep.llm.quality import fit_quality, score_quality
@@ -181,3 +182,21 @@ def test_held_out_labels_are_predicted_and_never_used(
     texts = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text")
     texts.repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(query(spark, str(tmp_path)), scores)
+
+
+def test_word_counts_are_fetched_in_slices_that_make_up_the_same_index(spark, monkeypatch):
+    source = random.Random(21)
+    texts, fetched, fetch = [prose(source, 60) for _ in range(120)], [], toxicity._fetch_means
+
+    def recorded(computed):
+        groups, means = fetch(computed)
+        fetched.append(len(means.columns))
+        return groups, means
+
+    counts = count_words(texts)
+    monkeypatch.setattr(toxicity, "SLICE_CELLS", len(counts.columns) // 4)
+    monkeypatch.setattr(toxicity, "_fetch_means", recorded)
+    index = pickle.loads(pickle.dumps(fit_texts(spark, [], texts).word_index))
+    assert 0 < max(fetched) < len(counts.columns) / 2
+    asked = count_words([prose(source, 40) for _ in range(10)])
+    assert np.array_equal(index.nearest(asked, 15), WordIndex(counts).nearest(asked, 15))
