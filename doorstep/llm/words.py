@@ -8,8 +8,13 @@ import numpy as np
 
 from doorstep.llm.arrays import draw, ranges, starts_of
 
-WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-"""Words are runs of ASCII letters, digits and non-ASCII characters."""
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+
+WORD_CHARACTER = f"[^{_SEPARATORS}]"
+"""Words are runs of ASCII letters, digits and non-ASCII characters.
+
+The others are listed singly: Java looks those up in one table, but tries ranges one after another.
+"""
 
 _SPACE = ord(" ")
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256))

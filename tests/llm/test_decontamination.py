@@ -9,6 +9,7 @@ import pytest
 
 from doorstep.llm import corpus, queries
 from doorstep.llm.decontamination import contamination, decontaminate
+from doorstep.llm.words import WORD_CHARACTER
 from doorstep.operators.frames import literal_rows
 from tests.llm.corpora import documents, odd_rows, prose, reword
 from tests.support import assert_same_rows, physical_plan, recorded_plans
@@ -91,3 +92,11 @@ def test_the_query_matches_its_sql(spark, sample_dir):
         expected = database.execute(queries.sql("benchmark_contamination")).fetchall()
     assert any(row[-1] for row in expected)
     assert_same_rows(queries.benchmark_contamination(spark, sample_dir), expected)
+
+
+def test_every_separator_ends_a_word_without_slow_character_ranges(spark, benchmark):
+    codes = [*range(0x120), 0x2028, 0xFFFD, 0x1F600]
+    rows = [(code, f"a{chr(code)}solo") for code in codes]
+    found = contamination(documents(spark, rows), benchmark).drop("spans")
+    assert_same_rows(found, [brute_force(*row) for row in rows])
+    assert "-" not in WORD_CHARACTER
