@@ -74,18 +74,20 @@ def csv_sink(rows: DataFrame, path: str) -> None:
 
 
 def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
-    values = {field.name: _parse(F.col(field.name), field.dataType) for field in schema}
-    leftovers = [
-        F.when(values[field.name].isNull(), F.col(field.name)).alias(field.name)
-        for field in schema
-        if not isinstance(field.dataType, StringType)
-    ]
+    """The columns of `schema` and `UNPARSED`, with each value parsed once for both."""
+    parsed = [field for field in schema if not isinstance(field.dataType, StringType)]
+    values = {field.name: _parse(F.col(field.name), field.dataType) for field in parsed}
+    originals = {f"_text_{name}": F.col(name) for name in values}
+    leftovers = [F.when(F.isnull(name), F.col(f"_text_{name}")).alias(name) for name in values]
     leftovers.append(F.col(RAGGED).alias("record"))
-    unparsed = F.when(F.coalesce(*leftovers).isNotNull(), F.to_json(F.struct(*leftovers)))
+    # Always true, but not deterministic to Catalyst, which would otherwise copy the parsing of all
+    # columns into each filter on this one, and make code too long for the JVM to compile.
+    fence = F.spark_partition_id() >= 0
+    is_faulty = F.coalesce(*leftovers).isNotNull() & fence
     return (
         texts.withColumns({name: null_if_missing(F.col(name)) for name in schema.names})
-        .withColumns({**values, UNPARSED: unparsed})
-        .select(*schema.names, UNPARSED)
+        .withColumns({**values, **originals})
+        .select(*schema.names, F.when(is_faulty, F.to_json(F.struct(*leftovers))).alias(UNPARSED))
     )
 
 

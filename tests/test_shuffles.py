@@ -107,3 +107,16 @@ def test_lines_join_orders_to_customers_once_and_rank_only_possible_repeats(spar
     steps = physical_plan(cleaned_lines(spark, sample_dir)).splitlines()
     assert sum("Join " in step and "customer_id" in step for step in steps) == 1
     assert any("Filter" in step and "xxhash64(review_id" in step for step in steps)
+
+
+def test_rejects_are_listed_without_reading_the_export_again(spark, tmp_path):
+    spark.range(100).selectExpr(
+        "id AS line_no",
+        "string(nullif(id, 70)) AS order_id",
+        "string(id) AS customer_id",
+        "repeat('x', if(id = 60, 31, 1)) AS order_status",
+    ).to(ORDERS.raw_schema).write.parquet(f"{tmp_path}/orders")
+    raw = spark.read.parquet(f"{tmp_path}/orders")
+    rejects = screen(ORDERS, raw, lambda _: raw.select("customer_id")).where("reason IS NOT NULL")
+    assert "FileScan" not in physical_plan(rejects)
+    assert_same_rows(rejects.select("line_no", "reason"), [(60, "broken_rule"), (70, "null_key")])

@@ -164,3 +164,11 @@ def test_times_are_refused_where_the_jvm_would_change_them(spark):
             append_orders(literal_rows(spark, [], ORDERS.schema), url)
     finally:
         zones.setDefault(usual)
+
+
+def test_filtering_csv_records_parses_each_value_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name,at\nx,2024-01-02 03:04:05\ny,never\nz,NA\n")
+    rows = scan(spark, tmp_path, "name string, at timestamp_ntz")
+    sound = rows.where(f"{UNPARSED} IS NULL AND at IS NOT NULL")
+    assert physical_plan(sound).count("as timestamp_ntz") == 1
+    assert_same_rows(sound, [("x", datetime(2024, 1, 2, 3, 4, 5), None)])
