@@ -1,5 +1,8 @@
 """Scoring orders for late delivery as they are placed."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +14,22 @@ from doorstep.ml.features import purchase_time_rows
 from doorstep.ml.models import Scorer
 from doorstep.operators.dedup import dedup_keep_first
 from doorstep.schema import CUSTOMERS, ORDER_REVIEWS
+from doorstep.session import concurrently
 from doorstep.sources.buckets import lookup_table
 from doorstep.streaming.core import StreamJob
 
+_CUSTOMER_INPUTS = ("customer_id", "state")
+_BASKET_INPUTS = (
+    "order_id",
+    "category_name",
+    "weight_g",
+    "volume_cm3",
+    "seller_state",
+    "payment_type",
+    "payment_value",
+    "payment_installments",
+)
+
 
 class OrderScores(StreamJob):
     """Scores each order as its first `created` update describes it, with a saved model.
@@ -30,9 +46,16 @@ class OrderScores(StreamJob):
     def __init__(self, updates: DataFrame, sales: RawSales, model_path: str, location: str):
         super().__init__(updates.sparkSession, location)
         self.updates = updates
-        self.customers = lookup_table(sales.tables(CUSTOMERS), "customer_id")
-        self.baskets = lookup_table(attach_payments(sales.first_items, sales.payments), "order_id")
-        self.scorer = Scorer.load(self.spark, model_path)
+        customers = _blank_except(sales.tables(CUSTOMERS), _CUSTOMER_INPUTS)
+        baskets = _blank_except(attach_payments(sales.first_items, sales.payments), _BASKET_INPUTS)
+        self.customers, self.baskets, self.scorer = concurrently(
+            self.spark,
+            [
+                partial(lookup_table, customers, "customer_id"),
+                partial(lookup_table, baskets, "order_id"),
+                partial(Scorer.load, self.spark, model_path),
+            ],
+        )
         self.scores = self._lookup_table("order_scores", self.SCHEMA, ["order_id"])
 
     def changes(self) -> DataFrame:
@@ -54,3 +77,9 @@ class OrderScores(StreamJob):
 
     def result(self) -> DataFrame:
         return self.scores.read()
+
+
+def _blank_except(rows: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """Null in the other columns, which documents have but no score reads, so they do not travel."""
+    unread = (field for field in rows.schema if field.name not in needed)
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unread})

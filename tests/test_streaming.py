@@ -222,3 +222,13 @@ def test_streamed_scores_equal_batch_scores(spark, replay, sales, messy_dir, tmp
     with recorded_plans(spark) as plans:
         job.apply(batch, batch.count(), batch_id=9)
     assert not [plan for plan in plans if LINE_NO in plan], "A batch read an export."
+
+
+def test_scoring_stores_only_the_values_that_a_score_reads(spark, sales, messy_dir, tmp_path):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("doorstep.ml.models.Scorer.load", lambda *_: None)
+        job = OrderScores(read_order_updates(spark, messy_dir), sales, "unused", str(tmp_path))
+    baskets = job.baskets.read().selectExpr("count(order_id)", "count(product_id)")
+    customers = job.customers.read().selectExpr("count(customer_id)", "count(customer_unique_id)")
+    assert baskets.first() == (sales.first_items.count(), 0)
+    assert customers.first() == (sales.tables(CUSTOMERS).count(), 0)
