@@ -81,6 +81,28 @@ def test_every_split_is_the_best_one_that_leaves_enough_rows():
         nodes = len(found["chance"])
 
 
+@pytest.mark.parametrize("split_share", [0, 0.7, 1])
+def test_the_top_levels_need_no_lookup_per_row_and_lead_to_the_same_nodes(monkeypatch, split_share):
+    source, tree, nodes = np.random.default_rng(2), block_forest._leaves(0, 1), 1
+    for _ in range(8):
+        splits = source.random(nodes) < split_share
+        tree = tree.grown(source.integers(0, 6, nodes), source.integers(60, 200, nodes), splits)
+        nodes = 2 * splits.sum()
+    looked_up, descend = [], block_forest.Tree.descend
+
+    def recorded(tree, cells, starts, levels, *rest):
+        looked_up.append(levels)
+        return descend(tree, cells, starts, levels, *rest)
+
+    monkeypatch.setattr(block_forest.Tree, "descend", recorded)
+    columns, rows = source.integers(0, 256, (6, 2_001), np.uint8), np.arange(0, 2_001, 2)
+    node = np.zeros(len(rows), int)
+    for level in range(9):
+        assert np.array_equal(tree.reach(columns, rows, level), node)
+        node = tree.left[node] + (columns[tree.feature[node], rows] > tree.cut[node])
+    assert looked_up == [0, 0, 0, 0, 0, 0, 1, 2, 3]
+
+
 def test_the_forest_does_not_depend_on_how_rows_are_dealt_to_tasks(orders, model):
     other = fit_in_blocks(orders.repartition(5), 1)
     assert_same_rows(other.predict(orders), model.predict(orders))
