@@ -7,6 +7,8 @@ import numpy as np
 
 from doorstep.llm.arrays import owners, ranges, starts_of
 
+_BLOCKS_AT_ONCE = 256  # Over all queries, so that the postings fit the processor's cache.
+
 
 class SparseRows(NamedTuple):
     """Vectors with positive `values` in some `columns`; `lengths` says how many each has."""
@@ -25,6 +27,7 @@ class BlockMaxIndex:
 
     Those maxima bound a query's product with any row of a block. Blocks are opened best bound
     first, until no bound reaches the last of the neighbours found so far (Ding and Suel, 2011).
+    Of an opened block, only the rows that reach that neighbour are ranked.
     """
 
     def __init__(self, rows: SparseRows, width: int, block_rows: int = 128):
@@ -48,19 +51,24 @@ class BlockMaxIndex:
         query, size = owners(queries.lengths), len(queries.lengths)
         bounds = np.zeros((size, self.maxima.shape[1]))
         np.add.at(bounds, query, queries.values[:, None] * self.maxima[queries.columns])
+        blocks = np.argsort(-bounds, axis=1)
+        bounds = np.take_along_axis(bounds, blocks, axis=1)
         found, products = np.full((size, count), -1), np.zeros((size, count))
-        for block in np.argsort(-bounds, axis=1).T:
-            bound = bounds[np.arange(size), block]
-            hopeful = np.flatnonzero((bound > 0) & (bound >= products[:, -1]))
-            if not len(hopeful):
+        opened = 0
+        while opened < bounds.shape[1]:
+            least = np.maximum(products[:, -1:], np.finfo(float).smallest_subnormal)
+            searching = np.count_nonzero(bounds[:, opened] >= least[:, 0])
+            if not searching:
                 break
-            block = block[hopeful]
-            opened = block[:, None] * self.block_rows + np.arange(self.block_rows)
-            rows = np.hstack([found[hopeful], opened])
-            scores = np.hstack([products[hopeful], self._products(queries.take(hopeful), block)])
-            best = np.lexsort((rows, -scores))[:, :count]
-            found[hopeful] = np.take_along_axis(rows, best, axis=1)
-            products[hopeful] = np.take_along_axis(scores, best, axis=1)
+            # A step at most doubles the opened blocks, so at most half are opened in vain.
+            step = max(min(opened, _BLOCKS_AT_ONCE // searching), 1)
+            hopeful, place = np.nonzero(bounds[:, opened : opened + step] >= least)
+            block = blocks[hopeful, opened + place]
+            scores = self._products(queries.take(hopeful), block)
+            pair, slot = np.divmod(np.flatnonzero(scores >= least[hopeful]), self.block_rows)
+            rows = block[pair] * self.block_rows + slot
+            _admit(found, products, hopeful[pair], rows, scores[pair, slot])
+            opened += step
         return found, products
 
     def _products(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
@@ -71,3 +79,15 @@ class BlockMaxIndex:
         cells = np.repeat(query * self.block_rows, sizes) + self.slots[postings]
         terms = np.repeat(queries.values, sizes) * self.values[postings]
         return np.bincount(cells, terms, len(blocks) * self.block_rows).reshape(len(blocks), -1)
+
+
+def _admit(
+    found: np.ndarray, products: np.ndarray, query: np.ndarray, rows: np.ndarray, scores: np.ndarray
+) -> None:
+    """Let each of the `rows` compete by its score for a place among those of its `query`."""
+    changed, sizes = np.unique(query, return_counts=True)
+    count = found.shape[1]
+    rows, scores = np.append(found[changed], rows), np.append(products[changed], scores)
+    ranked = np.lexsort((rows, -scores, np.append(np.repeat(changed, count), query)))
+    best = ranked[starts_of(sizes + count)[:, None] + np.arange(count)]
+    found[changed], products[changed] = rows[best], scores[best]

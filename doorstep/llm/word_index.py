@@ -82,11 +82,10 @@ class WordIndex:
         if not queries or not len(self.matrix):
             return found, cosines
         products = np.float32([common for common, _, _ in queries]) @ self.matrix.T
-        last = max(len(self.matrix) - count, 0)
         for query, (common, rare, values) in enumerate(queries):
             listed = self._listed_products(rare, values)
             rough = (listed + products[query]) * self.scales
-            least = max(np.partition(rough, last)[last] - _SINGLE_PRECISION_SLACK, 0)
+            least = max(_floor_of_best(rough, count) - _SINGLE_PRECISION_SLACK, 0)
             close = np.flatnonzero(rough > least)
             # The matrix product rounds differently from batch to batch, so it only shortlists.
             exact = (listed[close] + (self.matrix[close] * common).sum(axis=1)) * self.scales[close]
@@ -125,11 +124,24 @@ class WordIndex:
     def _listed_products(self, columns: np.ndarray, values: np.ndarray) -> np.ndarray:
         """A query's products with all rows over the words that have posting lists."""
         starts, ends = self.starts[columns], self.starts[columns + 1]
-        lists = [slice(0), *map(slice, starts.tolist(), ends.tolist())]
-        rows = np.concatenate([self.rows[postings] for postings in lists])
-        terms = np.repeat(values, ends - starts)
-        terms *= np.concatenate([self.values[postings] for postings in lists])
-        return np.bincount(rows, terms, len(self.matrix))
+        lists = list(map(slice, starts.tolist(), ends.tolist()))
+        terms, products = np.repeat(values, ends - starts), np.zeros(len(self.matrix))
+        terms *= _joined(self.values, lists)
+        np.add.at(products, _joined(self.rows, lists), terms)
+        return products
+
+
+def _floor_of_best(values: np.ndarray, count: int) -> float:
+    """A close lower bound on the `count` highest values, from the maxima of disjoint groups."""
+    groups = min(32 * count, len(values))
+    maxima = values[: len(values) // groups * groups].reshape(-1, groups).max(axis=0)
+    return np.sort(maxima)[-count:][0]
+
+
+def _joined(array: np.ndarray, parts: list[slice]) -> np.ndarray:
+    """Parts of an array end to end. Many short ones are joined faster as bytes than as arrays."""
+    view = memoryview(array)
+    return np.frombuffer(b"".join([view[part] for part in parts]), array.dtype)
 
 
 def _pieces(array: np.ndarray) -> list[np.ndarray]:

@@ -56,6 +56,24 @@ def test_the_block_max_index_finds_the_exact_neighbours(block_rows):
     assert np.array_equal(found, np.where(products > 0, best, -1))
 
 
+def test_loose_bounds_cost_few_steps_and_little_ranking(monkeypatch):
+    source, ranked, lexsort = np.random.default_rng(1), [], np.lexsort
+    # Every block has high values in all columns, but few rows do, so hardly a block is skipped.
+    rows, asked = np.split(source.integers(1, 50, (12_804, 8)), [12_800])
+    index = BlockMaxIndex(sparse(rows), 8)
+
+    def recorded(keys):
+        ranked.append(keys[0].size)
+        return lexsort(keys)
+
+    monkeypatch.setattr(np, "lexsort", recorded)
+    found, products = index.nearest(sparse(asked), 15)
+    assert np.array_equal(found, np.argsort(-(asked @ rows.T), axis=1, kind="stable")[:, :15])
+    assert np.array_equal(products, np.take_along_axis(asked @ rows.T, found, axis=1))
+    assert 0 < len(ranked) <= 10
+    assert sum(ranked) < len(asked) * len(rows) / 10
+
+
 def test_examples_are_bounded_distinct_and_average_conflicts(spark, labelled):
     assert labelled_examples(*labelled, "toxic", limit=50).count() == 50
     given = documents(spark, [(1, "same"), (2, "same"), (3, "b"), (3, "a"), (4, None), (5, "c")])
