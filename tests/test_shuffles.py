@@ -6,14 +6,26 @@ from pyspark.sql.types import StructType
 
 from doorstep.etl import full_documents
 from doorstep.etl.conform import screen
+from doorstep.etl.documents import order_documents
+from doorstep.etl.lines import is_open
+from doorstep.jobs import training
 from doorstep.jobs.validate import validate_tables
+from doorstep.ml.features import purchase_time_rows
+from doorstep.ml.models import Scorer
 from doorstep.operators import joins, sieves
 from doorstep.plans import inputs
 from doorstep.plans.documents.queries import cleaned_lines
 from doorstep.schema import ORDERS, TABLES
 from doorstep.sources import tables
 from doorstep.sources.csv import csv_scan
-from tests.support import NO_BROADCASTS, assert_same_rows, physical_plan, recorded_plans, settings
+from tests.support import (
+    NO_BROADCASTS,
+    QUICK_FOREST,
+    assert_same_rows,
+    physical_plan,
+    recorded_plans,
+    settings,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -120,3 +132,25 @@ def test_rejects_are_listed_without_reading_the_export_again(spark, tmp_path):
     rejects = screen(ORDERS, raw, lambda _: raw.select("customer_id")).where("reason IS NOT NULL")
     assert "FileScan" not in physical_plan(rejects)
     assert_same_rows(rejects.select("line_no", "reason"), [(60, "broken_rule"), (70, "null_key")])
+
+
+def test_scoring_open_orders_leaves_most_other_sales_at_the_scan(
+    spark, messy_dir, monkeypatch, tmp_path
+):
+    sales, model, offered = inputs.sales(spark, messy_dir), f"{tmp_path}/model", []
+    training.save_purchase_time_model(order_documents(sales), model, QUICK_FOREST)
+
+    def recorded(some, orders):
+        offered.append(some)
+        return order_documents(some, orders)
+
+    monkeypatch.setattr(training, "order_documents", recorded)
+    scores = training.score_open_orders(sales, model, f"{tmp_path}/scores")
+    (some,) = offered
+    assert 0 < some.first_items.count() < sales.first_items.count() / 2
+    assert 0 < some.payments.count() < sales.payments.count() / 2
+    plan = physical_plan(some.first_items)
+    assert plan.rindex("Join ") < plan.index("xxhash64(order_id") < plan.index("FileScan")
+    flat = purchase_time_rows(order_documents(sales, sales.orders.where(is_open())))
+    expected = Scorer.load(spark, model).score(flat).select("order_id", "probability")
+    assert_same_rows(scores.select("order_id", "probability"), expected)
