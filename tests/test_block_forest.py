@@ -103,6 +103,21 @@ def test_the_top_levels_need_no_lookup_per_row_and_lead_to_the_same_nodes(monkey
     assert looked_up == [0, 0, 0, 0, 0, 0, 1, 2, 3]
 
 
+@pytest.mark.parametrize("cut", [0, 127, 254])
+def test_a_level_takes_three_lookups_and_sends_every_bin_the_right_way(monkeypatch, cut):
+    tree = block_forest._leaves(0, 1).grown(np.array([0]), np.array([cut]), np.array([True]))
+    lookups, pick = [], block_forest._pick
+
+    def recorded(values, places):
+        lookups.append(len(places))
+        return pick(values, places)
+
+    monkeypatch.setattr(block_forest, "_pick", recorded)
+    bins = np.arange(block_forest.MAX_BINS)
+    assert np.array_equal(tree.descend(bins.astype(np.uint8), bins, 2), 1 + (bins > cut))
+    assert lookups == [len(bins)] * 3 * 2
+
+
 def test_the_forest_does_not_depend_on_how_rows_are_dealt_to_tasks(orders, model):
     other = fit_in_blocks(orders.repartition(5), 1)
     assert_same_rows(other.predict(orders), model.predict(orders))
